@@ -4,14 +4,18 @@ Outputs go under the session's output root (see ``estatelens.session``):
 
 * ``clean_listings/``      the clean listings table (Parquet), replaced per run
 * ``quarantine_listings/`` raw rows that cleaning removed, with the reason
+* ``listing_features/``    model features, with ``feature_spec/`` beside them
+* ``price_requests_checked/`` every request once with its reject reason, and
+  ``price_requests_rejected/`` the rejected ones
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estatelens import schema as S
-from estatelens.operators import cleaning
+from estatelens.operators import cleaning, features, requests
 from estatelens.session import output_path
 from estatelens.sources import tables
 
@@ -38,3 +42,36 @@ def run_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_path(spark, "quarantine_listings")
     tables.write_parquet(cleaning.quarantine(raw), path)
     return spark.read.parquet(path)
+
+
+def write_spec(spark: SparkSession, spec: features.FeatureSpec, path: str) -> None:
+    spark.createDataFrame([(spec.to_json(),)], "spec string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def read_spec(spark: SparkSession, path: str) -> features.FeatureSpec:
+    row = spark.read.text(path).first()
+    if row is None:
+        raise FileNotFoundError(f"no feature spec at {path}")
+    return features.FeatureSpec.from_json(row[0])
+
+
+def run_listing_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write model features of the clean listings and the spec that made them
+    (bathroom median, location vocabulary, feature order) for scoring."""
+    clean = run_clean_listings(spark, tables_dir)
+    feats, spec = features.listing_features(clean)
+    path = output_path(spark, "listing_features")
+    tables.write_parquet(feats, path)
+    write_spec(spark, spec, output_path(spark, "feature_spec"))
+    return spark.read.parquet(path)
+
+
+def run_validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every request once; write accepted and rejected requests apart."""
+    checked = requests.validate_requests(tables.read_price_requests(spark, tables_dir))
+    path = output_path(spark, "price_requests_checked")
+    tables.write_parquet(checked, path)
+    checked = spark.read.parquet(path)
+    tables.write_parquet(checked.where(F.col("reject_reason").isNotNull()),
+                         output_path(spark, "price_requests_rejected"))
+    return checked

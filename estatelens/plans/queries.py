@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions import size as SZ
 from estatelens.functions import text as TX
-from estatelens.operators import cleaning, dedup, market, profile
+from estatelens.operators import cleaning, dedup, evaluation, features, market, profile
 from estatelens.operators.ranking import top_ranked
 from estatelens.plans import jobs
 from estatelens.sources import tables
@@ -196,3 +196,77 @@ def listings_with_amenity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_size_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.price_size_points(_clean(spark, tables_dir))
+
+
+# -------------------------------------------------------------- evaluation
+
+def _preds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_model_predictions(spark, tables_dir)
+
+
+def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.regression_metrics(_preds(spark, tables_dir))
+
+
+def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.compare_models(_preds(spark, tables_dir))
+
+
+def prediction_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.residuals(_preds(spark, tables_dir))
+
+
+def worst_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.worst_errors(_preds(spark, tables_dir))
+
+
+def explain_worst_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    worst = evaluation.worst_errors(_preds(spark, tables_dir))
+    return evaluation.explain_errors(worst, _clean(spark, tables_dir))
+
+
+def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.select_best_model(_preds(spark, tables_dir))
+
+
+def price_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MAE band around each test prediction of the model chosen by RMSE;
+    only the chosen name and its MAE (two scalars) reach the driver."""
+    preds = _preds(spark, tables_dir)
+    best = evaluation.select_best_model(preds).where(F.col("criterion") == "rmse").first()
+    if best is None:
+        return evaluation.price_band(preds.limit(0), "", 0.0)
+    return evaluation.price_band(preds, best["model"], best["model_mae"])
+
+
+def coefficient_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.coefficient_table(tables.read_model_weights(spark, tables_dir))
+
+
+def rank_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.rank_features(tables.read_model_weights(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- features
+
+def listing_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.run_listing_features(spark, tables_dir)
+
+
+def encode_all_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.encode_all_locations(_clean(spark, tables_dir))
+
+
+def encode_amenities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.encode_amenities(_clean(spark, tables_dir))
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = features.modelling_rows(_clean(spark, tables_dir))
+    return rows.select("seq", features.split_column(F.col("url")).alias("split"))
+
+
+# ---------------------------------------------------------------- requests
+
+def validate_price_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.run_validate_requests(spark, tables_dir)

@@ -5,10 +5,13 @@ job produces lives under one *output root*, taken from the session:
 
 1. ``spark.estatelens.outputDir`` if set, else
 2. ``<spark.checkpoint.dir>/estatelens`` (the shared folder the cluster names
-   for checkpoints).
+   for checkpoints), else
+3. ``<spark.sql.warehouse.dir>/estatelens`` (where the session keeps its
+   managed tables).
 
-If neither is set the job stops with a clear error instead of falling back to
-a machine-local folder.
+Jobs that cut lineage with ``DataFrame.checkpoint`` use the session's
+checkpoint folder; only when the session names none do they set one under
+the output root.
 """
 
 from __future__ import annotations
@@ -60,7 +63,7 @@ def output_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    base = checkpoint_dir(spark)
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if base:
         return base.rstrip("/") + "/estatelens"
     raise RuntimeError(
@@ -68,6 +71,18 @@ def output_root(spark: SparkSession) -> str:
         "to a shared folder before running jobs that write tables or models.")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set under the output root if unset."""
+    current = checkpoint_dir(spark)
+    if current:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
+        return current
+    folder = output_path(spark, "checkpoints")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
     """Path of a named output under the output root."""
     return "/".join([output_root(spark), *parts])
