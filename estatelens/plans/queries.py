@@ -15,7 +15,8 @@ from estatelens.functions import text as TX
 from estatelens.operators import cleaning, dedup, evaluation, features, market, profile
 from estatelens.operators.ranking import top_ranked
 from estatelens.plans import jobs
-from estatelens.sources import tables
+from estatelens.session import output_path
+from estatelens.sources import csv_io, dictionary, tables
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,3 +271,42 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_price_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.run_validate_requests(spark, tables_dir)
+
+
+# ------------------------------------------------------- input and output
+
+def export_raw_listings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the raw CSV (replacing earlier output) and return it read back."""
+    path = output_path(spark, "raw_listings_csv")
+    csv_io.write_raw_csv(_raw(spark, tables_dir), path)
+    return csv_io.read_raw_csv_text(spark, path)
+
+
+def load_raw_listings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the raw CSV written from the raw table with declared types."""
+    path = output_path(spark, "raw_listings_csv")
+    csv_io.write_raw_csv(_raw(spark, tables_dir), path)
+    return csv_io.read_raw_csv(spark, path)
+
+
+def export_clean_listings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = output_path(spark, "clean_listings_csv")
+    csv_io.write_clean_csv(_clean(spark, tables_dir), path)
+    return csv_io.read_clean_csv(spark, path)
+
+
+def data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document the raw table from its data and write it as JSON Lines."""
+    path = output_path(spark, "data_dictionary")
+    dictionary.write_dictionary(dictionary.data_dictionary(_raw(spark, tables_dir)), path)
+    return spark.read.schema(
+        "position int, column_name string, data_type string, description string, example string, non_null bigint"
+    ).json(path).select("position", "column_name", "data_type", "description", "example", "non_null")
+
+
+def profile_raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_columns(_raw(spark, tables_dir))
+
+
+def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.null_counts(_raw(spark, tables_dir))
