@@ -5,6 +5,8 @@ Outputs go under the session's output root (see ``estatelens.session``):
 * ``clean_listings/``      the clean listings table (Parquet), replaced per run
 * ``quarantine_listings/`` raw rows that cleaning removed, with the reason
 * ``listing_features/``    model features, with ``feature_spec/`` beside them
+* ``parsed_index_pages/``, ``parsed_detail_pages/`` pages parsed once
+* ``extracted_raw_listings/`` raw listing records read from the pages
 * ``price_requests_checked/`` every request once with its reject reason, and
   ``price_requests_rejected/`` the rejected ones
 """
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens import schema as S
-from estatelens.operators import cleaning, features, requests
+from estatelens.operators import cleaning, extraction, features, requests
 from estatelens.session import output_path
 from estatelens.sources import tables
 
@@ -75,3 +77,35 @@ def run_validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables.write_parquet(checked.where(F.col("reject_reason").isNotNull()),
                          output_path(spark, "price_requests_rejected"))
     return checked
+
+
+def run_parse_index_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the successful index pages once and keep the parsed rows."""
+    pages = tables.read_scraped_pages(spark, tables_dir)
+    path = output_path(spark, "parsed_index_pages")
+    tables.write_parquet(extraction.parse_index_pages(pages), path)
+    return spark.read.parquet(path)
+
+
+def run_parse_detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse one successful detail page per url once and keep the rows."""
+    pages = tables.read_scraped_pages(spark, tables_dir)
+    path = output_path(spark, "parsed_detail_pages")
+    tables.write_parquet(extraction.parse_detail_pages(pages), path)
+    return spark.read.parquet(path)
+
+
+def extracted_cards_and_details(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    kept = extraction.crawl_bounds(run_parse_index_pages(spark, tables_dir))
+    cards = extraction.card_fields(extraction.card_rows(kept))
+    details = extraction.detail_fields(run_parse_detail_pages(spark, tables_dir))
+    return cards, details
+
+
+def run_extract_raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored pages to the raw listings table, written as Parquet."""
+    cards, details = extracted_cards_and_details(spark, tables_dir)
+    raw = extraction.raw_listings(extraction.join_cards_to_details(cards, details))
+    path = output_path(spark, "extracted_raw_listings")
+    tables.write_parquet(raw, path)
+    return spark.read.schema(S.RAW_LISTINGS).parquet(path)

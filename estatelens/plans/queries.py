@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions import size as SZ
 from estatelens.functions import text as TX
-from estatelens.operators import cleaning, dedup, evaluation, features, market, profile
+from estatelens.operators import cleaning, dedup, evaluation, extraction, features, market, profile
 from estatelens.operators.ranking import top_ranked
 from estatelens.plans import jobs
 from estatelens.session import output_path
@@ -310,3 +310,44 @@ def profile_raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.null_counts(_raw(spark, tables_dir))
+
+
+# -------------------------------------------------------------- extraction
+
+def crawl_page_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kept = extraction.crawl_bounds(jobs.run_parse_index_pages(spark, tables_dir))
+    return kept.select("page_num", "page_id", "card_count")
+
+
+def extract_card_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cards, _ = jobs.extracted_cards_and_details(spark, tables_dir)
+    return cards.select("page_num", "card_pos", "url", "title", "price_text", "location_text",
+                        "bedrooms_text", "bathrooms_text", "size_badge")
+
+
+def extract_detail_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    details = extraction.detail_fields(jobs.run_parse_detail_pages(spark, tables_dir))
+    return details.select("url", "created_text", "amenities", "surroundings")
+
+
+def join_cards_to_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cards, details = jobs.extracted_cards_and_details(spark, tables_dir)
+    return extraction.join_cards_to_details(cards, details).select(
+        "page_num", "card_pos", "url", "title", "price_text", "has_detail", "created_text",
+        "amenities", "surroundings")
+
+
+def extract_raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.run_extract_raw_listings(spark, tables_dir)
+
+
+def listing_size_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cards, details = jobs.extracted_cards_and_details(spark, tables_dir)
+    return extraction.size_sources(extraction.join_cards_to_details(cards, details))
+
+
+def mine_size_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest plausible area mentioned in every card and detail description."""
+    index = jobs.run_parse_index_pages(spark, tables_dir)
+    details = jobs.run_parse_detail_pages(spark, tables_dir)
+    return extraction.description_sizes(index, details)
