@@ -60,14 +60,14 @@ def parse_columns(df: DataFrame) -> DataFrame:
               .withColumn("surroundings", TX.clean_tags("surroundings")))
 
 
-def finish_clean(df: DataFrame) -> DataFrame:
-    """Derived measures and the clean column order."""
+def finish_clean(df: DataFrame, extra: list[str] = []) -> DataFrame:
+    """Derived measures and the clean column order (plus ``extra`` columns)."""
     return (df.withColumn("price_millions", TX.to_millions("price"))
               .withColumn("price_per_sqm", F.try_divide("price", "size_sqm"))
               .withColumn("amenity_count", F.size("amenities").cast("int"))
               .withColumn("month", F.month("created_date"))
               .withColumn("year", F.year("created_date"))
-              .select(*S.CLEAN_COLUMNS))
+              .select(*S.CLEAN_COLUMNS, *extra))
 
 
 def clean_listings(raw: DataFrame) -> DataFrame:
