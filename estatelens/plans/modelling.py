@@ -224,7 +224,7 @@ def _source_key(path: str) -> str:
 def incremental_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain the clean table from the raw listings read as a stream."""
     from estatelens.streaming.incremental_clean import run_incremental_clean
-    source = tables.table_path(tables_dir, "raw_listings")
+    source = tables.stream_source(spark, tables.table_path(tables_dir, "raw_listings"))
     return run_incremental_clean(spark, source, output_path(spark, "incremental_clean", _source_key(source)))
 
 
@@ -233,6 +233,6 @@ def streaming_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame
     (trained first if none is saved for these listings)."""
     from estatelens.streaming.request_scoring import run_request_scoring
     train_price_models(spark, tables_dir)
-    source = tables.table_path(tables_dir, "price_requests")
+    source = tables.stream_source(spark, tables.table_path(tables_dir, "price_requests"))
     return run_request_scoring(spark, source, output_path(spark, "models", "winner"),
                                output_path(spark, "streaming_scoring", _source_key(source)))

@@ -30,6 +30,8 @@ SCALE_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Stored pages can be large; small Arrow batches keep UDF memory flat.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
 }
 
 

@@ -60,3 +60,14 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     write_parquet(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path a file stream can read: a table folder as it is, or a table
+    stored as one file as a glob that matches just that file."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return path[:-1] + "[" + path[-1] + "]"
+    return path

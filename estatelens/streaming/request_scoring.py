@@ -59,9 +59,13 @@ def run_request_scoring(spark: SparkSession, source: str, bundle_path: str, stat
     reader = spark.readStream.schema(S.PRICE_REQUESTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # Watermarks need a zoned timestamp; request times are wall-clock times
+    # read in the session's zone.
     stream = (reader.parquet(source)
-              .withWatermark("requested_at", DUPLICATE_WINDOW)
-              .dropDuplicatesWithinWatermark(["request_id"]))
+              .withColumn("_event_time", F.col("requested_at").cast("timestamp"))
+              .withWatermark("_event_time", DUPLICATE_WINDOW)
+              .dropDuplicatesWithinWatermark(["request_id"])
+              .drop("_event_time"))
     query = (stream.writeStream
              .foreachBatch(lambda df, batch_id: scorer.update(df, batch_id))
              .option("checkpointLocation", f"{state_dir}/checkpoint")
