@@ -174,6 +174,7 @@ def correlation_matrix(clean: DataFrame, cols: list[str] = CORRELATION_COLUMNS,
 
 HISTOGRAM_BINS = {"price_millions": 50, "size_sqm": 30, "price_per_sqm": 30, "amenity_count": 15}
 DENSITY_BINS = {"price_millions": 50, "size_sqm": 30, "price_per_sqm": 30}
+KERNEL_REACH = 40.0
 
 
 def _long_values(clean: DataFrame, cols: list[str]) -> DataFrame:
@@ -220,8 +221,9 @@ def density_curve(clean: DataFrame, bins: dict[str, int] = DENSITY_BINS, points:
     the histogram (times n and the bin width).
 
     Values are first counted per distinct value, then each distinct value
-    adds its weighted kernel at every grid point; the sums are partially
-    aggregated per task, so at most ``points`` rows per column leave a task.
+    adds its weighted kernel at the grid points within reach; the sums are
+    partially aggregated per task, so at most ``points`` rows per column
+    leave a task.
     """
     values = _long_values(clean, list(bins))
     stats = (_column_stats(values, bins)
@@ -230,16 +232,29 @@ def density_curve(clean: DataFrame, bins: dict[str, int] = DENSITY_BINS, points:
              .withColumn("w", (F.col("hi") - F.col("lo")) / F.col("bins")))
     distinct_values = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
     inv_sqrt_2pi = 0.3989422804014327
-    contrib = (distinct_values.join(F.broadcast(stats), "column_name")
-               .select("column_name", "c", "value", "lo", "hi", "h", "w",
-                       F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    step = (F.col("hi") - F.col("lo")) / (points - 1)
+    # exp(-z^2/2) is exactly 0.0 in double precision beyond |z| of about
+    # 38.6, so a value only touches grid points within 40 bandwidths; the
+    # sums are unchanged and the work per value shrinks as n grows.
+    first = F.greatest(F.lit(0), F.ceil((F.col("value") - KERNEL_REACH * F.col("h") - F.col("lo")) / step))
+    last = F.least(F.lit(points - 1), F.floor((F.col("value") + KERNEL_REACH * F.col("h") - F.col("lo")) / step))
+    near = (distinct_values.join(F.broadcast(stats), "column_name")
+            .withColumn("first", F.when(step > 0, first).otherwise(F.lit(0)).cast("int"))
+            .withColumn("last", F.when(step > 0, last).otherwise(F.lit(points - 1)).cast("int"))
+            .where(F.col("first") <= F.col("last")))
+    contrib = (near.select("column_name", "c", "value", "lo", "hi", "h", "w",
+                           F.explode(F.sequence("first", "last")).alias("point"))
                .withColumn("x", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1))
                .withColumn("z", (F.col("x") - F.col("value")) / F.col("h"))
                .withColumn("k", F.col("c") * F.lit(inv_sqrt_2pi) * F.exp(-0.5 * F.col("z") * F.col("z"))))
-    return (contrib.groupBy("column_name", "point")
-            .agg(F.first("x").alias("x"),
-                 (F.sum("k") / F.first("h") * F.first("w")).alias("density"))
-            .select("column_name", F.col("point").cast("int"), "x", "density"))
+    # Every grid point gets a row, even where no value reaches it.
+    grid = stats.select("column_name", "lo", "hi", "h", "w",
+                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    sums = contrib.groupBy("column_name", "point").agg(F.sum("k").alias("k"))
+    return (grid.join(sums, ["column_name", "point"], "left")
+            .select("column_name", F.col("point").cast("int"),
+                    (F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1)).alias("x"),
+                    (F.coalesce(F.col("k"), F.lit(0.0)) / F.col("h") * F.col("w")).alias("density")))
 
 
 BOX_MEASURES = ["price_millions", "price_per_sqm"]

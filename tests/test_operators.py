@@ -62,3 +62,26 @@ def test_split_is_stable_and_near_twenty_percent(spark):
     assert 0.19 <= share <= 0.21
     assert spark.createDataFrame([(None,)], "url string").select(
         features.split_column(F.col("url"))).first()[0] in ("test", "train")
+
+
+def test_approx_median_rank_error_within_one_percent(spark):
+    from estatelens.operators.market import approx_median_price_by_location
+    rnd = random.Random(11)
+    rows = [("hot", rnd.lognormvariate(3, 1)) for _ in range(5000)]
+    rows += [(f"loc{i}", rnd.uniform(1, 100)) for i in range(40) for _ in range(rnd.randint(1, 60))]
+    df = spark.createDataFrame(rows, "location string, price_millions double")
+    got = {r.location: r for r in approx_median_price_by_location(df).collect()}
+    groups = {}
+    for loc, v in rows:
+        groups.setdefault(loc, []).append(v)
+    assert set(got) == set(groups)
+    for loc, vals in groups.items():
+        xs = sorted(vals)
+        n = len(xs)
+        assert got[loc].listings == n
+        value = got[loc].approx_median_price_millions
+        assert value in vals
+        lo = sum(1 for x in xs if x < value)
+        hi = sum(1 for x in xs if x <= value)
+        # Some rank of the returned value lies within 1% of n of the middle.
+        assert lo - 0.01 * n <= n / 2 <= hi + 0.01 * n
