@@ -18,36 +18,37 @@ def test_t_tail_probabilities():
     assert regression.t_two_sided_p(0.0, 5) == pytest.approx(1.0)
 
 
-def test_ols_with_dummies_matches_lstsq_and_drops_dependent_columns(spark):
+def test_ols_absorbing_levels_matches_lstsq_with_dummies_and_drops_dependent_columns(spark):
     rnd = random.Random(3)
     rows = []
     for i in range(300):
-        loc = rnd.choice(["A", "B", "C", "D"])
+        loc = rnd.choice(["A", "B", "C", "D", None])
         size = rnd.uniform(40, 900)
         a0 = float(rnd.random() < 0.4)
         a1 = float(rnd.random() < 0.7)
-        y = 5 + 0.02 * size + {"A": 0, "B": 3, "C": -2, "D": 1}[loc] + 4 * a0 - 1.5 * a1 + rnd.gauss(0, 2)
-        rows.append((loc, size, a0, a1, 0.0, a0, y))
-    # amen_2 is always zero and amen_3 repeats amen_0: both are dependent.
+        shift = {"A": 0, "B": 3, "C": -2, "D": 1, None: 0.5}[loc]
+        y = 5 + 0.02 * size + shift + 4 * a0 - 1.5 * a1 + rnd.gauss(0, 2)
+        # amen_2 is constant within every level and amen_3 repeats amen_0: both are dependent.
+        rows.append((loc, size, a0, a1, {"A": 1.0, "B": 2.0}.get(loc, 0.0), a0, y))
     df = spark.createDataFrame(rows, "location string, size_sqm double, amen_0 double, amen_1 double, "
                                      "amen_2 double, amen_3 double, price_millions double")
-    fit = regression.ols_with_dummies(df, "location", ["size_sqm"], ["amen_0", "amen_1", "amen_2", "amen_3"],
-                                      "price_millions")
-    X = np.array([[1.0, r[1], float(r[0] == "B"), float(r[0] == "C"), float(r[0] == "D"), r[2], r[3]]
-                  for r in rows])
+    fit = regression.ols_absorbing_levels(df, "location", ["size_sqm", "amen_0", "amen_1", "amen_2", "amen_3"],
+                                          "price_millions")
+    X = np.array([[1.0, float(r[0] == "B"), float(r[0] == "C"), float(r[0] == "D"), float(r[0] is None),
+                   r[1], r[2], r[3]] for r in rows])
     y = np.array([r[6] for r in rows])
     beta, *_ = np.linalg.lstsq(X, y, rcond=None)
     resid = y - X @ beta
     s2 = resid @ resid / (len(y) - X.shape[1])
     se = np.sqrt(np.diag(s2 * np.linalg.inv(X.T @ X)))
-    got = [fit["coef"][fit["names"].index(n)] for n in
-           ["intercept", "size_sqm", "location=B", "location=C", "location=D", "amen_0", "amen_1"]]
-    got_se = [fit["se"][fit["names"].index(n)] for n in
-              ["intercept", "size_sqm", "location=B", "location=C", "location=D", "amen_0", "amen_1"]]
-    assert np.allclose(got, beta, rtol=1e-8)
-    assert np.allclose(got_se, se, rtol=1e-6)
+    names = ["size_sqm", "amen_0", "amen_1"]
+    got = [fit["coef"][fit["names"].index(n)] for n in names]
+    got_se = [fit["se"][fit["names"].index(n)] for n in names]
+    assert np.allclose(got, beta[5:], rtol=1e-8)
+    assert np.allclose(got_se, se[5:], rtol=1e-6)
     assert fit["coef"][fit["names"].index("amen_2")] is None
     assert fit["coef"][fit["names"].index("amen_3")] is None
+    assert fit["levels"] == 5
     assert fit["dof"] == len(y) - X.shape[1]
 
 
