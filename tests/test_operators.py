@@ -85,3 +85,14 @@ def test_approx_median_rank_error_within_one_percent(spark):
         hi = sum(1 for x in xs if x <= value)
         # Some rank of the returned value lies within 1% of n of the middle.
         assert lo - 0.01 * n <= n / 2 <= hi + 0.01 * n
+
+
+def test_number_rows_matches_sorting_across_partitions(spark):
+    from estatelens.operators.ranking import number_rows
+    rnd = random.Random(11)
+    keys = [None] * 3 + [rnd.random() for _ in range(2000)]
+    rnd.shuffle(keys)
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k double, id long").repartition(6)
+    got = {(r.id, r.pos) for r in number_rows(df, [F.asc("k"), F.asc("id")], "pos").collect()}
+    order = sorted(range(len(keys)), key=lambda i: (keys[i] is not None, keys[i] or 0.0, i))
+    assert got == {(i, pos + 1) for pos, i in enumerate(order)}
