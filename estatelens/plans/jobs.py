@@ -2,7 +2,8 @@
 
 Outputs go under the session's output root (see ``estatelens.session``):
 
-* ``clean_listings/``      the clean listings table (Parquet), replaced per run
+* ``clean_listings/``      the clean listings table (Parquet), replaced per run,
+  with ``clean_listings_source/`` naming the raw files and rules it came from
 * ``quarantine_listings/`` raw rows that cleaning removed, with the reason
 * ``listing_features/``    model features, with ``feature_spec/`` beside them
 * ``parsed_index_pages/``, ``parsed_detail_pages/`` pages parsed once
@@ -22,16 +23,68 @@ from estatelens.session import output_path
 from estatelens.sources import tables
 
 
+# Part of the clean table's source stamp: change it whenever a cleaning rule
+# changes, so tables written under older rules are rebuilt, not reused.
+CLEANING_RULES_VERSION = "2"
+
+
+def source_fingerprint(spark: SparkSession, path: str) -> str:
+    """Digest of the files under ``path`` (name, size, modification time).
+
+    The listing is read as a table of file metadata (no file contents), and
+    the order-free digest is aggregated by Spark, so a source of millions of
+    files costs one small distributed job.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select("path", "length", "modificationTime"))
+    row = files.agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("s")).first()
+    return f"{CLEANING_RULES_VERSION}:{path}:{row['n']}:{row['s']}"
+
+
+def _read_stamp(spark: SparkSession, path: str) -> str | None:
+    try:
+        row = spark.read.text(path).first()
+    except Exception:
+        return None
+    return None if row is None else row[0]
+
+
+def _write_stamp(spark: SparkSession, path: str, stamp: str) -> None:
+    spark.createDataFrame([(stamp,)], "stamp string").coalesce(1).write.mode("overwrite").text(path)
+
+
 def run_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read raw listings with the declared schema, clean them, replace the
-    clean listings table and return it as read back from storage."""
+    clean listings table and return it as read back from storage.
+
+    The table's source stamp is cleared before the write and set after it,
+    so a run that fails half way never leaves a stamp on a partial table.
+    """
+    stamp_path = output_path(spark, "clean_listings_source")
+    stamp = source_fingerprint(spark, tables.table_path(tables_dir, "raw_listings"))
+    _write_stamp(spark, stamp_path, "building")
     raw = tables.read_raw_listings(spark, tables_dir)
     clean = cleaning.clean_listings(raw)
     path = output_path(spark, "clean_listings")
     tables.write_parquet(clean, path)
+    _write_stamp(spark, stamp_path, stamp)
     return spark.read.schema(S.CLEAN_LISTINGS).parquet(path)
 
 
+def current_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean listings table for the raw listings in ``tables_dir``.
+
+    Reports, features and models all start from the clean table. When the
+    table on storage was written from exactly the current raw files under
+    the current rules it is read as it is; otherwise the cleaning job runs.
+    """
+    stamp = source_fingerprint(spark, tables.table_path(tables_dir, "raw_listings"))
+    if _read_stamp(spark, output_path(spark, "clean_listings_source")) == stamp:
+        return read_clean_listings(spark)
+    return run_clean_listings(spark, tables_dir)
+
+
 def read_clean_listings(spark: SparkSession) -> DataFrame:
     """The clean listings table written by the last cleaning run."""
     return spark.read.schema(S.CLEAN_LISTINGS).parquet(output_path(spark, "clean_listings"))
@@ -60,7 +113,7 @@ def read_spec(spark: SparkSession, path: str) -> features.FeatureSpec:
 def run_listing_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write model features of the clean listings and the spec that made them
     (bathroom median, location vocabulary, feature order) for scoring."""
-    clean = run_clean_listings(spark, tables_dir)
+    clean = current_clean_listings(spark, tables_dir)
     feats, spec = features.listing_features(clean)
     path = output_path(spark, "listing_features")
     tables.write_parquet(feats, path)

@@ -38,7 +38,7 @@ def model_input(spark: SparkSession, tables_dir: str, spec_from_train: bool = Fa
     With ``spec_from_train`` the bathroom median and location vocabulary are
     learned from training rows only.
     """
-    clean = jobs.run_clean_listings(spark, tables_dir)
+    clean = jobs.current_clean_listings(spark, tables_dir)
     rows = features.with_split(features.modelling_rows(clean))
     spec_rows = rows.where(F.col("split") == "train") if spec_from_train else rows
     spec = features.fit_feature_spec(spec_rows)
@@ -197,7 +197,7 @@ def score_price_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def amenity_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Effect of each top amenity on price in millions, holding size and
     location fixed; written where the market dashboard reads it."""
-    clean = jobs.run_clean_listings(spark, tables_dir)
+    clean = jobs.current_clean_listings(spark, tables_dir)
     names = market.top_amenities(clean, 10)
     enc = features.encode_amenities(clean, names)
     rows = clean.select("seq", "location", "size_sqm", "price_millions").join(enc, "seq")

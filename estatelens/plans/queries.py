@@ -24,14 +24,14 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.run_clean_listings(spark, tables_dir)
+    return jobs.current_clean_listings(spark, tables_dir)
 
 
 # ---------------------------------------------------------------- cleaning
 
 def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole cleaning job; returns the clean table as written."""
-    return _clean(spark, tables_dir)
+    """The whole cleaning job, always run; returns the clean table as written."""
+    return jobs.run_clean_listings(spark, tables_dir)
 
 
 def dedup_raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
