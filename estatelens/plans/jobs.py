@@ -6,7 +6,8 @@ Outputs go under the session's output root (see ``estatelens.session``):
   with ``clean_listings_source/`` naming the raw files and rules it came from
 * ``quarantine_listings/`` raw rows that cleaning removed, with the reason
 * ``listing_features/``    model features, with ``feature_spec/`` beside them
-* ``parsed_index_pages/``, ``parsed_detail_pages/`` pages parsed once
+* ``parsed_index_pages/``, ``parsed_detail_pages/`` pages parsed once, each
+  with a ``_source`` stamp naming the page files and reader version
 * ``extracted_raw_listings/`` raw listing records read from the pages
 * ``price_requests_checked/`` every request once with its reject reason, and
   ``price_requests_rejected/`` the rejected ones
@@ -26,6 +27,8 @@ from estatelens.sources import tables
 # Part of the clean table's source stamp: change it whenever a cleaning rule
 # changes, so tables written under older rules are rebuilt, not reused.
 CLEANING_RULES_VERSION = "2"
+# The same for the parsed pages: change it whenever a page reader changes.
+PAGE_READERS_VERSION = "1"
 
 
 def source_fingerprint(spark: SparkSession, path: str) -> str:
@@ -132,32 +135,60 @@ def run_validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked
 
 
-def run_parse_index_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the successful index pages once and keep the parsed rows."""
-    pages = tables.read_scraped_pages(spark, tables_dir)
-    path = output_path(spark, "parsed_index_pages")
-    tables.write_parquet(extraction.parse_index_pages(pages), path)
+def _written_or_reused(spark: SparkSession, path: str, stamp: str, write, reuse: bool) -> DataFrame:
+    """The table at ``path``: reused when ``reuse`` is set and its stamp equals
+    ``stamp``, else written by ``write()`` between clearing and setting the
+    stamp, so a failed write is never reused."""
+    stamp_path = path + "_source"
+    if not (reuse and _read_stamp(spark, stamp_path) == stamp):
+        _write_stamp(spark, stamp_path, "building")
+        write()
+        _write_stamp(spark, stamp_path, stamp)
     return spark.read.parquet(path)
 
 
-def run_parse_detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse one successful detail page per url once and keep the rows."""
-    pages = tables.read_scraped_pages(spark, tables_dir)
+def _pages_stamp(spark: SparkSession, tables_dir: str) -> str:
+    pages = source_fingerprint(spark, tables.table_path(tables_dir, "scraped_pages"))
+    return f"readers {PAGE_READERS_VERSION}/{pages}"
+
+
+def run_parse_index_pages(spark: SparkSession, tables_dir: str, reuse: bool = False) -> DataFrame:
+    """Parse the successful index pages once and keep the parsed rows.
+
+    With ``reuse`` the rows parsed earlier from the same page files are read
+    instead of parsing again.
+    """
+    path = output_path(spark, "parsed_index_pages")
+
+    def write():
+        pages = tables.read_scraped_pages(spark, tables_dir)
+        tables.write_parquet(extraction.parse_index_pages(pages), path)
+    return _written_or_reused(spark, path, _pages_stamp(spark, tables_dir), write, reuse)
+
+
+def run_parse_detail_pages(spark: SparkSession, tables_dir: str, reuse: bool = False) -> DataFrame:
+    """Parse one successful detail page per url once and keep the rows
+    (``reuse`` as for the index pages)."""
     path = output_path(spark, "parsed_detail_pages")
-    tables.write_parquet(extraction.parse_detail_pages(pages), path)
-    return spark.read.parquet(path)
+
+    def write():
+        pages = tables.read_scraped_pages(spark, tables_dir)
+        tables.write_parquet(extraction.parse_detail_pages(pages), path)
+    return _written_or_reused(spark, path, _pages_stamp(spark, tables_dir), write, reuse)
 
 
-def extracted_cards_and_details(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    kept = extraction.crawl_bounds(run_parse_index_pages(spark, tables_dir))
+def extracted_cards_and_details(spark: SparkSession, tables_dir: str,
+                                reuse: bool = True) -> tuple[DataFrame, DataFrame]:
+    kept = extraction.crawl_bounds(run_parse_index_pages(spark, tables_dir, reuse))
     cards = extraction.card_fields(extraction.card_rows(kept))
-    details = extraction.detail_fields(run_parse_detail_pages(spark, tables_dir))
+    details = extraction.detail_fields(run_parse_detail_pages(spark, tables_dir, reuse))
     return cards, details
 
 
 def run_extract_raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored pages to the raw listings table, written as Parquet."""
-    cards, details = extracted_cards_and_details(spark, tables_dir)
+    """Stored pages to the raw listings table, written as Parquet. The whole
+    job: every page is parsed again."""
+    cards, details = extracted_cards_and_details(spark, tables_dir, reuse=False)
     raw = extraction.raw_listings(extraction.join_cards_to_details(cards, details))
     path = output_path(spark, "extracted_raw_listings")
     tables.write_parquet(raw, path)

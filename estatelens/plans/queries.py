@@ -315,7 +315,7 @@ def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -------------------------------------------------------------- extraction
 
 def crawl_page_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept = extraction.crawl_bounds(jobs.run_parse_index_pages(spark, tables_dir))
+    kept = extraction.crawl_bounds(jobs.run_parse_index_pages(spark, tables_dir, reuse=True))
     return kept.select("page_num", "page_id", "card_count")
 
 
@@ -326,7 +326,7 @@ def extract_card_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_detail_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    details = extraction.detail_fields(jobs.run_parse_detail_pages(spark, tables_dir))
+    details = extraction.detail_fields(jobs.run_parse_detail_pages(spark, tables_dir, reuse=True))
     return details.select("url", "created_text", "amenities", "surroundings")
 
 
@@ -348,6 +348,6 @@ def listing_size_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mine_size_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest plausible area mentioned in every card and detail description."""
-    index = jobs.run_parse_index_pages(spark, tables_dir)
-    details = jobs.run_parse_detail_pages(spark, tables_dir)
+    index = jobs.run_parse_index_pages(spark, tables_dir, reuse=True)
+    details = jobs.run_parse_detail_pages(spark, tables_dir, reuse=True)
     return extraction.description_sizes(index, details)

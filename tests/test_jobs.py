@@ -28,3 +28,15 @@ def test_clean_table_reused_only_for_unchanged_raw_files(spark, sf0001):
     direct = jobs.cleaning.clean_listings(tables.read_raw_listings(spark, folder)).count()
     assert rebuilt == direct
     assert rebuilt < expected
+
+
+def test_parsed_pages_reused_only_under_their_stamp(spark, sf0001):
+    from estatelens.session import output_path
+    fresh = jobs.run_parse_index_pages(spark, sf0001).count()
+    stamp_path = output_path(spark, "parsed_index_pages") + "_source"
+    assert spark.read.text(stamp_path).first()[0] == jobs._pages_stamp(spark, sf0001)
+    assert jobs.run_parse_index_pages(spark, sf0001, reuse=True).count() == fresh
+    # A stamp from other pages forces a new parse, which restores the stamp.
+    jobs._write_stamp(spark, stamp_path, "other pages")
+    assert jobs.run_parse_index_pages(spark, sf0001, reuse=True).count() == fresh
+    assert spark.read.text(stamp_path).first()[0] == jobs._pages_stamp(spark, sf0001)
