@@ -147,41 +147,45 @@ def _written_or_reused(spark: SparkSession, path: str, stamp: str, write, reuse:
     return spark.read.parquet(path)
 
 
-def _pages_stamp(spark: SparkSession, tables_dir: str) -> str:
+def page_stamp(spark: SparkSession, tables_dir: str) -> str:
+    """Stamp of the stored page files and the page reader version."""
     pages = source_fingerprint(spark, tables.table_path(tables_dir, "scraped_pages"))
     return f"readers {PAGE_READERS_VERSION}/{pages}"
 
 
-def run_parse_index_pages(spark: SparkSession, tables_dir: str, reuse: bool = False) -> DataFrame:
+def run_parse_index_pages(spark: SparkSession, tables_dir: str, reuse: bool = False,
+                          stamp: str | None = None) -> DataFrame:
     """Parse the successful index pages once and keep the parsed rows.
 
     With ``reuse`` the rows parsed earlier from the same page files are read
-    instead of parsing again.
+    instead of parsing again. ``stamp`` passes a page stamp already taken.
     """
     path = output_path(spark, "parsed_index_pages")
 
     def write():
         pages = tables.read_scraped_pages(spark, tables_dir)
         tables.write_parquet(extraction.parse_index_pages(pages), path)
-    return _written_or_reused(spark, path, _pages_stamp(spark, tables_dir), write, reuse)
+    return _written_or_reused(spark, path, stamp or page_stamp(spark, tables_dir), write, reuse)
 
 
-def run_parse_detail_pages(spark: SparkSession, tables_dir: str, reuse: bool = False) -> DataFrame:
+def run_parse_detail_pages(spark: SparkSession, tables_dir: str, reuse: bool = False,
+                           stamp: str | None = None) -> DataFrame:
     """Parse one successful detail page per url once and keep the rows
-    (``reuse`` as for the index pages)."""
+    (``reuse`` and ``stamp`` as for the index pages)."""
     path = output_path(spark, "parsed_detail_pages")
 
     def write():
         pages = tables.read_scraped_pages(spark, tables_dir)
         tables.write_parquet(extraction.parse_detail_pages(pages), path)
-    return _written_or_reused(spark, path, _pages_stamp(spark, tables_dir), write, reuse)
+    return _written_or_reused(spark, path, stamp or page_stamp(spark, tables_dir), write, reuse)
 
 
 def extracted_cards_and_details(spark: SparkSession, tables_dir: str,
                                 reuse: bool = True) -> tuple[DataFrame, DataFrame]:
-    kept = extraction.crawl_bounds(run_parse_index_pages(spark, tables_dir, reuse))
+    stamp = page_stamp(spark, tables_dir)
+    kept = extraction.crawl_bounds(run_parse_index_pages(spark, tables_dir, reuse, stamp))
     cards = extraction.card_fields(extraction.card_rows(kept))
-    details = extraction.detail_fields(run_parse_detail_pages(spark, tables_dir, reuse))
+    details = extraction.detail_fields(run_parse_detail_pages(spark, tables_dir, reuse, stamp))
     return cards, details
 
 

@@ -348,6 +348,7 @@ def listing_size_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mine_size_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest plausible area mentioned in every card and detail description."""
-    index = jobs.run_parse_index_pages(spark, tables_dir, reuse=True)
-    details = jobs.run_parse_detail_pages(spark, tables_dir, reuse=True)
+    stamp = jobs.page_stamp(spark, tables_dir)
+    index = jobs.run_parse_index_pages(spark, tables_dir, reuse=True, stamp=stamp)
+    details = jobs.run_parse_detail_pages(spark, tables_dir, reuse=True, stamp=stamp)
     return extraction.description_sizes(index, details)
