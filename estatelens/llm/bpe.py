@@ -38,6 +38,8 @@ class ByteBpe:
     """Encoder and decoder of a byte-level BPE definition in the tokenizers library's JSON format."""
 
     def __init__(self, definition: str):
+        self.definition = definition
+        self.memo = Memo(self._encode_chunks)
         model = json.loads(definition)
         letters = _byte_of_letter()
         raw = {t: bytes(letters[c] for c in t) for t in model["model"]["vocab"] if all(c in letters for c in t)}
@@ -68,6 +70,12 @@ class ByteBpe:
         self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in table])])
         self.joined = np.frombuffer(b"".join(table), np.uint8)
 
+    def __reduce__(self):
+        return ByteBpe, (self.definition,)
+
+    def _encode_chunks(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return ragged(self.encode(c.decode("utf-8", "replace")) for c in chunks)
+
     def _longest_prefix(self, token: bytes) -> int | None:
         return next((self.ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ids), None)
 
@@ -158,7 +166,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, text: str = "text", k
     text counts as empty. Columns of these names in ``docs`` are replaced;
     rows are neither dropped nor merged, so an empty table gives an empty one.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))  # one vocabulary file
+    shared = docs.sparkSession.sparkContext.broadcast(ByteBpe(read_definition(tokenizer_path)))  # one vocabulary file
     added = ["n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids"] * keep_ids
     docs = docs.drop(*(c for c in added if c != text))
     kept = [c for c in docs.columns if c != text or keep_ids]
@@ -167,12 +175,11 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, text: str = "text", k
         schema = schema.add(name, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(definition.value)
-        memo = Memo(lambda chunks: ragged(bpe.encode(c.decode("utf-8", "replace")) for c in chunks))
+        bpe = shared.value
         for batch in batches:
             column = batch.column(batch.schema.names.index(text))
             for first, n in slices(column):
-                ids, at = memo.values(cut(column.slice(first, n)))
+                ids, at = bpe.memo.values(cut(column.slice(first, n)))
                 sizes = np.diff(bpe.offsets)[ids]
                 decoded = bpe.decode_bytes(ids).tobytes()
                 ends = np.concatenate([[0], np.cumsum(sizes)])[at]

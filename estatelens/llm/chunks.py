@@ -97,20 +97,26 @@ class Memo:
 
     ``work`` takes a list of chunks and returns how many values each has, and all
     values (numbers or rows of numbers). When more than ``most`` chunks are held,
-    they are all forgotten, which bounds memory and changes no result.
+    they are all forgotten, which bounds memory and changes no result. A pickled
+    memo arrives empty. Kept in a broadcast value, it serves all tasks of a worker.
     """
 
-    def __init__(self, work: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = 700_000):
+    def __init__(self, work: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = 1_200_000):
         self.work, self.most = work, most
         self._forget()
 
+    def __reduce__(self):
+        return Memo, (self.work, self.most)
+
     def _forget(self):
         self.slots: dict[bytes, int] = {}
-        self.flat = self.work([])[1]
+        self.flat: np.ndarray | None = None
         self.starts = np.zeros(1, np.int64)
 
     def _learn(self, chunks: list[bytes]):
         lengths, values = self.work(chunks)
+        if self.flat is None:
+            self.flat = values[:0]
         used, n = int(self.starts[-1]), len(values)
         if used + n > len(self.flat):
             grown = np.zeros((used + max(n, used // 2, 1 << 16), *values.shape[1:]), values.dtype)
@@ -131,7 +137,7 @@ class Memo:
         if len(self.slots) > self.most:
             self._forget()
         missing = [c for c in distinct if c not in self.slots]
-        if missing:
+        if missing or self.flat is None:
             self._learn(missing)
         slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
         return self.starts[slots], self.starts[slots + 1] - self.starts[slots]

@@ -102,7 +102,7 @@ class Items:
     """Benchmark texts, ready to be looked for in batches of documents."""
 
     def __init__(self, texts: list[str | None], least: int, coverage: float):
-        self.least, self.coverage = least, coverage
+        self.least, self.coverage, self.texts = least, coverage, texts
         self.memo = Memo(_hash_words)
         words, at = self.memo.values(cut(pa.array(texts, pa.string())))
         self.words = [words[a:b] for a, b in zip(at, at[1:])]
@@ -114,6 +114,9 @@ class Items:
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.seeds >> np.uint64(42)] = True
 
+    def __reduce__(self):
+        return Items, (self.texts, self.least, self.coverage)
+
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, list[tuple[int, int, int]], float]]:
         """(text, item, tiles, share of the item's words that they cover) of every pair with enough coverage."""
         words, at = self.memo.values(cut(texts))
@@ -162,11 +165,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, lea
     found = spark.createDataFrame([], schema)
     source = docs.select(F.col(doc_id).cast("long"), F.col(text))
     for ids, texts in _blocks(benchmark, item_id, text):
-        shared = spark.sparkContext.broadcast((ids, texts))
+        shared = spark.sparkContext.broadcast((ids, Items(texts, least, coverage)))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            ids, texts = shared.value
-            items = Items(texts, least, coverage)
+            ids, items = shared.value
             for batch in batches:
                 for first, n in slices(batch.column(1)):
                     names = batch.column(0).slice(first, n)
@@ -186,10 +188,10 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, lea
     """``docs`` without the rows in which :func:`find_leaks` finds a benchmark item."""
     names = docs.columns
     for _, texts in _blocks(benchmark, item_id, text):
-        shared = docs.sparkSession.sparkContext.broadcast(texts)
+        shared = docs.sparkSession.sparkContext.broadcast(Items(texts, least, coverage))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            items = Items(shared.value, least, coverage)
+            items = shared.value
             for batch in batches:
                 column = batch.column(names.index(text))
                 clean = np.ones(len(batch), bool)

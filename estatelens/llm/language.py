@@ -43,6 +43,7 @@ class LanguageModel:
 
     def __init__(self, labels: list[str], lexicon: set[str], weights: np.ndarray, transitions: np.ndarray):
         self.labels, self.lexicon, self.weights, self.transitions = labels, lexicon, weights, transitions
+        self.memo = Memo(self.score)
 
     def score(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         words = [_WORDS.findall(c.decode("utf-8", "replace").lower()) for c in chunks]
@@ -63,9 +64,9 @@ class LanguageModel:
         chance, _ = forward_backward(scores, np.array([0, len(scores)]), self.transitions)
         return [(w.decode(), self.labels[i]) for w, i in zip(found, chance.argmax(axis=1))]
 
-    def documents(self, texts: pa.Array, memo: Memo) -> tuple[list[str], np.ndarray]:
+    def documents(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each text and its mean probability over the words."""
-        scores, at = memo.values(cut(texts))
+        scores, at = self.memo.values(cut(texts))
         chance, _ = forward_backward(scores, at, self.transitions)
         sums = np.concatenate([np.zeros((1, len(self.labels))), np.cumsum(chance, axis=0, dtype=np.float64)])
         mean = (sums[at[1:]] - sums[at[:-1]]) / np.maximum(np.diff(at), 1)[:, None]
@@ -194,11 +195,10 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", k
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        memo = Memo(model.score) if model else None
         for batch in batches:
             for first, n in slices(batch.column(0)):
                 part = batch.slice(first, n)
-                langs, score = model.documents(part.column(0), memo) if model else ([UNDETERMINED] * n, np.zeros(n))
+                langs, score = model.documents(part.column(0)) if model else ([UNDETERMINED] * n, np.zeros(n))
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(langs, pa.string()), pa.array(score, pa.float64())],
                                                  schema.names)
 

@@ -80,7 +80,7 @@ class LicenceModel:
     """``families`` (the last is unknown), ``weights`` (buckets x families), ``bias`` and calibrated ``sharpness``."""
 
     def __init__(self, families: list[str]):
-        self.families = families
+        self.families, self.memo = families, Memo(_hash_chunks)
         self.weights = np.zeros((BUCKETS, len(families)), np.float32)
         self.bias, self.sharpness = np.zeros(len(families)), 1.0
         self.notices = {f: [words_of(n) for n in NOTICES[f]] for f in families[:-1]}
@@ -99,9 +99,9 @@ class LicenceModel:
         scores = self.sharpness * (scores - scores.max(axis=1, keepdims=True))
         return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
 
-    def find(self, texts: pa.Array, memo: Memo) -> Iterator[tuple[int, int, str, float, float]]:
+    def find(self, texts: pa.Array) -> Iterator[tuple[int, int, str, float, float]]:
         """(text, line, family, probability, similarity) of every notice, each family once a line."""
-        words, at = memo.values(cut(texts))
+        words, at = self.memo.values(cut(texts))
         if not len(words):
             return
         breaks = words == _LINE
@@ -202,10 +202,10 @@ def find_licences(docs: DataFrame, model: LicenceModel, text: str = "text", doc_
     shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS x families weights
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, memo = shared.value, Memo(_hash_chunks)
+        model = shared.value
         for batch in batches:
             for first, n in slices(batch.column(1), 2_500_000):
-                found = list(model.find(batch.column(1).slice(first, n), memo))
+                found = list(model.find(batch.column(1).slice(first, n)))
                 if found:
                     texts, *columns = zip(*found)
                     yield pa.RecordBatch.from_arrays(

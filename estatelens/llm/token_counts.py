@@ -60,10 +60,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str | None =
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
     missing = (texts.groupBy("content").agg(F.first("text").alias("text"))
                .join(known().select("content"), "content", "left_anti"))
-    shared = spark.sparkContext.broadcast(definition)  # one vocabulary file
+    shared = spark.sparkContext.broadcast(TextEncoder(definition))  # one vocabulary file
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(shared.value)
+        encoder = shared.value
         for batch in batches:
             for first, n in slices(batch.column(1)):
                 _, at = encoder.encode(batch.column(1).slice(first, n))

@@ -105,11 +105,11 @@ def decode_ids(payload: bytes, table: Table, first: int = 0, last: int | None =
     return table.tokens[np.concatenate(out)][first - begin:last - begin]
 
 
-def _raw_blocks(definition, end_id: int | None):
+def _raw_blocks(shared, end_id: int | None):
     """Encode texts that arrive in id order into blocks of plain ids; the last row holds the part's id counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(definition.value), TaskContext.get().partitionId()
+        encoder, part = shared.value, TaskContext.get().partitionId()
         counts, block, n_block = np.zeros(0, np.int64), 0, 0
         docs, sizes, held = [], [], []
 
@@ -166,11 +166,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     are all written, next to each other. An empty table gives files without blocks.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))  # one vocabulary file
+    encoder = spark.sparkContext.broadcast(TextEncoder(read_definition(tokenizer_path)))  # one vocabulary file
     staged = run_folder(spark, "token-ids")
     (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_raw_blocks(definition, end_id), RAW)
+     .mapInArrow(_raw_blocks(encoder, end_id), RAW)
      .write.option("compression", "zstd").parquet(staged))
     raw = spark.read.schema(RAW).parquet(staged)
     counts = (raw.where("block = -1").select(F.explode(F.arrays_zip("tokens", "counts")).alias("x"))

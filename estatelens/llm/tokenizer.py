@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
 
-from estatelens.llm.chunks import Memo, cut, ragged
+from estatelens.llm.chunks import Memo, cut, ragged, spread
+
+#: A word of letters, one piece to a tokenizer that marks word ends, with or without a second piece of points and commas.
+_PLAIN = re.compile("[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+([.,]*)")
 
 #: Normalising steps that change neither side of a cut before white space.
 _LOCAL = {"NFC", "Lowercase", "Replace"}
@@ -35,19 +39,46 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
+        self.definition = definition
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.memo = Memo(lambda chunks: ragged(self._encode(chunks))) if splits_at_spaces(definition) else None
+        self.memo = Memo(self._encode_chunks) if splits_at_spaces(definition) else None
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.ends = None
+        if suffix and self.memo:
+            self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def __reduce__(self):
+        return TextEncoder, (self.definition,)
 
     def _encode(self, chunks: list[bytes]) -> list[list[int]]:
         texts = [c.decode("utf-8", "replace") for c in chunks]
         return [e.ids for i in range(0, len(texts), 10_000)
                 for e in self.tokenizer.encode_batch_fast(texts[i:i + 10_000], add_special_tokens=False)]
 
+    def _encode_chunks(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words are encoded in long lines, which saves half the time, and told apart by their end marks."""
+        texts = [c.decode("utf-8", "replace") for c in chunks]
+        plain = [_PLAIN.fullmatch(t) if self.ends is not None else None for t in texts]
+        rest = [i for i, m in enumerate(plain) if m is None]
+        words = [i for i, m in enumerate(plain) if m is not None]
+        lengths = np.zeros(len(texts), np.int64)
+        lengths[rest], other = ragged(self._encode([chunks[i] for i in rest]))
+        lines = [" ".join(texts[i] for i in words[a:a + 1000]) for a in range(0, len(words), 1000)]
+        _, ids = ragged(e.ids for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)) if lines else ([], other[:0])
+        if words:
+            pieces = np.cumsum([2 if plain[i][1] else 1 for i in words])
+            lengths[words] = np.diff(np.flatnonzero(self.ends[ids])[pieces - 1] + 1, prepend=0)
+        starts = np.zeros(len(texts), np.int64)
+        starts[words] = np.cumsum(lengths[words]) - lengths[words]
+        starts[rest] = len(ids) + np.cumsum(lengths[rest]) - lengths[rest]
+        return lengths, spread(np.concatenate([ids, other]), starts, lengths)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in text order, and where each text's ids begin (one more than texts). Null counts as empty."""
         if self.memo:
