@@ -83,7 +83,7 @@ class ByteBpe:
         """Whether merging the joined bytes of two tokens gives these two again."""
         known = self.fits.get((left, right))
         if known is None:
-            if len(self.fits) > 2_000_000:
+            if len(self.fits) > 200_000:
                 self.fits.clear()
             known = self.fits[left, right] = self._compatible(left, right)
         return known

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.chunks import Memo, cut, slices
+from estatelens.llm.sampling import draw
 
 #: Labelled rows that are fitted at most, and characters of each. They bound what reaches the driver.
 TRAIN_ROWS, TRAIN_CHARS = 2500, 1000
@@ -173,12 +174,11 @@ def held_out(doc_id: Column | str) -> Column:
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> LanguageModel | None:
     """A model of labelled rows that are not held out; None if there are none.
 
-    At most ``TRAIN_ROWS`` rows are used, those whose ids hash lowest, and
-    ``TRAIN_CHARS`` characters of each.
+    At most ``TRAIN_ROWS`` drawn rows are used, and ``TRAIN_CHARS`` characters of each.
     """
-    rows = (docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull() & ~held_out(doc_id))
-            .select(F.xxhash64(doc_id).alias("draw"), F.substring(text, 1, TRAIN_CHARS).alias("text"), F.col(lang).alias("lang"))
-            .orderBy("draw", "text", "lang").limit(TRAIN_ROWS).toPandas())
+    rows = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull() & ~held_out(doc_id))
+    rows = (draw(rows, TRAIN_ROWS, doc_id).select(F.substring(text, 1, TRAIN_CHARS).alias("text"), F.col(lang).alias("lang"))
+            .toPandas().sort_values(["lang", "text"]))
     return fit(rows["text"].tolist(), rows["lang"].tolist()) if len(rows) else None
 
 

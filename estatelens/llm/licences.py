@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.chunks import Memo, cut, ragged, slices
+from estatelens.llm.sampling import draw
 
 #: Usual notices of each family.
 NOTICES = {
@@ -44,7 +45,7 @@ UNKNOWN = "unknown"
 
 #: Paragraphs of the corpus that are fitted as unknown, at most; they bound what reaches the driver.
 TRAIN_PARAGRAPHS = 3000
-WINDOW = 40  # words; windows start every half of it
+WINDOW, STRIDE = 24, 8  # words of a window, and from one to the next
 SIMILARITY = 0.8
 BUCKETS = 1 << 17
 _LINE = np.uint64(0)
@@ -112,8 +113,8 @@ class LicenceModel:
         starts, ends = bounds[:-1] + breaks[bounds[:-1]], bounds[1:]
         some = ends > starts
         starts, ends = starts[some], ends[some]
-        n = np.maximum(-(-(ends - starts - WINDOW) // (WINDOW // 2)), 0) + 1
-        shift = (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * (WINDOW // 2)
+        n = np.maximum(-(-(ends - starts - WINDOW) // STRIDE), 0) + 1
+        shift = (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * STRIDE
         starts, line_ends = np.repeat(starts, n) + shift, np.repeat(ends, n)
         ends = np.minimum(starts + WINDOW, line_ends)
         chance = self.chance(self.scores(words, starts, ends))
@@ -143,7 +144,7 @@ def fit(paragraphs: list[str], seed: int = 5) -> LicenceModel:
         for notice in notices:
             for k in range(60):
                 words = [w for w in notice if k % 3 == 0 or rng.random() > 0.08]
-                around = plain[int(rng.integers(len(plain)))][:int(rng.integers(0, 25))] if k % 2 else []
+                around = plain[int(rng.integers(len(plain)))][:int(rng.integers(0, max(WINDOW - len(words), 1)))] if k % 2 else []
                 split = int(rng.integers(0, len(around) + 1))
                 rows.append((around[:split] + (words or notice) + around[split:], label))
     rng.shuffle(rows := np.array([(_hashes(w), y) for w, y in rows], dtype=object))
@@ -181,13 +182,12 @@ def fit(paragraphs: list[str], seed: int = 5) -> LicenceModel:
     return model
 
 
-def train(docs: DataFrame, text: str = "text") -> LicenceModel:
-    """A model whose unknown class is fitted on lines of at most ``TRAIN_PARAGRAPHS`` documents, one line of each."""
+def train(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> LicenceModel:
+    """A model whose unknown class is fitted on one line of each of at most ``TRAIN_PARAGRAPHS`` drawn documents."""
     lines = F.split(F.col(text), "\n")
     line = F.element_at(lines, (F.pmod(F.xxhash64(text), F.size(lines)) + 1).cast("int"))
-    drawn = (docs.where(F.length(text) > 0).select(F.xxhash64(text, F.lit(1)).alias("draw"), F.substring(line, 1, 600).alias("line"))
-             .orderBy("draw", "line").limit(TRAIN_PARAGRAPHS).toPandas())
-    return fit(drawn["line"].tolist())
+    drawn = draw(docs.where(F.length(text) > 0), TRAIN_PARAGRAPHS, doc_id).select(F.substring(line, 1, 600).alias("line"))
+    return fit(sorted(drawn.toPandas()["line"]))
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

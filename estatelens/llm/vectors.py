@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.components import components
+from estatelens.llm.sampling import draw
 from estatelens.llm.storage import written
 
 log = logging.getLogger(__name__)
@@ -171,7 +172,7 @@ def _index(nodes: DataFrame, total: int, overlap: int) -> DataFrame:
     """Nodes in each of their shards: ``cluster``, ``shard``, ``shards`` (of the cluster), ``clusters`` and ``near``."""
     spark = nodes.sparkSession
     count = min(MOST_CLUSTERS, max(1, math.ceil(2 * total / SHARD_ROWS)))
-    drawn = nodes.orderBy(F.xxhash64("id")).limit(count * SAMPLE_PER_CLUSTER).select("v").toArrow()
+    drawn = draw(nodes, count * SAMPLE_PER_CLUSTER, "id").select("id", "v").toArrow().sort_by("id")
     middle = spark.sparkContext.broadcast(centres(_unit(_matrix(drawn["v"])), count))  # MOST_CLUSTERS vectors at most
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +221,7 @@ def _search(index: DataFrame, threshold: float) -> DataFrame:
 
 def audit_recall(nodes: DataFrame, links: DataFrame, threshold: float) -> float:
     """Share of the true links of drawn nodes that were found; brute force of those nodes against all."""
-    drawn = nodes.orderBy(F.xxhash64("id", F.lit(1))).limit(AUDIT_QUERIES).select("id", "v").toArrow()
+    drawn = draw(nodes, AUDIT_QUERIES, "id", seed=1).select("id", "v").toArrow()
     if not len(drawn):
         return 1.0
     shared = nodes.sparkSession.sparkContext.broadcast((np.asarray(drawn["id"]), _unit(_matrix(drawn["v"]))))
@@ -246,7 +247,8 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.9, vector: str = "embe
     Vectors link at a cosine of ``threshold`` or more. A vector that is null,
     empty, zero, not finite or of another length than most links with nothing;
     neither does a row without an id. Rows that repeat an id and a vector each
-    count as a link of the other.
+    count as a link of the other; of rows that repeat an id with another vector
+    one is linked.
     """
     cleaned = rows.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
