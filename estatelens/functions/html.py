@@ -59,7 +59,14 @@ class _TreeBuilder(HTMLParser):
             self.cur = node.parent
 
     def handle_data(self, data):
-        self.cur.children.append(data)
+        # Text around a bare "<" arrives in pieces but is one fragment.
+        if self.cur.children and isinstance(self.cur.children[-1], str):
+            self.cur.children[-1] += data
+        else:
+            self.cur.children.append(data)
+
+    def handle_comment(self, data):
+        self.cur.children.append(Node("#comment", {}, self.cur))
 
 
 def parse(html: str) -> Node:
@@ -69,21 +76,28 @@ def parse(html: str) -> Node:
     return builder.root
 
 
+def descendants(node: Node, without: tuple[str, ...] = ()):
+    """Everything below ``node`` in document order, at any depth; elements named in ``without`` are left out whole."""
+    ahead = [iter(node.children)]
+    while ahead:
+        child = next(ahead[-1], None)
+        if child is None:
+            ahead.pop()
+        elif isinstance(child, str):
+            yield child
+        elif child.tag not in without:
+            yield child
+            ahead.append(iter(child.children))
+
+
 def elements(node: Node):
     """Descendant elements in document order."""
-    for child in node.children:
-        if isinstance(child, Node):
-            yield child
-            yield from elements(child)
+    return (d for d in descendants(node) if isinstance(d, Node))
 
 
 def strings(node: Node):
-    """Descendant text fragments in document order."""
-    for child in node.children:
-        if isinstance(child, Node):
-            yield from strings(child)
-        else:
-            yield child
+    """Descendant text fragments in document order, without scripts and styles."""
+    return (d for d in descendants(node, ("script", "style")) if isinstance(d, str))
 
 
 def has_class(node: Node, cls: str) -> bool:

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 SQM_PER_ACRE = 4046.86
 SQM_PER_SQFT = 0.092903
 
-NUM = r"\d+(?:\.\d+)?"
-METRIC_UNIT = r"(?:sqm|m²|square meters?)"
-# Patterns of the four forms; group 1 (and 2 for ranges) hold the numbers.
-RANGE_RE = rf"({NUM})\s*(?:–|-|to)\s*({NUM})\s*{METRIC_UNIT}"
-METRIC_RE = rf"({NUM})\s*{METRIC_UNIT}"
-FEET_RE = rf"({NUM})\s*(?:sq\.?\s*ft\.?|sqft)"
-ACRE_RE = rf"(\d+/\d+|{NUM})\s*-?\s*acre"
+# Units as they are written, and the amounts before them. Group 1 holds the
+# amount; in a range it holds the lower one and group 2 the upper one.
+NUM = r"[0-9]+(?:\.[0-9]+)?"
+METRES = r"\s*(?:sqm|m²|square meter)"
+METRIC_RE = f"({NUM}){METRES}"
+RANGE_RE = rf"({NUM})\s*(?:[–-]|to)\s*{METRIC_RE}"
+FEET_RE = rf"({NUM})\s*sq\.?\s*ft"
+ACRE_RE = rf"([0-9]+/[0-9]+|{NUM})\s*-?\s*acre"
 
 # Thresholds of the mention miner: the smallest value each form keeps, in its
 # own unit, and the floor every candidate must reach in square metres.

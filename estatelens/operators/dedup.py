@@ -34,8 +34,13 @@ def dedup_by_title_price(df: DataFrame) -> DataFrame:
 
 
 def dedup_raw_listings(raw: DataFrame) -> DataFrame:
-    """First scrape of each url, then the first of each (title, price text)."""
-    return dedup_by_title_price(dedup_by_url(raw))
+    """First scrape of each url, then the first of each (title, price text).
+
+    The surviving ``seq`` values are found from the key columns alone; whole
+    rows are joined to them once.
+    """
+    kept = dedup_by_title_price(dedup_by_url(raw.select("seq", *URL_KEY, *TITLE_PRICE_KEY)))
+    return raw.join(kept.select("seq"), "seq", "left_semi")
 
 
 def duplicate_counts(raw: DataFrame) -> DataFrame:

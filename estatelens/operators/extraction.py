@@ -33,8 +33,8 @@ def successful() -> Column:
 def latest_fetch(pages: DataFrame, key: str) -> DataFrame:
     """One successful fetch per ``key``: the one with the highest page_id.
 
-    The choice is made on (key, page_id) alone and applied with a semi join
-    on page_id, so page bodies are not carried through the aggregation.
+    ``pages`` are parsed in the scan already, so page bodies are never
+    shuffled; the choice is made on (key, page_id) alone.
     """
     ids = pages.groupBy(key).agg(F.max("page_id").alias("page_id"))
     return pages.join(ids.select("page_id"), "page_id", "left_semi")
@@ -43,10 +43,9 @@ def latest_fetch(pages: DataFrame, key: str) -> DataFrame:
 def parse_index_pages(pages: DataFrame) -> DataFrame:
     """Successful index pages (latest fetch per page number), parsed."""
     index = pages.where((F.col("kind") == "index") & successful() & F.col("page_num").isNotNull())
-    kept = latest_fetch(index, "page_num")
-    parsed = kept.select("page_id", "page_num", "url", "fetched_at",
-                         H.index_page_udf(F.col("html"), F.col("url")).alias("p"))
-    return parsed.select("page_id", "page_num", "url", "fetched_at",
+    parsed = index.select("page_id", "page_num", "url", "fetched_at",
+                          H.index_page_udf(F.col("html"), F.col("url")).alias("p"))
+    return latest_fetch(parsed, "page_num").select("page_id", "page_num", "url", "fetched_at",
                          F.col("p.card_count").alias("card_count"), F.col("p.cards").alias("cards"))
 
 
@@ -100,8 +99,8 @@ def card_fields(cards: DataFrame) -> DataFrame:
 def parse_detail_pages(pages: DataFrame) -> DataFrame:
     """One parsed successful detail page per url."""
     detail = pages.where((F.col("kind") == "detail") & successful())
-    kept = latest_fetch(detail, "url")
-    return kept.select("url", H.detail_page_udf(F.col("html")).alias("d")).select("url", "d.*")
+    parsed = detail.select("page_id", "url", H.detail_page_udf(F.col("html")).alias("d"))
+    return latest_fetch(parsed, "url").select("url", "d.*")
 
 
 def _section_items(sections: Column, keep) -> Column:
@@ -144,32 +143,28 @@ def join_cards_to_details(cards: DataFrame, details: DataFrame) -> DataFrame:
         "detail_size", "fetched_at")
 
 
+def size_text() -> Column:
+    """Size label from the detail description, else the card description, else the size badge."""
+    return F.coalesce(F.col("detail_size"), mine_size_mentions(F.col("card_description")), F.col("size_badge"))
+
+
 def size_sources(joined: DataFrame) -> DataFrame:
-    """Size label from the detail description, else the card description,
-    else the size badge, and which of the three supplied it."""
+    """The size label of each card and which of its three sources supplied it."""
     card_size = mine_size_mentions(F.col("card_description"))
     badge = F.when(F.col("size_badge") != "N/A", F.col("size_badge"))
     return joined.select(
         "page_num", "card_pos", "url", F.col("detail_size"), card_size.alias("card_size"), "size_badge",
-        F.coalesce(F.col("detail_size"), card_size, F.col("size_badge")).alias("size_text"),
+        size_text().alias("size_text"),
         F.when(F.col("detail_size").isNotNull(), "detail").when(card_size.isNotNull(), "card_description")
          .when(badge.isNotNull(), "badge").alias("size_source"))
 
 
-def raw_listings(joined: DataFrame, max_listings: int | None = None) -> DataFrame:
-    """Raw listing records in the raw listings layout, in crawl order.
-
-    ``max_listings`` keeps only the first N linked cards in page and card
-    order, like a crawl with a listing cap; by default every card is kept.
-    """
-    sized = size_sources(joined).select("page_num", "card_pos", "size_text")
-    rows = joined.join(sized, ["page_num", "card_pos"])
-    if max_listings is not None:
-        rows = rows.orderBy("page_num", "card_pos").limit(max_listings)
-    return rows.select(
+def raw_listings(joined: DataFrame) -> DataFrame:
+    """Raw listing records in the raw listings layout, in crawl order."""
+    return joined.select(
         (F.col("page_num").cast("long") * SEQ_PAGE_FACTOR + F.col("card_pos")).alias("seq"),
         "title", property_type("title").alias("property_type"), "price_text", "location_text",
-        "bedrooms_text", "bathrooms_text", "size_text", "amenities", "surroundings",
+        "bedrooms_text", "bathrooms_text", size_text().alias("size_text"), "amenities", "surroundings",
         F.coalesce(F.col("created_text"), F.lit("N/A")).alias("created_text"), "url",
         F.col("fetched_at").alias("scraped_at"))
 

@@ -117,8 +117,9 @@ def encode_all_locations(clean: DataFrame) -> DataFrame:
             .select("seq", "location", "location_level", levels.alias("levels")))
 
 
-def encode_amenities(clean: DataFrame, names: list[str] | None = None, k: int = 10) -> DataFrame:
+def encode_amenities(clean: DataFrame, names: list[str] | None = None, k: int = 10,
+                     keep: list[str] | None = None) -> DataFrame:
     names = market.top_amenities(clean, k) if names is None else names
     cols = [(F.array_contains("amenities", names[i]).cast("double") if i < len(names) else F.lit(0.0)).alias(f"amen_{i}")
             for i in range(k)]
-    return clean.select("seq", *cols)
+    return clean.select("seq", *(keep or []), *cols)

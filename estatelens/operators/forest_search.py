@@ -1,0 +1,80 @@
+"""Grid search of forest settings from one deep forest per fold.
+
+A tree limited in depth, or in the rows a node needs to be split, is the deep
+tree cut off earlier: greedy splits do not depend on what is below them. The
+first trees of a forest are a smaller forest. So one forest with the most
+trees and no limit per fold gives the predictions of every setting.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Setting = tuple[int, int | None, int]  # trees, deepest level (None: no limit), fewest rows of a node that is split
+
+
+@dataclass
+class Tree:
+    """Nodes of a tree by id; ``left`` is -1 at a leaf."""
+
+    value: np.ndarray
+    rows: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+
+    def predict(self, x: np.ndarray, limits: list[tuple[int | None, int]]) -> np.ndarray:
+        """Predictions for rows ``x`` under each (depth, split size) limit: limits x rows."""
+        out = np.full((len(limits), len(x)), np.nan)
+        node, level = np.zeros(len(x), np.int64), 0
+        while np.isnan(out).any():
+            leaf, value, rows = self.left[node] < 0, self.value[node], self.rows[node]
+            for row, (depth, smallest) in zip(out, limits):
+                stops = np.isnan(row) & (leaf | (rows < smallest) | (level == depth))
+                row[stops] = value[stops]
+            below = x[np.arange(len(x)), self.feature[node]] <= self.threshold[node]
+            node = np.where(leaf, node, np.where(below, self.left[node], self.right[node]))
+            level += 1
+        return out
+
+
+def read_trees(model: PipelineModel, path: str, spark) -> list[Tree]:
+    """The trees of a fitted forest, in order, by way of its saved form at ``path``."""
+    model.stages[-1].write().overwrite().save(path)
+    nodes = spark.read.parquet(f"{path}/data")
+    n = nodes.selectExpr("treeID", "nodeData.*").selectExpr(
+        "treeID", "id", "prediction", "rawCount", "leftChild", "rightChild", "split.featureIndex AS feature",
+        "get(split.leftCategoriesOrThreshold, 0) AS threshold").toPandas().sort_values(["treeID", "id"])
+    return [Tree(t["prediction"].to_numpy(), t["rawCount"].to_numpy(), t["leftChild"].to_numpy(), t["rightChild"].to_numpy(),
+                 t["feature"].clip(lower=0).fillna(0).to_numpy(np.int64), t["threshold"].fillna(0.0).to_numpy())
+            for _, t in n.groupby("treeID")]
+
+
+def held_out_r2(rows: DataFrame, trees: list[Tree], settings: list[Setting], features: list[str]) -> list[float | None]:
+    """R squared of ``label`` on ``rows`` for each setting."""
+    limits = sorted({s[1:] for s in settings}, key=str)
+    shared = rows.sparkSession.sparkContext.broadcast(trees)  # a fitted model, which the driver holds in any case
+
+    def errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            columns = [np.asarray(c, np.float64) for c in batch.columns]
+            x, label = np.column_stack(columns[1:]), columns[0]
+            sums = np.cumsum([t.predict(x, limits) for t in shared.value], axis=0)
+            squared = [float(((sums[n - 1, limits.index((d, s))] / n - label) ** 2).sum()) for n, d, s in settings]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(settings))), pa.array(squared)], ["setting", "squared"])
+
+    source = rows.select(F.col("label").cast("double"), *(F.col(c).cast("double") for c in features))
+    total = rows.agg(F.regr_syy("label", "label")).first()[0]
+    found = dict(map(tuple, source.mapInArrow(errors, "setting long, squared double")
+                     .groupBy("setting").agg(F.sum("squared")).collect()))
+    return [1 - found[i] / total if total else None for i in range(len(settings))]

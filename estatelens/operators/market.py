@@ -7,6 +7,8 @@ rankings go to the key in ascending binary order.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -308,6 +310,45 @@ def size_price_trend(clean: DataFrame) -> DataFrame:
         F.when(ok & (F.col("n") >= 3), F.sqrt(rss / (F.col("n") - 2) / F.col("sxx"))).alias("slope_std_error"))
 
 
+BAND_DRAWS, BAND_POINTS = 1000, 100
+
+
+def size_price_trend_band(clean: DataFrame, draws: int = BAND_DRAWS, points: int = BAND_POINTS) -> DataFrame:
+    """The trend line at equal steps of size, with its bootstrapped 95% band.
+
+    A draw takes each row a Poisson number of times, which at these row counts
+    equals drawing with replacement and needs no row to move: every task adds
+    up the line's five sums for all draws, and one row per draw is left.
+    """
+    rows = clean.select(F.col("size_sqm").alias("x"), F.col("price_millions").alias("y"), "seq").dropna()
+    span = rows.agg(F.min("x"), F.max("x"), F.avg("x"), F.regr_slope("y", "x"), F.avg("y")).first()
+    schema = "point int, size_sqm double, fitted double, lower double, upper double"
+    if span[0] is None or span[0] == span[1]:
+        return clean.sparkSession.createDataFrame([], schema)
+    low, high, middle, slope, level = span
+
+    def sums(batches):
+        total = np.zeros((draws, 5))
+        for batch in batches:
+            for a in range(0, len(batch), 2000):
+                x, y, seq = (np.asarray(c.slice(a, 2000), np.float64) for c in batch.columns)
+                x = x - middle
+                times = np.random.default_rng(int(seq.sum())).poisson(1.0, (draws, len(x)))
+                total += times @ np.column_stack([np.ones_like(x), x, y, x * x, x * y])
+        yield pa.RecordBatch.from_arrays([pa.array(range(draws)), *map(pa.array, total.T)], ["draw", "n", "x", "y", "xx", "xy"])
+
+    found = (rows.mapInArrow(sums, "draw long, n double, x double, y double, xx double, xy double")
+             .groupBy("draw").agg(*(F.sum(c).alias(c) for c in ("n", "x", "y", "xx", "xy"))).toPandas())  # a row per draw
+    spread = found["n"] * found["xx"] - found["x"] ** 2
+    found, spread = found[spread > 1e-9 * found["n"] * found["xx"]], spread[spread > 1e-9 * found["n"] * found["xx"]]
+    slopes = ((found["n"] * found["xy"] - found["x"] * found["y"]) / spread).to_numpy()
+    levels = (found["y"] / found["n"]).to_numpy() - slopes * (found["x"] / found["n"]).to_numpy()
+    sizes = np.linspace(low, high, points)
+    band = np.percentile(levels + np.outer(sizes - middle, slopes), [2.5, 97.5], axis=1)
+    return clean.sparkSession.createDataFrame(
+        [(i, float(s), float(level + slope * (s - middle)), float(a), float(b)) for i, (s, a, b) in enumerate(zip(sizes, *band))], schema)
+
+
 def filter_locations(clean: DataFrame, selected: list[str] | None = None, default_k: int = 5) -> DataFrame:
     """Listings in the chosen locations; the default is the five most
     frequent, and an empty list keeps every row."""

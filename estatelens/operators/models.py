@@ -9,16 +9,17 @@ with and its test MAE, so scoring encodes exactly as training did.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelens.operators import forest_search
 from estatelens.operators.features import FeatureSpec
 from estatelens.schema import FEATURE_COLUMNS
 from estatelens.session import ensure_checkpoint_dir
@@ -66,11 +67,15 @@ def random_forest(trees: int = 100, depth: int | None = None, min_split: int = 2
                                  cacheNodeIds=True, checkpointInterval=CHECKPOINT_EVERY)
 
 
+# Boosting fits the few prices near zero exactly if leaves may hold single rows.
+BOOSTED_LEAF_ROWS = 60
+
+
 def boosted_trees() -> GBTRegressor:
     # Spark fits each tree to twice the residual under squared error, so a
     # step of 0.15 matches a learning rate of 0.3 on the residual.
     return GBTRegressor(featuresCol="features", labelCol="label", maxIter=100, maxDepth=6,
-                        stepSize=0.15, lossType="squared", maxBins=MAX_BINS, seed=SEED)
+                        stepSize=0.15, lossType="squared", minInstancesPerNode=BOOSTED_LEAF_ROWS, maxBins=MAX_BINS, seed=SEED)
 
 
 def fit(estimator, train: DataFrame) -> PipelineModel:
@@ -113,33 +118,28 @@ class TuningResult:
 
 
 def tune_random_forest(train: DataFrame, trees=GRID_TREES, depths=GRID_DEPTHS, min_splits=GRID_MIN_SPLIT,
-                       parallelism: int = 8) -> TuningResult:
+                       parallelism: int = FOLDS) -> TuningResult:
     """Grid search by 5-fold cross-validated R² of the label; refit the best.
 
-    ``train`` must carry a ``fold`` column (see ``fold_column``).
+    ``train`` must carry a ``fold`` column (see ``fold_column``). One deep
+    forest per fold gives the score of every setting (see ``forest_search``).
     """
-    rf = random_forest()
+    spark = train.sparkSession
     settings = [(t, d, s) for t in trees for d in depths for s in min_splits]
-    maps = [{rf.numTrees: t, rf.maxDepth: DEEPEST if d is None else d,
-             rf.minInstancesPerNode: min_instances_for_split(s)} for t, d, s in settings]
-    evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2")
-    cv = CrossValidator(estimator=Pipeline(stages=[assembler(), rf]), estimatorParamMaps=maps,
-                        evaluator=evaluator, numFolds=FOLDS, foldCol="fold", parallelism=parallelism,
-                        seed=SEED)
-    ensure_checkpoint_dir(train.sparkSession)
-    cv_model = cv.fit(train)
-    scores = [(t, d, s, float(m)) for (t, d, s), m in zip(settings, cv_model.avgMetrics)]
-
-    def preference(i: int):
-        t, d, s, m = scores[i]
-        return (-m, t, DEEPEST + 1 if d is None else d, s)
-
-    best_i = min(range(len(settings)), key=preference)
-    # The validator refits its own pick (the first highest score); reuse it
-    # when it is the same setting, else refit the preferred one.
-    cv_pick = max(range(len(settings)), key=lambda i: (cv_model.avgMetrics[i], -i))
-    model = cv_model.bestModel if cv_pick == best_i else fit(random_forest(*settings[best_i]), train)
-    return TuningResult(scores, settings[best_i], model)
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/forest-search-{uuid.uuid4().hex}"
+
+    def score(fold: int) -> list[float | None]:
+        model = fit(random_forest(max(trees)), train.where(F.col("fold") != fold))
+        nodes = forest_search.read_trees(model, f"{folder}/{fold}", spark)
+        return forest_search.held_out_r2(train.where(F.col("fold") == fold), nodes, settings, list(FEATURE_COLUMNS))
+
+    folds = [r["fold"] for r in train.select("fold").distinct().collect()]  # FOLDS at most
+    with ThreadPool(min(parallelism, max(len(folds), 1))) as pool:
+        by_fold = pool.map(score, sorted(folds))
+    means = [sum(r for r in column if r is not None) / max(sum(r is not None for r in column), 1) for column in zip(*by_fold)]
+    scores = [(*setting, mean) for setting, mean in zip(settings, means)]
+    best = min(scores, key=lambda r: (-r[3], r[0], DEEPEST + 1 if r[1] is None else r[1], r[2]))[:3]
+    return TuningResult(scores, best, fit(random_forest(*best), train))
 
 
 # ------------------------------------------------------------------ bundles

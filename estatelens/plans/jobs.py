@@ -1,6 +1,7 @@
 """Whole jobs that read the source tables and write durable outputs.
 
-Outputs go under the session's output root (see ``estatelens.session``):
+Outputs go under the session's output root (see ``estatelens.session``), in a
+folder for each folder of source tables. Every run writes a new version:
 
 * ``clean_listings/``      the clean listings table (Parquet), replaced per run,
   with ``clean_listings_source/`` naming the raw files and rules it came from
@@ -18,9 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens import schema as S
 from estatelens.operators import cleaning, extraction, features, requests
-from estatelens.session import output_path
 from estatelens.sources import tables
 
 
@@ -28,7 +27,7 @@ from estatelens.sources import tables
 # changes, so tables written under older rules are rebuilt, not reused.
 CLEANING_RULES_VERSION = "2"
 # The same for the parsed pages: change it whenever a page reader changes.
-PAGE_READERS_VERSION = "1"
+PAGE_READERS_VERSION = "2"
 
 
 def source_fingerprint(spark: SparkSession, path: str) -> str:
@@ -64,15 +63,15 @@ def run_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     The table's source stamp is cleared before the write and set after it,
     so a run that fails half way never leaves a stamp on a partial table.
     """
-    stamp_path = output_path(spark, "clean_listings_source")
+    stamp_path = tables.output(spark, tables_dir, "clean_listings_source")
     stamp = source_fingerprint(spark, tables.table_path(tables_dir, "raw_listings"))
     _write_stamp(spark, stamp_path, "building")
     raw = tables.read_raw_listings(spark, tables_dir)
     clean = cleaning.clean_listings(raw)
-    path = output_path(spark, "clean_listings")
-    tables.write_parquet(clean, path)
+    path = tables.output(spark, tables_dir, "clean_listings")
+    clean = tables.publish(clean, path)
     _write_stamp(spark, stamp_path, stamp)
-    return spark.read.schema(S.CLEAN_LISTINGS).parquet(path)
+    return clean
 
 
 def current_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,55 +82,45 @@ def current_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     the current rules it is read as it is; otherwise the cleaning job runs.
     """
     stamp = source_fingerprint(spark, tables.table_path(tables_dir, "raw_listings"))
-    if _read_stamp(spark, output_path(spark, "clean_listings_source")) == stamp:
-        return read_clean_listings(spark)
+    if _read_stamp(spark, tables.output(spark, tables_dir, "clean_listings_source")) == stamp:
+        return read_clean_listings(spark, tables_dir)
     return run_clean_listings(spark, tables_dir)
 
 
-def read_clean_listings(spark: SparkSession) -> DataFrame:
+def read_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean listings table written by the last cleaning run."""
-    return spark.read.schema(S.CLEAN_LISTINGS).parquet(output_path(spark, "clean_listings"))
+    return tables.read_published(spark, tables.output(spark, tables_dir, "clean_listings"))
 
 
 def run_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the removed raw rows with their first removal reason beside the
     clean table and return them as read back."""
     raw = tables.read_raw_listings(spark, tables_dir)
-    path = output_path(spark, "quarantine_listings")
-    tables.write_parquet(cleaning.quarantine(raw), path)
-    return spark.read.parquet(path)
+    path = tables.output(spark, tables_dir, "quarantine_listings")
+    return tables.publish(cleaning.quarantine(raw), path)
 
 
 def write_spec(spark: SparkSession, spec: features.FeatureSpec, path: str) -> None:
     spark.createDataFrame([(spec.to_json(),)], "spec string").coalesce(1).write.mode("overwrite").text(path)
 
 
-def read_spec(spark: SparkSession, path: str) -> features.FeatureSpec:
-    row = spark.read.text(path).first()
-    if row is None:
-        raise FileNotFoundError(f"no feature spec at {path}")
-    return features.FeatureSpec.from_json(row[0])
-
-
 def run_listing_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write model features of the clean listings and the spec that made them
     (bathroom median, location vocabulary, feature order) for scoring."""
     clean = current_clean_listings(spark, tables_dir)
     feats, spec = features.listing_features(clean)
-    path = output_path(spark, "listing_features")
-    tables.write_parquet(feats, path)
-    write_spec(spark, spec, output_path(spark, "feature_spec"))
-    return spark.read.parquet(path)
+    path = tables.output(spark, tables_dir, "listing_features")
+    write_spec(spark, spec, tables.output(spark, tables_dir, "feature_spec"))
+    return tables.publish(feats, path)
 
 
 def run_validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every request once; write accepted and rejected requests apart."""
     checked = requests.validate_requests(tables.read_price_requests(spark, tables_dir))
-    path = output_path(spark, "price_requests_checked")
-    tables.write_parquet(checked, path)
-    checked = spark.read.parquet(path)
-    tables.write_parquet(checked.where(F.col("reject_reason").isNotNull()),
-                         output_path(spark, "price_requests_rejected"))
+    path = tables.output(spark, tables_dir, "price_requests_checked")
+    checked = tables.publish(checked, path)
+    tables.publish(checked.where(F.col("reject_reason").isNotNull()),
+                         tables.output(spark, tables_dir, "price_requests_rejected"))
     return checked
 
 
@@ -144,7 +133,7 @@ def _written_or_reused(spark: SparkSession, path: str, stamp: str, write, reuse:
         _write_stamp(spark, stamp_path, "building")
         write()
         _write_stamp(spark, stamp_path, stamp)
-    return spark.read.parquet(path)
+    return tables.read_published(spark, path)
 
 
 def page_stamp(spark: SparkSession, tables_dir: str) -> str:
@@ -160,11 +149,11 @@ def run_parse_index_pages(spark: SparkSession, tables_dir: str, reuse: bool = Fa
     With ``reuse`` the rows parsed earlier from the same page files are read
     instead of parsing again. ``stamp`` passes a page stamp already taken.
     """
-    path = output_path(spark, "parsed_index_pages")
+    path = tables.output(spark, tables_dir, "parsed_index_pages")
 
     def write():
         pages = tables.read_scraped_pages(spark, tables_dir)
-        tables.write_parquet(extraction.parse_index_pages(pages), path)
+        tables.publish(extraction.parse_index_pages(pages), path)
     return _written_or_reused(spark, path, stamp or page_stamp(spark, tables_dir), write, reuse)
 
 
@@ -172,11 +161,11 @@ def run_parse_detail_pages(spark: SparkSession, tables_dir: str, reuse: bool = F
                            stamp: str | None = None) -> DataFrame:
     """Parse one successful detail page per url once and keep the rows
     (``reuse`` and ``stamp`` as for the index pages)."""
-    path = output_path(spark, "parsed_detail_pages")
+    path = tables.output(spark, tables_dir, "parsed_detail_pages")
 
     def write():
         pages = tables.read_scraped_pages(spark, tables_dir)
-        tables.write_parquet(extraction.parse_detail_pages(pages), path)
+        tables.publish(extraction.parse_detail_pages(pages), path)
     return _written_or_reused(spark, path, stamp or page_stamp(spark, tables_dir), write, reuse)
 
 
@@ -194,6 +183,5 @@ def run_extract_raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     job: every page is parsed again."""
     cards, details = extracted_cards_and_details(spark, tables_dir, reuse=False)
     raw = extraction.raw_listings(extraction.join_cards_to_details(cards, details))
-    path = output_path(spark, "extracted_raw_listings")
-    tables.write_parquet(raw, path)
-    return spark.read.schema(S.RAW_LISTINGS).parquet(path)
+    path = tables.output(spark, tables_dir, "extracted_raw_listings")
+    return tables.publish(raw, path)

@@ -15,6 +15,8 @@ Outputs under the output root:
 from __future__ import annotations
 
 import re
+import uuid
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +25,13 @@ from estatelens.operators import evaluation, features, market, models, regressio
 from estatelens.operators.ranking import top_ranked
 from estatelens.plans import jobs
 from estatelens.schema import FEATURE_COLUMNS, MODEL_ORDER
-from estatelens.session import output_path
 from estatelens.sources import tables
 
 
+# Modelling rows per task; the number of tasks follows from the rows alone.
+ROWS_PER_TASK = 50_000
+
+
 def _slug(name: str) -> str:
     return re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_")
 
@@ -45,18 +50,20 @@ def model_input(spark: SparkSession, tables_dir: str, spec_from_train: bool = Fa
     table = rows.select("seq", "url", "split", "price_millions", *features.feature_columns(spec),
                         F.log(F.col("price_millions")).alias("label"),
                         models.fold_column(F.col("url")).alias("fold"))
-    path = output_path(spark, "model_input" + ("_train_spec" if spec_from_train else ""))
-    tables.write_parquet(table, path)
-    return spark.read.parquet(path).cache(), spec
+    path = tables.output(spark, tables_dir, "model_input" + ("_train_spec" if spec_from_train else ""))
+    table = tables.publish(table, path)
+    # One order and one partitioning of the rows, so that equal seeds draw equal samples.
+    tasks = table.count() // ROWS_PER_TASK + 1
+    return table.repartition(tasks, "seq").sortWithinPartitions("seq").cache(), spec
 
 
 def _train(df: DataFrame) -> DataFrame:
     return df.where(F.col("split") == "train")
 
 
-def _fit_or_reuse(spark: SparkSession, name: str, estimator_factory, train: DataFrame, spec, tag: str):
+def _fit_or_reuse(spark: SparkSession, tables_dir: str, name: str, estimator_factory, train: DataFrame, spec, tag: str):
     """Fit unless a bundle for exactly these training rows and settings is saved."""
-    path = output_path(spark, "models", _slug(name))
+    path = tables.output(spark, tables_dir, "models", _slug(name), _slug(tag))
     digest = models.fingerprint(train.select("seq", "label", *FEATURE_COLUMNS), tag)
     if models.saved_fingerprint(spark, path) == digest:
         return models.load_bundle(spark, path)[0], path
@@ -75,7 +82,7 @@ def _coefficient_table(rows: list[tuple], spark: SparkSession) -> DataFrame:
 
 def fit_linear_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     data, spec = model_input(spark, tables_dir)
-    model, _ = _fit_or_reuse(spark, "Linear Regression", lambda t: models.fit(models.linear_regression(), t),
+    model, _ = _fit_or_reuse(spark, tables_dir, "Linear Regression", lambda t: models.fit(models.linear_regression(), t),
                              _train(data), spec, "linear")
     return _coefficient_table(models.coefficient_rows(model), spark)
 
@@ -86,14 +93,14 @@ def _importances(spark: SparkSession, model) -> DataFrame:
 
 def fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     data, spec = model_input(spark, tables_dir)
-    model, _ = _fit_or_reuse(spark, "Random Forest", lambda t: models.fit(models.random_forest(), t),
+    model, _ = _fit_or_reuse(spark, tables_dir, "Random Forest", lambda t: models.fit(models.random_forest(), t),
                              _train(data), spec, "forest-100")
     return _importances(spark, model)
 
 
 def fit_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     data, spec = model_input(spark, tables_dir)
-    model, _ = _fit_or_reuse(spark, "Gradient Boosting", lambda t: models.fit(models.boosted_trees(), t),
+    model, _ = _fit_or_reuse(spark, tables_dir, "Gradient Boosting", lambda t: models.fit(models.boosted_trees(), t),
                              _train(data), spec, "boosted-100")
     return _importances(spark, model)
 
@@ -101,7 +108,7 @@ def fit_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tune_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     data, spec = model_input(spark, tables_dir)
     result = models.tune_random_forest(_train(data))
-    models.save_bundle(spark, output_path(spark, "models", "tuned_random_forest_search"), result.model, spec,
+    models.save_bundle(spark, tables.output(spark, tables_dir, "models", "tuned_random_forest_search"), result.model, spec,
                        "Tuned Random Forest", None)
     rows = [(t, d, s, m, (t, d, s) == tuple(result.best)) for t, d, s, m in result.scores]
     return spark.createDataFrame(rows, "trees int, max_depth int, min_split int, mean_r2 double, chosen boolean")
@@ -118,18 +125,17 @@ def baseline_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(F.lit("price").alias("space"), F.col("price_millions").alias("actual"),
                  F.exp("prediction").alias("predicted")))).alias("e")).select("e.space", "split", "e.actual", "e.predicted")
     metrics = both.groupBy("space", "split").agg(*evaluation.metrics_agg(F.col("actual"), F.col("predicted")))
-    path = output_path(spark, "baseline_metrics")
-    tables.write_parquet(metrics, path)
-    metrics = spark.read.parquet(path)
-    tables.write_parquet(_coefficient_table(models.coefficient_rows(model), spark),
-                         output_path(spark, "linear_coefficients"))
+    path = tables.output(spark, tables_dir, "baseline_metrics")
+    metrics = tables.publish(metrics, path)
+    tables.publish(_coefficient_table(models.coefficient_rows(model), spark),
+                         tables.output(spark, tables_dir, "linear_coefficients"))
     test = metrics.where((F.col("space") == "price") & (F.col("split") == "test")).select("mae").first()
-    models.save_bundle(spark, output_path(spark, "models", "baseline_linear"), model, spec, "Linear Regression",
+    models.save_bundle(spark, tables.output(spark, tables_dir, "models", "baseline_linear"), model, spec, "Linear Regression",
                        None if test is None else test["mae"])
     return metrics.select("space", "split", "n", "mae", "rmse", "r2")
 
 
-def train_price_models(spark: SparkSession, tables_dir: str, tune_parallelism: int = 8) -> DataFrame:
+def train_price_models(spark: SparkSession, tables_dir: str, tune_parallelism: int = models.FOLDS) -> DataFrame:
     """Fit the four models on training rows (feature spec learned from them
     only), evaluate in price space, save the test-RMSE winner with its own
     test MAE. Saved models trained on the same rows are reused."""
@@ -137,7 +143,7 @@ def train_price_models(spark: SparkSession, tables_dir: str, tune_parallelism: i
     train = _train(data)
 
     def tuned(t):
-        return models.tune_random_forest(t.withColumn("fold", F.col("fold")), parallelism=tune_parallelism).model
+        return models.tune_random_forest(t, parallelism=tune_parallelism).model
 
     fitters = {
         "Linear Regression": (lambda t: models.fit(models.linear_regression(), t), "linear"),
@@ -145,28 +151,41 @@ def train_price_models(spark: SparkSession, tables_dir: str, tune_parallelism: i
         "Tuned Random Forest": (tuned, "forest-tuned"),
         "Gradient Boosting": (lambda t: models.fit(models.boosted_trees(), t), "boosted-100"),
     }
-    fitted = {name: _fit_or_reuse(spark, name, fn, train, spec, "train-spec:" + tag)
-              for name, (fn, tag) in fitters.items()}
+    with ThreadPool(len(fitters)) as pool:  # independent fits; small ones leave most cores free
+        fitted = dict(zip(fitters, pool.starmap(
+            lambda name, fn, tag: _fit_or_reuse(spark, tables_dir, name, fn, train, spec, "train-spec:" + tag),
+            [(name, fn, tag) for name, (fn, tag) in fitters.items()])))
     preds = None
     for name in MODEL_ORDER:
         model, _ = fitted[name]
         p = models.predict_millions(model, data).select(
             "seq", F.lit(name).alias("model"), "split", F.col("price_millions").alias("actual"), "predicted")
         preds = p if preds is None else preds.unionByName(p)
-    pred_path = output_path(spark, "model_predictions_all")
-    tables.write_parquet(preds, pred_path)
-    preds = spark.read.parquet(pred_path)
-    tables.write_parquet(preds.where(F.col("split") == "test"), output_path(spark, "model_test_predictions"))
+    pred_path = tables.output(spark, tables_dir, "model_predictions_all")
+    preds = tables.publish(preds, pred_path)
+    tables.publish(preds.where(F.col("split") == "test"), tables.output(spark, tables_dir, "model_test_predictions"))
     metrics = evaluation.regression_metrics(preds)
     best = evaluation.select_best_model(preds).where(F.col("criterion") == "rmse").first()
     winner = best["model"]
     out = metrics.withColumn("winner", F.col("model") == F.lit(winner))
-    metrics_path = output_path(spark, "model_metrics")
-    tables.write_parquet(out, metrics_path)
+    metrics_path = tables.output(spark, tables_dir, "model_metrics")
+    out = tables.publish(out, metrics_path)
     model, _ = fitted[winner]
-    models.save_bundle(spark, output_path(spark, "models", "winner"), model, spec, winner, best["model_mae"])
+    models.save_bundle(spark, tables.output(spark, tables_dir, "models", "winner"), model, spec, winner, best["model_mae"],
+                       f"{winner}:{models.fingerprint(train.select('seq', 'label', *FEATURE_COLUMNS), 'winner')}")
+    data.unpersist()
+    return out.select("model", "split", "n", "mae", "rmse", "r2", "winner")
+
+
+def winning_bundle(spark: SparkSession, tables_dir: str) -> str:
+    """Where the winning model for the current listings is saved; the models are trained first if it is missing or stale."""
+    path = tables.output(spark, tables_dir, "models", "winner")
+    data, _ = model_input(spark, tables_dir, spec_from_train=True)
+    digest = models.fingerprint(_train(data).select("seq", "label", *FEATURE_COLUMNS), "winner")
     data.unpersist()
-    return spark.read.parquet(metrics_path).select("model", "split", "n", "mae", "rmse", "r2", "winner")
+    if not (models.saved_fingerprint(spark, path) or "").endswith(f":{digest}"):
+        train_price_models(spark, tables_dir)
+    return path
 
 
 def score_requests(spark: SparkSession, requests: DataFrame, bundle_path: str) -> DataFrame:
@@ -186,12 +205,11 @@ def score_requests(spark: SparkSession, requests: DataFrame, bundle_path: str) -
 def score_price_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch scoring with the saved winner (trained first if none is saved
     for these rows); rejected requests are quarantined by validation."""
-    train_price_models(spark, tables_dir)
+    winner = winning_bundle(spark, tables_dir)
     checked = jobs.run_validate_requests(spark, tables_dir)
-    est = score_requests(spark, checked, output_path(spark, "models", "winner"))
-    path = output_path(spark, "price_estimates")
-    tables.write_parquet(est, path)
-    return spark.read.parquet(path)
+    est = score_requests(spark, checked, winner)
+    path = tables.output(spark, tables_dir, "price_estimates")
+    return tables.publish(est, path)
 
 
 def amenity_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,21 +217,27 @@ def amenity_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     location fixed; written where the market dashboard reads it."""
     clean = jobs.current_clean_listings(spark, tables_dir)
     names = market.top_amenities(clean, 10)
-    enc = features.encode_amenities(clean, names)
-    rows = clean.select("seq", "location", "size_sqm", "price_millions").join(enc, "seq")
+    enc = features.encode_amenities(clean, names, keep=["location", "size_sqm", "price_millions"])
+    rows = enc
     effects = regression.amenity_effects(rows, names)
     df = spark.createDataFrame(effects, "amenity string, coefficient double, std_error double, t_value double, "
                                         "p_value double, ci_lower double, ci_upper double")
     ranked = top_ranked(df.where(F.col("coefficient").isNotNull()), [F.desc("coefficient"), F.asc("amenity")], None)
     out = ranked.unionByName(df.where(F.col("coefficient").isNull()).withColumn("rank", F.lit(None).cast("int")))
     out = out.select("rank", "amenity", "coefficient", "std_error", "t_value", "p_value", "ci_lower", "ci_upper")
-    path = output_path(spark, "amenity_effects")
-    tables.write_parquet(out, path)
-    return spark.read.parquet(path)
+    path = tables.output(spark, tables_dir, "amenity_effects")
+    return tables.publish(out, path)
 
 
-def read_amenity_effects(spark: SparkSession) -> DataFrame:
-    return spark.read.parquet(output_path(spark, "amenity_effects"))
+def stored_amenity_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amenity effects by way of the CSV file that the market dashboard reads, in the order of their rank."""
+    effects = amenity_effects(spark, tables_dir).orderBy(F.asc_nulls_last("rank"), "amenity")
+    path = tables.output(spark, tables_dir, "amenity_effects_csv", uuid.uuid4().hex)
+    text = {"header": True, "quoteAll": True, "escape": '"', "multiLine": True, "nullValue": "\\N", "emptyValue": ""}
+    (effects.select(F.col("amenity").alias("Amenity"), F.col("coefficient").alias("Coefficient"))
+     .coalesce(1).write.options(**text).csv(path))  # a row for each top amenity
+    stored = spark.read.schema("Amenity string, Coefficient double").options(**text).csv(path)
+    return stored.select(F.col("Amenity").alias("amenity"), F.col("Coefficient").alias("coefficient"))
 
 
 def _source_key(path: str) -> str:
@@ -225,14 +249,23 @@ def incremental_clean_listings(spark: SparkSession, tables_dir: str) -> DataFram
     """Maintain the clean table from the raw listings read as a stream."""
     from estatelens.streaming.incremental_clean import run_incremental_clean
     source = tables.stream_source(spark, tables.table_path(tables_dir, "raw_listings"))
-    return run_incremental_clean(spark, source, output_path(spark, "incremental_clean", _source_key(source)))
+    return run_incremental_clean(spark, source, tables.output(spark, tables_dir, "incremental_clean", _source_key(source)))
 
 
-def streaming_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score price requests read as a stream with the saved winning model
-    (trained first if none is saved for these listings)."""
-    from estatelens.streaming.request_scoring import run_request_scoring
-    train_price_models(spark, tables_dir)
+def price_request_stream_late(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer price requests read as a stream with the saved winning model: an
+    estimate, or the reason for refusing it, once per request however late.
+
+    Answers are kept per saved model, so a new winner answers afresh.
+    """
+    from estatelens.streaming.request_scoring import answer_requests
+    winner = winning_bundle(spark, tables_dir)
     source = tables.stream_source(spark, tables.table_path(tables_dir, "price_requests"))
-    return run_request_scoring(spark, source, output_path(spark, "models", "winner"),
-                               output_path(spark, "streaming_scoring", _source_key(source)))
+    version = _source_key(models.saved_fingerprint(spark, winner) or "")
+    return answer_requests(spark, source, winner, tables.output(spark, tables_dir, "streaming_scoring", version))
+
+
+def streaming_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The estimates among the answers of ``price_request_stream_late``."""
+    return (price_request_stream_late(spark, tables_dir).where(F.col("reject_reason").isNull())
+            .select("request_id", "model", "estimate", "lower", "upper"))

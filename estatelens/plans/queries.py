@@ -7,6 +7,8 @@ clean listings table, and then read that table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from estatelens.functions import text as TX
 from estatelens.operators import cleaning, dedup, evaluation, extraction, features, market, profile
 from estatelens.operators.ranking import top_ranked
 from estatelens.plans import jobs
-from estatelens.session import output_path
 from estatelens.sources import csv_io, dictionary, tables
 
 
@@ -167,6 +168,12 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.correlation_matrix(_clean(spark, tables_dir))
 
 
+def complete_case_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlations of the market dashboard, over listings that have all five values."""
+    columns = ["price_millions", "size_sqm", "bedrooms", "bathrooms", "amenity_count"]
+    return market.correlation_matrix(_clean(spark, tables_dir), columns, complete_rows=True).withColumnRenamed("pairs", "listings")
+
+
 def value_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.value_histograms(_clean(spark, tables_dir))
 
@@ -183,6 +190,11 @@ def size_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.size_price_trend(_clean(spark, tables_dir))
 
 
+def size_price_trend_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trend line of price on size with its 95% band."""
+    return market.size_price_trend_band(_clean(spark, tables_dir))
+
+
 def listings_in_frequent_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.filter_locations(_clean(spark, tables_dir))
 
@@ -276,28 +288,28 @@ def validate_price_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- input and output
 
 def export_raw_listings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the raw CSV (replacing earlier output) and return it read back."""
-    path = output_path(spark, "raw_listings_csv")
+    """Write the raw CSV and return it read back."""
+    path = tables.output(spark, tables_dir, "raw_listings_csv", uuid.uuid4().hex)
     csv_io.write_raw_csv(_raw(spark, tables_dir), path)
     return csv_io.read_raw_csv_text(spark, path)
 
 
 def load_raw_listings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the raw CSV written from the raw table with declared types."""
-    path = output_path(spark, "raw_listings_csv")
+    path = tables.output(spark, tables_dir, "raw_listings_csv", uuid.uuid4().hex)
     csv_io.write_raw_csv(_raw(spark, tables_dir), path)
     return csv_io.read_raw_csv(spark, path)
 
 
 def export_clean_listings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = output_path(spark, "clean_listings_csv")
+    path = tables.output(spark, tables_dir, "clean_listings_csv", uuid.uuid4().hex)
     csv_io.write_clean_csv(_clean(spark, tables_dir), path)
     return csv_io.read_clean_csv(spark, path)
 
 
 def data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document the raw table from its data and write it as JSON Lines."""
-    path = output_path(spark, "data_dictionary")
+    path = tables.output(spark, tables_dir, "data_dictionary", uuid.uuid4().hex)
     dictionary.write_dictionary(dictionary.data_dictionary(_raw(spark, tables_dir)), path)
     return spark.read.schema(
         "position int, column_name string, data_type string, description string, example string, non_null bigint"

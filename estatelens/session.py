@@ -5,9 +5,10 @@ job produces lives under one *output root*, taken from the session:
 
 1. ``spark.estatelens.outputDir`` if set, else
 2. ``<spark.checkpoint.dir>/estatelens`` (the shared folder the cluster names
-   for checkpoints), else
-3. ``<spark.sql.warehouse.dir>/estatelens`` (where the session keeps its
-   managed tables).
+   for checkpoints).
+
+Without either, a session on one machine uses its warehouse folder. On a cluster
+it is refused, as a default would be a folder that other machines do not see.
 
 Jobs that cut lineage with ``DataFrame.checkpoint`` use the session's
 checkpoint folder; only when the session names none do they set one under
@@ -16,6 +17,8 @@ the output root.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.estatelens.outputDir"
@@ -65,7 +68,9 @@ def output_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    base = checkpoint_dir(spark)
+    if not base and re.match(r"local(\[|$)", spark.sparkContext.master):
+        base = spark.conf.get("spark.sql.warehouse.dir", None)  # one machine: its own folder is shared by all
     if base:
         return base.rstrip("/") + "/estatelens"
     raise RuntimeError(

@@ -7,9 +7,13 @@ scan only reads the columns a plan asks for and filters reach the files.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens import schema as S
+from estatelens.session import output_path
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -43,23 +47,37 @@ def read_model_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_weights", S.MODEL_WEIGHTS)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table, replacing earlier output at that path."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def output(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """Where outputs made from the tables in ``tables_dir`` are kept, apart from those of other tables."""
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return output_path(spark, source, *names)
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return the table read back.
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write a new version of the table at ``path``, make it the current one and return it.
 
-    Reading the written table back cuts the lineage, so later stages restart
-    from durable files when an executor is lost instead of recomputing the
-    whole plan.
+    Earlier versions stay, so results that still read them keep working.
     """
-    write_parquet(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    version = uuid.uuid4().hex
+    df.write.parquet(f"{path}/{version}")
+    target, fs = _file(df.sparkSession, f"{path}/current")
+    out = fs.create(target, True)
+    out.write(bytearray(version.encode()))
+    out.close()
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/{version}")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of the table at ``path``."""
+    target, fs = _file(spark, f"{path}/current")
+    if not fs.exists(target):
+        raise FileNotFoundError(f"no table at {path}")
+    return spark.read.parquet(f"{path}/{spark.read.text(f'{path}/current').first()[0]}")
+
+
+def _file(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def stream_source(spark: SparkSession, path: str) -> str:

@@ -1,13 +1,12 @@
-"""Score price requests as they arrive, once per request id.
+"""Answer price requests as they arrive, once per request id, however late.
 
-Requests arrive in ``requested_at`` order and may be delivered twice as
-identical rows. ``dropDuplicatesWithinWatermark`` keeps the first delivery
-of each request id in the stream's state store, and the watermark lets the
-state of old ids expire, so state stays bounded however long the stream
-runs. Each micro-batch validates its requests, writes rejected ones to a
-quarantine folder and estimates the rest with the saved winning model;
-outputs are written per batch id, so a replayed batch overwrites its own
-files and a restart neither loses nor repeats requests.
+A request may arrive long after newer ones and may be delivered twice. The
+stream keeps every answered id in its state, partitioned by id, and lets none
+expire, so age decides nothing; a state store on disk (RocksDB) holds as many
+ids as the executors' disks do. Each micro-batch validates its new requests and
+estimates the valid ones with the saved model. Its answers are written under the
+batch's number, so a replayed batch replaces its own files and a restart neither
+loses nor repeats a request.
 """
 
 from __future__ import annotations
@@ -19,16 +18,16 @@ from estatelens import schema as S
 from estatelens.operators import requests
 from estatelens.operators.models import load_bundle
 
-# How far behind the newest request time a repeated delivery may arrive.
-DUPLICATE_WINDOW = "1 day"
+ANSWERS = ("request_id bigint, requested_at timestamp_ntz, reject_reason string, model string, "
+           "estimate double, lower double, upper double")
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class RequestScorer:
     def __init__(self, spark: SparkSession, bundle_path: str, out_dir: str):
         self.spark = spark
         self.bundle_path = bundle_path
-        self.estimates_dir = f"{out_dir}/estimates"
-        self.rejected_dir = f"{out_dir}/rejected"
+        self.answers_dir = f"{out_dir}/answers"
         # Fail before the stream starts if the model or its MAE is missing.
         _, _, meta = load_bundle(spark, bundle_path)
         if meta.get("mae") is None:
@@ -37,39 +36,35 @@ class RequestScorer:
     def update(self, batch: DataFrame, batch_id: int) -> None:
         from estatelens.plans.modelling import score_requests
         checked = requests.validate_requests(batch)
-        checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{self.rejected_dir}/batch={batch_id}")
-        score_requests(self.spark, checked, self.bundle_path).write.mode("overwrite").parquet(
-            f"{self.estimates_dir}/batch={batch_id}")
+        estimates = score_requests(self.spark, checked, self.bundle_path)
+        answers = checked.select("request_id", "requested_at", "reject_reason").join(estimates, "request_id", "left")
+        answers.write.mode("overwrite").parquet(f"{self.answers_dir}/batch={batch_id}")
 
-    def estimates(self) -> DataFrame:
-        schema = "request_id bigint, model string, estimate double, lower double, upper double"
-        try:
-            rows = self.spark.read.schema(schema).parquet(f"{self.estimates_dir}/*")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
-        return rows.select("request_id", "model", "estimate", "lower", "upper")
+    def answers(self) -> DataFrame:
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.answers_dir)
+        if not folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+            return self.spark.createDataFrame([], ANSWERS)
+        return self.spark.read.schema(ANSWERS).parquet(f"{self.answers_dir}/*")
 
 
-def run_request_scoring(spark: SparkSession, source: str, bundle_path: str, state_dir: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Score every request file available under ``source`` and return all
-    estimates written so far."""
+def answer_requests(spark: SparkSession, source: str, bundle_path: str, state_dir: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Answer every request file available under ``source`` and return all answers written so far."""
     scorer = RequestScorer(spark, bundle_path, state_dir)
     reader = spark.readStream.schema(S.PRICE_REQUESTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # Watermarks need a zoned timestamp; request times are wall-clock times
-    # read in the session's zone.
-    stream = (reader.parquet(source)
-              .withColumn("_event_time", F.col("requested_at").cast("timestamp"))
-              .withWatermark("_event_time", DUPLICATE_WINDOW)
-              .dropDuplicatesWithinWatermark(["request_id"])
-              .drop("_event_time"))
-    query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: scorer.update(df, batch_id))
-             .option("checkpointLocation", f"{state_dir}/checkpoint")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return scorer.estimates()
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, STATE_STORE)
+    try:
+        query = (reader.parquet(source).dropDuplicates(["request_id"]).writeStream
+                 .foreachBatch(scorer.update)
+                 .option("checkpointLocation", f"{state_dir}/checkpoint")
+                 .trigger(availableNow=True)
+                 .start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(provider, before)
+    return scorer.answers()

@@ -31,9 +31,8 @@ def test_clean_table_reused_only_for_unchanged_raw_files(spark, sf0001):
 
 
 def test_parsed_pages_reused_only_under_their_stamp(spark, sf0001):
-    from estatelens.session import output_path
     fresh = jobs.run_parse_index_pages(spark, sf0001).count()
-    stamp_path = output_path(spark, "parsed_index_pages") + "_source"
+    stamp_path = tables.output(spark, sf0001, "parsed_index_pages") + "_source"
     assert spark.read.text(stamp_path).first()[0] == jobs.page_stamp(spark, sf0001)
     assert jobs.run_parse_index_pages(spark, sf0001, reuse=True).count() == fresh
     # A stamp from other pages forces a new parse, which restores the stamp.

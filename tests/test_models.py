@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from estatelens.operators import models, regression
+from estatelens.operators import forest_search, models, regression
 from estatelens.operators.features import FeatureSpec
 from estatelens.schema import FEATURE_COLUMNS
 
 
-def test_t_tail_probabilities():
+def test_t_tail_probabilities(spark):
     assert regression.t_two_sided_p(2.228138852, 10) == pytest.approx(0.05, abs=1e-6)
     assert regression.t_two_sided_p(1.959963985, 1e7) == pytest.approx(0.05, abs=1e-5)
     assert regression.t_two_sided_p(0.0, 5) == pytest.approx(1.0)
@@ -98,3 +98,21 @@ def test_forest_importances_and_quality(spark):
 def test_missing_bundle_stops(spark):
     with pytest.raises(FileNotFoundError):
         models.load_bundle(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/none")
+
+
+def test_cut_forest_equals_a_forest_fitted_at_that_depth(spark):
+    df = spark.createDataFrame(_feature_rows(300), ["seq"] + FEATURE_COLUMNS + ["label"]).coalesce(1).cache()
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    trees = forest_search.read_trees(models.fit(models.random_forest(trees=6), df), folder + "/deep", spark)
+    for depth in (1, 4, None):
+        r2, = forest_search.held_out_r2(df, trees, [(6, depth, 2)], FEATURE_COLUMNS)
+        direct = models.fit(models.random_forest(trees=6, depth=depth), df).transform(df)
+        expected = direct.selectExpr("1 - sum(pow(label - prediction, 2)) / regr_syy(label, label)").first()[0]
+        assert r2 == pytest.approx(expected, abs=1e-9)
+
+
+def test_tuning_scores_every_setting_and_refits_the_best(spark):
+    df = spark.createDataFrame(_feature_rows(200), ["seq"] + FEATURE_COLUMNS + ["label"]).withColumn("fold", (F.col("seq") % 5).cast("int"))
+    found = models.tune_random_forest(df, trees=[2, 6], depths=[None, 3], min_splits=[2, 10])
+    assert len(found.scores) == 8 and found.best == max(found.scores, key=lambda r: r[3])[:3]
+    assert len(models.last_stage(found.model).trees) == found.best[0]

@@ -36,3 +36,32 @@ def test_incremental_clean_matches_batch_with_late_rows_and_restart(spark):
     # Running again with no new input changes nothing.
     again = run_incremental_clean(spark, f"{source}/part=*", state)
     assert _rows(again) == _rows(expected)
+
+
+def test_every_request_is_answered_once_however_late(spark):
+    from estatelens.operators import models
+    from estatelens.operators.features import FeatureSpec
+    from estatelens.plans.modelling import score_requests
+    from estatelens.operators.requests import validate_requests
+    from estatelens.schema import FEATURE_COLUMNS, PRICE_REQUESTS
+    from estatelens.streaming.request_scoring import answer_requests
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(i, *(float((i * k) % 7) for k in range(1, len(FEATURE_COLUMNS) + 1)), i / 50) for i in range(200)]
+    train = spark.createDataFrame(rows, ["seq", *FEATURE_COLUMNS, "label"])
+    models.save_bundle(spark, f"{work}/model", models.fit(models.random_forest(trees=3, depth=3), train), FeatureSpec(2.0, ["A"]), "Forest", 1.5)
+
+    # Requests made up for the test: number 4 first arrives 8 days late, and 1 is repeated as late.
+    def request(i, day, size=100.0):
+        return (i, size, 2, 1, 3, "A", f"2026-03-{day:02d} 10:00:00")
+    batches = [[request(1, 10), request(2, 11)], [request(3, 20, None), request(2, 11)], [request(4, 12), request(1, 10)], [request(5, 21)]]
+    names = [f.name for f in PRICE_REQUESTS.fields]
+    for n, batch in enumerate(batches):
+        df = spark.createDataFrame(batch, "a long, b double, c int, d int, e int, f string, g string").toDF(*names)
+        df.select(*(F.col(f.name).cast(f.dataType) for f in PRICE_REQUESTS.fields)).coalesce(1).write.parquet(f"{work}/in/part={n}")
+    assert answer_requests(spark, f"{work}/in/part=[0-1]", f"{work}/model", f"{work}/state").count() == 3
+    found = answer_requests(spark, f"{work}/in/part=*", f"{work}/model", f"{work}/state", max_files_per_trigger=1)
+    assert sorted((r.request_id, r.reject_reason) for r in found.collect()) == [(1, None), (2, None), (3, "size"), (4, None), (5, None)]
+    batch = score_requests(spark, validate_requests(spark.read.schema(PRICE_REQUESTS).parquet(f"{work}/in/part=*")), f"{work}/model")
+    estimates = found.where("reject_reason IS NULL").select(*batch.columns)
+    assert sorted(map(tuple, estimates.collect())) == sorted(map(tuple, batch.collect()))
