@@ -43,6 +43,13 @@ def parse_price(c) -> Column:
     return digits.try_cast("double")
 
 
+def parse_price_with_units(c) -> Column:
+    """As ``parse_price``, with a leading 'KSh.' dropped whole and a final 'M' read as millions."""
+    text = F.regexp_replace(trim_ws(c), r"(?i)^KSh\.", "")
+    scale = F.when(text.rlike(f"(?i)[0-9]{WS}*M$"), F.lit(1_000_000.0)).otherwise(F.lit(1.0))
+    return parse_price(text) * scale
+
+
 def to_millions(c) -> Column:
     return _col(c) / F.lit(1_000_000.0)
 

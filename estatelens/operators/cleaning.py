@@ -44,11 +44,11 @@ def size_in_range(size_col: Column) -> Column:
     return size_col.between(MIN_SIZE_SQM, MAX_SIZE_SQM)
 
 
-def parse_columns(df: DataFrame) -> DataFrame:
+def parse_columns(df: DataFrame, read_price=TX.parse_price) -> DataFrame:
     """Typed columns derived from the raw texts; narrow, no shuffle."""
     created = TX.parse_created_date("created_text")
     amenities = TX.clean_tags("amenities")
-    price = TX.parse_price("price_text")
+    price = read_price("price_text")
     size = SZ.normalize_size("size_text")
     return (df.withColumn("price", price)
               .withColumn("size_sqm", size)
@@ -70,10 +70,13 @@ def finish_clean(df: DataFrame, extra: list[str] = []) -> DataFrame:
               .select(*S.CLEAN_COLUMNS, *extra))
 
 
-def clean_listings(raw: DataFrame) -> DataFrame:
-    """Clean listings from raw listings: one row per surviving raw row."""
+def clean_listings(raw: DataFrame, read_price=TX.parse_price) -> DataFrame:
+    """Clean listings from raw listings: one row per surviving raw row.
+
+    ``read_price`` makes the price from the price text.
+    """
     kept = dedup.dedup_raw_listings(raw).where(critical_present())
-    parsed = parse_columns(kept)
+    parsed = parse_columns(kept, read_price)
     return finish_clean(parsed.where(F.col("price").isNotNull()
                                      & size_in_range(F.col("size_sqm"))))
 

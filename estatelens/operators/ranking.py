@@ -34,7 +34,7 @@ def top_ranked(df: DataFrame, order: list[Column], k: int | None, rank_col: str
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def number_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column], rank_col: str = "rank", kind: str = "int") -> DataFrame:
     """Every row of ``df`` with its 1-based position in ``order``.
 
     The sorted, id-tagged rows are checkpointed so the ids stay fixed
@@ -52,7 +52,7 @@ def number_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     within = F.col("_row_id") - F.shiftleft(F.col("_part"), _PARTITION_SHIFT)
     numbered = (tagged.withColumn("_part", part)
                 .join(F.broadcast(offsets), "_part")
-                .withColumn(rank_col, (F.col("_offset") + within + 1).cast("int")))
+                .withColumn(rank_col, (F.col("_offset") + within + 1).cast(kind)))
     # The broadcast join keeps the streamed side's partitions and their order,
     # so the rows stay in rank order without another sort.
     return numbered.drop("_part", "_offset", "_row_id")

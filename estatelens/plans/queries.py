@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions import size as SZ
 from estatelens.functions import text as TX
-from estatelens.operators import cleaning, dedup, evaluation, extraction, features, market, profile
+from estatelens.operators import cleaning, dedup, evaluation, extraction, features, market, price_history, profile
 from estatelens.operators.ranking import top_ranked
 from estatelens.plans import jobs
 from estatelens.sources import csv_io, dictionary, tables
@@ -168,6 +168,17 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.correlation_matrix(_clean(spark, tables_dir))
 
 
+def clean_listings_with_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaning job with 'M' suffixes and 'KSh.' prefixes read as meant, written beside the clean table."""
+    clean = cleaning.clean_listings(_raw(spark, tables_dir), TX.parse_price_with_units)
+    return tables.publish(clean, tables.output(spark, tables_dir, "clean_listings_with_units"))
+
+
+def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each change of a listing's asking price between scrapes."""
+    return price_history.price_changes(_raw(spark, tables_dir))
+
+
 def complete_case_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlations of the market dashboard, over listings that have all five values."""
     columns = ["price_millions", "size_sqm", "bedrooms", "bathrooms", "amenity_count"]

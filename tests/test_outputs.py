@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions import html
 from estatelens.operators import market
+from estatelens.operators.price_history import price_changes
 from estatelens.plans import modelling, queries
 
 
@@ -48,3 +49,19 @@ def test_complete_case_correlations_use_one_set_of_rows(spark, sf0001):
 def test_html_of_any_depth_and_bare_signs():
     page = html.parse("<p>" * 5000 + "Rooms < 5 sqm<script>var x = 1</script>")
     assert html.text(page) == "Rooms < 5 sqm"
+
+
+def test_price_changes_follow_each_listing(spark):
+    rows = [(1, "a", "KSh 5,000,000"), (2, "b", "12.4M"), (3, "a", "5M"), (4, "a", "No price"), (5, "a", "KSh. 6,000,000"),
+            (6, "b", "12.4 m"), (7, "a", "5m"), (8, None, "1M"), (9, None, "2M"), (10, "c", "KSh 1.2.3"), (11, "d", "0"), (12, "d", "7")]
+    raw = spark.createDataFrame(rows, "seq long, url string, price_text string").withColumn("scraped_at", F.lit(None).cast("timestamp_ntz"))
+    found = sorted((r.seq, r.previous_seq, r.change, r.change_percent) for r in price_changes(raw).collect())
+    assert found == [(5, 3, 1e6, 20.0), (7, 5, -1e6, pytest.approx(-100 / 6)), (12, 11, 7.0, None)]
+
+
+def test_prices_with_units_keep_every_clean_listing(spark, sf0001):
+    plain = queries.clean_listings(spark, sf0001)
+    units = queries.clean_listings_with_units(spark, sf0001)
+    others = [c for c in plain.columns if not c.startswith("price")]
+    assert plain.select(others).exceptAll(units.select(others)).count() == 0
+    assert units.agg(F.min("price")).first()[0] > plain.agg(F.min("price")).first()[0]
