@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; one longer text is handled alone.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 3_000_000
 
 _CUT = np.zeros(256, bool)
 _CUT[[32, 10]] = True
@@ -101,7 +101,7 @@ class Memo:
     memo arrives empty. Kept in a broadcast value, it serves all tasks of a worker.
     """
 
-    def __init__(self, work: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = 800_000):
+    def __init__(self, work: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = 550_000):
         self.work, self.most = work, most
         self._forget()
 
