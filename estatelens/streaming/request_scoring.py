@@ -12,7 +12,6 @@ loses nor repeats a request.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from estatelens import schema as S
 from estatelens.operators import requests
