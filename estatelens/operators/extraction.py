@@ -169,6 +169,12 @@ def raw_listings(joined: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("scraped_at"))
 
 
+def card_place(seq: Column) -> tuple[Column, Column]:
+    """Page number and position on the page of the card that ``seq`` numbers."""
+    return (F.floor(seq / SEQ_PAGE_FACTOR).cast("int").alias("page_num"),
+            F.pmod(seq, F.lit(SEQ_PAGE_FACTOR)).cast("int").alias("card_pos"))
+
+
 def description_sizes(parsed_index: DataFrame, parsed_details: DataFrame) -> DataFrame:
     """Size label mined from every card and detail description."""
     cards = card_rows(parsed_index).select(

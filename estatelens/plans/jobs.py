@@ -9,7 +9,9 @@ folder for each folder of source tables. Every run writes a new version:
 * ``listing_features/``    model features, with ``feature_spec/`` beside them
 * ``parsed_index_pages/``, ``parsed_detail_pages/`` pages parsed once, each
   with a ``_source`` stamp naming the page files and reader version
-* ``extracted_raw_listings/`` raw listing records read from the pages
+* ``extracted_raw_listings/`` raw listing records read from the pages, and
+  ``clean_crawled_listings/`` the clean listings made from them
+* ``clean_listings_with_units/`` clean listings with price units read as meant
 * ``price_requests_checked/`` every request once with its reject reason, and
   ``price_requests_rejected/`` the rejected ones
 """
@@ -19,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelens.functions.text import parse_price_with_units
 from estatelens.operators import cleaning, extraction, features, requests
 from estatelens.sources import tables
 
@@ -74,6 +77,12 @@ def run_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean
 
 
+def run_clean_with_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaning job with 'M' suffixes and 'KSh.' prefixes read as meant, written beside the clean table."""
+    clean = cleaning.clean_listings(tables.read_raw_listings(spark, tables_dir), parse_price_with_units)
+    return tables.publish(clean, tables.output(spark, tables_dir, "clean_listings_with_units"))
+
+
 def current_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean listings table for the raw listings in ``tables_dir``.
 
@@ -185,3 +194,11 @@ def run_extract_raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = extraction.raw_listings(extraction.join_cards_to_details(cards, details))
     path = tables.output(spark, tables_dir, "extracted_raw_listings")
     return tables.publish(raw, path)
+
+
+def run_clean_crawled_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored pages to clean listings: extraction, then the cleaning job on its
+    records. Both tables are written; a listing is named by its page and place."""
+    clean = cleaning.clean_listings(run_extract_raw_listings(spark, tables_dir))
+    placed = clean.select(*extraction.card_place(F.col("seq")), *[c for c in clean.columns if c != "seq"])
+    return tables.publish(placed, tables.output(spark, tables_dir, "clean_crawled_listings"))

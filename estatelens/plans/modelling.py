@@ -10,6 +10,8 @@ Outputs under the output root:
 * ``linear_coefficients/``    coefficient table of the baseline model
 * ``amenity_effects/``        amenity effects read by the market dashboard
 * ``price_estimates/``        batch estimates for valid price requests
+* ``held_out_estimates/``     cross-validated estimate of every listing, with
+  ``held_out_metrics/`` per fold and, with a null fold, overall
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from multiprocessing.pool import ThreadPool
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators import evaluation, features, market, models, regression
+from estatelens.operators import cross_validation, evaluation, features, market, models, regression
 from estatelens.operators.ranking import top_ranked
 from estatelens.plans import jobs
 from estatelens.schema import FEATURE_COLUMNS, MODEL_ORDER
@@ -135,6 +137,21 @@ def baseline_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.select("space", "split", "n", "mae", "rmse", "r2")
 
 
+def cross_validate_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimate every listing with the linear price model fitted to the other
+    folds, on prices whose units are read as meant."""
+    rows = features.modelling_rows(jobs.run_clean_with_units(spark, tables_dir))
+    spec = features.fit_feature_spec(rows)
+    table = rows.select("seq", "price_millions", models.fold_column(F.col("url")).alias("fold"),
+                        F.log("price_millions").alias("label"), *features.feature_columns(spec))
+    found = cross_validation.held_out_estimates(table, list(FEATURE_COLUMNS), "label").select(
+        "seq", "fold", "price_millions", F.exp("estimate").alias("estimate_millions"))
+    found = tables.publish(found, tables.output(spark, tables_dir, "held_out_estimates"))
+    metrics = found.rollup("fold").agg(*evaluation.metrics_agg(F.col("price_millions"), F.col("estimate_millions")))
+    tables.publish(metrics, tables.output(spark, tables_dir, "held_out_metrics"))
+    return found
+
+
 def train_price_models(spark: SparkSession, tables_dir: str, tune_parallelism: int = models.FOLDS) -> DataFrame:
     """Fit the four models on training rows (feature spec learned from them
     only), evaluate in price space, save the test-RMSE winner with its own

@@ -170,8 +170,7 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_listings_with_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaning job with 'M' suffixes and 'KSh.' prefixes read as meant, written beside the clean table."""
-    clean = cleaning.clean_listings(_raw(spark, tables_dir), TX.parse_price_with_units)
-    return tables.publish(clean, tables.output(spark, tables_dir, "clean_listings_with_units"))
+    return jobs.run_clean_with_units(spark, tables_dir)
 
 
 def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,6 +363,11 @@ def extract_raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.run_extract_raw_listings(spark, tables_dir)
 
 
+def clean_crawled_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean listings straight from the stored pages."""
+    return jobs.run_clean_crawled_listings(spark, tables_dir)
+
+
 def listing_size_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     cards, details = jobs.extracted_cards_and_details(spark, tables_dir)
     return extraction.size_sources(extraction.join_cards_to_details(cards, details))

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from estatelens.operators import extraction
+from estatelens.plans import queries
 from estatelens.schema import SCRAPED_PAGES
 
 BASE = "https://homes.example.test"
@@ -108,3 +109,22 @@ def test_cards_details_and_crawl_bounds(spark):
     assert raw[f"{BASE}/listing/1-x"].size_text == "626 sqm"
     assert raw[f"{BASE}/listing/2-x"].size_text == "N/A" and raw[f"{BASE}/listing/2-x"].created_text == "N/A"
     assert raw[f"{BASE}/listing/4-x"].property_type == "Unknown"
+
+
+def test_clean_listings_from_pages(spark, tmp_path):
+    pages = pages_df(spark, [
+        (1, f"{BASE}/for-sale?page=1", "index", 1, 200, T0, index_page([
+            card(0, "Not linked", link=False),
+            card(1, "Villa", badges=["3 Bedrooms", "90 sqm"], desc="House of 120 to 140 sqm, 200 sq ft shed"),
+            card(2, "Flat", badges=["1 Bathroom", "1,000 sq ft"], desc="Near a 12 sqm kiosk"),
+            card(3, "Unpriced", price="Price on request", badges=["80 sqm"])])),
+        (2, f"{BASE}/for-sale?page=2", "index", 2, 200, T0, index_page([
+            card(1, "Villa again", badges=["500 sqm"]), card(4, "House", price="KSh 9", badges=["70 sqm"])])),
+        (3, f"{BASE}/listing/4-x", "detail", None, 200, T0, detail_page(
+            "09 February 2026", [("Internal Features", ["Gym"])], desc="On 1/8 acre<b>, 300</b> sqm inside")),
+    ])
+    pages.write.parquet(f"{tmp_path}/scraped_pages.parquet")
+    rows = {(r.page_num, r.card_pos): r for r in queries.clean_crawled_listings(spark, str(tmp_path)).collect()}
+    assert {k: round(r.size_sqm, 3) for k, r in rows.items()} == {(1, 1): 140.0, (1, 2): 92.903, (2, 1): 505.858}
+    house = rows[2, 1]
+    assert (house.price, house.amenities, house.created_date) == (9.0, ["Gym"], dt.date(2026, 2, 9))

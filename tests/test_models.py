@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from estatelens.operators import forest_search, models, regression
+from estatelens.operators.cross_validation import held_out_estimates
 from estatelens.operators.features import FeatureSpec
+from estatelens.plans import modelling
 from estatelens.schema import FEATURE_COLUMNS
+from estatelens.sources import tables
 
 
 def test_t_tail_probabilities(spark):
@@ -116,3 +119,30 @@ def test_tuning_scores_every_setting_and_refits_the_best(spark):
     found = models.tune_random_forest(df, trees=[2, 6], depths=[None, 3], min_splits=[2, 10])
     assert len(found.scores) == 8 and found.best == max(found.scores, key=lambda r: r[3])[:3]
     assert len(models.last_stage(found.model).trees) == found.best[0]
+
+
+def test_held_out_estimates_match_fits_on_the_other_folds(spark):
+    rows = [(i, i % 5, *r[1:-1], r[-1]) for i, r in enumerate(_feature_rows(300))]
+    rows = [(*r[:6], *([0.0] * 2), *r[8:]) for r in rows]  # two columns are constant
+    df = spark.createDataFrame(rows, "seq long, fold int, " + ", ".join(f"{c} double" for c in [*FEATURE_COLUMNS, "label"]))
+    found = {r.seq: r.estimate for r in held_out_estimates(df, FEATURE_COLUMNS, "label").collect()}
+    x, y = np.array([[1.0, *r[2:-1]] for r in rows]), np.array([r[-1] for r in rows])
+    for fold in range(5):
+        held = np.arange(300) % 5 == fold
+        beta = np.linalg.lstsq(x[~held], y[~held], rcond=None)[0]
+        assert np.allclose([found[i] for i in np.flatnonzero(held)], x[held] @ beta, rtol=1e-9)
+
+
+def test_held_out_estimates_of_one_fold_or_no_rows_are_missing(spark):
+    df = spark.createDataFrame([(0, 1.0, 2.0), (0, None, 3.0)], "fold int, x double, label double")
+    assert [r.estimate for r in held_out_estimates(df, ["x"], "label").collect()] == [None, None]
+    assert held_out_estimates(df.limit(0), ["x"], "label").count() == 0
+
+
+def test_cross_validation_of_the_price_model(spark, sf001):
+    found = modelling.cross_validate_baseline(spark, sf001).toPandas()
+    assert found["seq"].is_unique and set(found["fold"]) == set(range(5)) and found["estimate_millions"].notna().all()
+    actual, guess = np.log(found["price_millions"]), np.log(found["estimate_millions"])
+    assert 1 - ((actual - guess) ** 2).mean() / actual.var(ddof=0) > 0
+    metrics = tables.read_published(spark, tables.output(spark, sf001, "held_out_metrics")).collect()
+    assert len(metrics) == 6 and max(r.n for r in metrics) == len(found)
