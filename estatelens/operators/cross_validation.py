@@ -15,8 +15,8 @@ def held_out_estimates(rows: DataFrame, features: list[str], label: str, fold: s
     rows of all other folds. It is null if there are none.
 
     Cross products add up, so one pass by fold gives the sums of every set of
-    folds. Only a row of sums per fold reaches the driver. Columns are scaled
-    first, which keeps the sums exact enough. A missing feature counts as its mean.
+    folds. Only these sums reach the driver. Columns are scaled first, which
+    keeps the sums exact enough. A missing feature counts as its mean.
     """
     names = [*features, label]
     spread = rows.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in names for f in (F.avg, F.stddev_pop)]).first()
@@ -24,13 +24,11 @@ def held_out_estimates(rows: DataFrame, features: list[str], label: str, fold: s
     width = {c: spread[f"stddev_pop_{c}"] or 1.0 for c in names}
     scaled = [F.lit(1.0), *[F.coalesce((F.col(c) - centre[c]) / width[c], F.lit(0.0)) for c in names]]
     k = len(scaled)
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    sums = rows.groupBy(fold).agg(*[F.sum(scaled[i] * scaled[j]).alias(f"s_{i}_{j}") for i, j in pairs]).collect()
-    products = {}
-    for row in sums:
-        products[row[fold]] = m = np.zeros((k, k))
-        for i, j in pairs:
-            m[i, j] = m[j, i] = row[f"s_{i}_{j}"]
+    crossed = rows.select(fold, F.posexplode(F.array(*scaled)).alias("_row", "_factor"), F.array(*scaled).alias("_scaled"))
+    sums = crossed.groupBy(fold, "_row").agg(F.array(*[F.sum(F.col("_factor") * F.col("_scaled")[j]) for j in range(k)]).alias("sums"))
+    products: dict = {}
+    for row in sums.collect():  # k rows for each fold
+        products.setdefault(row[fold], np.zeros((k, k)))[row["_row"]] = row["sums"]
     weights = []
     for held in products:
         others = sum((m for f, m in products.items() if f != held), np.zeros((k, k)))
