@@ -23,6 +23,12 @@ _CUT = np.zeros(256, bool)
 _CUT[[32, 10]] = True
 _ASCII_WORD = np.zeros(256, bool)
 _ASCII_WORD[33:127] = True
+_UPPER = np.zeros(256, bool)
+_UPPER[65:91] = True
+_LETTER = _UPPER.copy()
+_LETTER[97:123] = True
+_STOP = np.zeros(256, bool)
+_STOP[[44, 46]] = True
 
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -54,10 +60,27 @@ class Chunks:
     first: np.ndarray
 
 
-def cut(texts: pa.Array) -> Chunks:
+def fold_case(data: np.ndarray, keep: Sequence[bytes]) -> np.ndarray:
+    """``data`` with A-Z in lower case and line feeds as spaces, unless one of the strings ``keep`` is in it, in any case.
+
+    A letter before a character beyond ASCII stays, as a mark that combines with it may have a lower-case form only.
+    """
+    upper = _UPPER[data]
+    upper[:-1] &= data[1:] < 0x80
+    folded = data + upper * np.uint8(32)
+    folded[data == 10] = 32
+    text = folded.tobytes()
+    return data if any(k.lower() in text for k in keep) else folded
+
+
+def cut(texts: pa.Array, folding: Sequence[bytes] | None = None) -> Chunks:
+    """Chunks of ``texts``. Where ``folding`` is given, they are those of the text that :func:`fold_case` makes, keeping
+    these strings, and points and commas after a word are chunks of their own."""
     data, offsets = text_bytes(texts)
     if not len(data):
         return Chunks([], np.zeros(0, np.int64), np.zeros(len(offsets), np.int64))
+    if folding is not None:
+        data = fold_case(data, folding)
     at = np.flatnonzero(_CUT[data[2:]]) + 2
     before, earlier = data[at - 1], data[at - 2]
     # The character before is a word's: printable ASCII, or of two bytes and not among U+0080..U+00BF.
@@ -65,6 +88,8 @@ def cut(texts: pa.Array) -> Chunks:
     starts = np.zeros(len(data) + 1, bool)
     starts[at] = True
     starts[offsets] = True
+    if folding is not None:
+        starts[1:-1] |= _STOP[data[1:]] & _LETTER[data[:-1]]
     starts = np.flatnonzero(starts)
     spans = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1,
                                   [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)])

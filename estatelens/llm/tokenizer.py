@@ -31,6 +31,18 @@ def splits_at_spaces(definition: str) -> bool:
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in spec["added_tokens"]))
 
 
+def ignores_case(definition: str) -> bool:
+    """Whether case and the kind of white space change no tokens, and words never share a token with points and commas."""
+    spec = json.loads(definition)
+    norms = (spec.get("normalizer") or {}).get("normalizers", [])
+    pres = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    lowers = {"Lowercase", "Replace"} <= {n["type"] for n in norms}
+    letters_apart = any(p["type"] == "Split" and p["pattern"].get("Regex", "").endswith(r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+                        for p in pres)
+    return (splits_at_spaces(definition) and lowers and letters_apart
+            and not any(set(t["content"]) & set(".,\n") for t in spec["added_tokens"]))
+
+
 class TextEncoder:
     """Token ids of whole texts: no truncation, no padding, no added begin or end tokens.
 
@@ -47,6 +59,9 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.memo = Memo(self._encode_chunks) if splits_at_spaces(definition) else None
+        self.folding = None
+        if ignores_case(definition):
+            self.folding = [t["content"].encode() for t in json.loads(definition)["added_tokens"]]
         suffix = json.loads(definition)["model"].get("end_of_word_suffix")
         self.ends = None
         if suffix and self.memo:
@@ -82,6 +97,6 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in text order, and where each text's ids begin (one more than texts). Null counts as empty."""
         if self.memo:
-            return self.memo.values(cut(texts))
+            return self.memo.values(cut(texts, self.folding))
         lengths, ids = ragged(self._encode([t or b"" for t in texts.cast(pa.large_binary()).to_pylist()]))
         return ids, np.concatenate([[0], np.cumsum(lengths)])

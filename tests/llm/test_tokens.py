@@ -23,7 +23,8 @@ def texts():
     rng = random.Random(1)
     made = ["".join(rng.choice(LETTERS) for _ in range(rng.randint(0, 40))) for _ in range(2000)]
     made += ["".join(rng.choice("aehintors ") for _ in range(80)) for _ in range(500)]
-    return made + ["a" * 5000, "=-" * 999, "a <|endoftext|> b<|endoftext|>", "<|ENDOFTEXT|>", " ", "\n\n a"]
+    marks = ["H\u0331 H\u0331. aH\u0331h, E\u0301a. I\u0307i W\u030a,", "Don't. IT'S, It.'s x.,y A.B,C.\nD", "\u0301. K\u212a. \u0130I.", "one. <|EndOfText|>. Two, TWO\ntwo"]
+    return made + marks + ["a" * 5000, "=-" * 999, "a <|endoftext|> b<|endoftext|>", "<|ENDOFTEXT|>", " ", "\n\n a"]
 
 
 def test_backtracking_gives_the_merges(vocabularies, texts):
