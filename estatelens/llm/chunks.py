@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -114,7 +115,7 @@ def ragged(values: Iterable[Sequence[int]], dtype=np.uint32) -> tuple[np.ndarray
     """Lengths of the sequences, and their numbers one after the other."""
     values = list(values)
     lengths = np.fromiter(map(len, values), np.int64, len(values))
-    return lengths, np.fromiter((x for v in values for x in v), dtype, int(lengths.sum()))
+    return lengths, np.fromiter(chain.from_iterable(values), dtype, int(lengths.sum()))
 
 
 class Memo:
@@ -161,8 +162,9 @@ class Memo:
         """Where in ``flat`` the values of each distinct chunk begin, and how many there are."""
         if len(self.slots) > self.most:
             self._forget()
-        missing = [c for c in distinct if c not in self.slots]
-        if missing or self.flat is None:
-            self._learn(missing)
-        slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
+        slots = np.fromiter(map(self.slots.get, distinct, repeat(-1)), np.int64, len(distinct))
+        missing = np.flatnonzero(slots < 0)
+        if len(missing) or self.flat is None:
+            slots[missing] = np.arange(len(missing)) + len(self.starts) - 1
+            self._learn([distinct[i] for i in missing.tolist()])
         return self.starts[slots], self.starts[slots + 1] - self.starts[slots]

@@ -55,13 +55,19 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.memo = Memo(self._encode_chunks) if splits_at_spaces(definition) else None
+        def load(definition: str) -> Tokenizer:
+            tokenizer = Tokenizer.from_str(definition)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            return tokenizer
+
+        self.tokenizer = self.for_words = load(definition)
+        self.memo = Memo(self._encode_chunks, most=900_000) if splits_at_spaces(definition) else None
         self.folding = None
         if ignores_case(definition):
             self.folding = [t["content"].encode() for t in json.loads(definition)["added_tokens"]]
+            # Plain words in lower case are in normal form already.
+            self.for_words = load(json.dumps(json.loads(definition) | {"normalizer": None}))
         suffix = json.loads(definition)["model"].get("end_of_word_suffix")
         self.ends = None
         if suffix and self.memo:
@@ -85,7 +91,9 @@ class TextEncoder:
         lengths = np.zeros(len(texts), np.int64)
         lengths[rest], other = ragged(self._encode([chunks[i] for i in rest]))
         lines = [" ".join(texts[i] for i in words[a:a + 1000]) for a in range(0, len(words), 1000)]
-        _, ids = ragged(e.ids for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)) if lines else ([], other[:0])
+        if self.folding is not None:
+            lines = [line.lower() for line in lines]
+        _, ids = ragged(e.ids for e in self.for_words.encode_batch_fast(lines, add_special_tokens=False)) if lines else ([], other[:0])
         if words:
             pieces = np.cumsum([2 if plain[i][1] else 1 for i in words])
             lengths[words] = np.diff(np.flatnonzero(self.ends[ids])[pieces - 1] + 1, prepend=0)
