@@ -1,8 +1,9 @@
 """Find licence notices in documents with a trained paragraph classifier.
 
 A logistic regression over single words and word pairs scores every paragraph
-(a line; long ones in overlapping windows) for each licence family and for
-*unknown*, ordinary text. Its probabilities are calibrated on paragraphs kept
+(long ones in overlapping windows) and every line of it for each licence family
+and for *unknown*, ordinary text. Paragraphs end at lines without words, so a
+notice may run over several lines. Its probabilities are calibrated on paragraphs kept
 from the fit. A predicted family counts only if the paragraph also holds most
 words of one of its notices in their order.
 """
@@ -71,10 +72,28 @@ def _features(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place(words), place(words[:-1] * np.uint64(31) + words[1:])
 
 
-def similarity(words: list[str], notice: list[str]) -> float:
-    """Share of the notice's words that the paragraph holds in their order."""
+def match(words: list, notice: list) -> tuple[float, int, int]:
+    """Share of the notice's words that the paragraph holds in their order, where the notice begins, and its first word held.
+
+    The beginning is reckoned from the longest run of words, so windows that
+    hold different parts of a notice agree on it; it may lie before the window.
+    """
     blocks = SequenceMatcher(None, words, notice, autojunk=False).get_matching_blocks()
-    return sum(b.size for b in blocks) / max(len(notice), 1)
+    longest = max(blocks, key=lambda b: b.size)
+    begin = longest.a - longest.b
+    return sum(b.size for b in blocks) / max(len(notice), 1), begin, min(b.a for b in blocks if b.a >= begin)
+
+
+def similarity(words: list, notice: list) -> float:
+    return match(words, notice)[0]
+
+
+def _windows(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words and ends of the windows of the parts that ``edges`` bound."""
+    starts, ends = edges[:-1], edges[1:]
+    n = np.maximum(-(-(ends - starts - WINDOW) // STRIDE), 0) + 1
+    starts = np.repeat(starts, n) + (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * STRIDE
+    return starts, np.minimum(starts + WINDOW, np.repeat(ends, n))
 
 
 class LicenceModel:
@@ -101,35 +120,40 @@ class LicenceModel:
         return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, str, float, float]]:
-        """(text, line, family, probability, similarity) of every notice, each family once a line."""
+        """(text, line, family, probability, similarity) of every notice, each family once a line.
+
+        The line is the one on which the notice begins.
+        """
         words, at = self.memo.values(cut(texts))
+        breaks = words == _LINE
+        lines = np.cumsum(breaks)
+        first_lines = np.concatenate([[0], lines])[at]
+        at = np.concatenate([[0], np.cumsum(~breaks)])[at]
+        words, lines = words[~breaks], lines[~breaks]
         if not len(words):
             return
-        breaks = words == _LINE
-        edges = np.zeros(len(words) + 1, bool)
-        edges[at] = True
-        edges[:-1] |= breaks
-        bounds = np.flatnonzero(edges)
-        starts, ends = bounds[:-1] + breaks[bounds[:-1]], bounds[1:]
-        some = ends > starts
-        starts, ends = starts[some], ends[some]
-        n = np.maximum(-(-(ends - starts - WINDOW) // STRIDE), 0) + 1
-        shift = (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * STRIDE
-        starts, line_ends = np.repeat(starts, n) + shift, np.repeat(ends, n)
-        ends = np.minimum(starts + WINDOW, line_ends)
+        step = np.diff(lines)
+        # A paragraph's windows run across its lines; those of single lines keep short notices apart from their neighbours.
+        parts = [_windows(np.union1d(at, np.flatnonzero(step >= least) + 1)) for least in (1, 2)]
+        starts, ends = np.divmod(np.unique(np.concatenate([a * (len(words) + 1) + b for a, b in parts])), len(words) + 1)
         chance = self.chance(self.scores(words, starts, ends))
         best = chance.argmax(axis=1)
-        seen = set()
-        lines = np.concatenate([[0], np.cumsum(breaks)])
+        found: dict[tuple[int, int], list] = {}
         for i in np.flatnonzero(best < len(self.families) - 1).tolist():
-            text = int(np.searchsorted(at, starts[i], side="right")) - 1
-            line, family = int(lines[starts[i]] - lines[at[text]]), self.families[best[i]]
-            if (text, line, family) not in seen:
-                own = words[starts[i]:ends[i]].tolist()
-                near = max(similarity(own, _hashes(n)) for n in self.notices[family])
-                if near >= SIMILARITY:
-                    seen.add((text, line, family))
-                    yield text, line, family, float(chance[i, best[i]]), near
+            own, start = words[starts[i]:ends[i]].tolist(), int(starts[i])
+            (near, begin, first), size = max((match(own, _hashes(n)), len(n)) for n in self.notices[self.families[best[i]]])
+            if near >= SIMILARITY:
+                text = int(np.searchsorted(at, start, side="right")) - 1
+                found.setdefault((text, int(best[i])), []).append(
+                    (near, float(chance[i, best[i]]), start + begin, start + begin + size, int(lines[start + first] - first_lines[text])))
+        for (text, family), hits in found.items():
+            taken, seen = [], set()
+            for near, likely, begin, end, line in sorted(hits, reverse=True):
+                if all(end <= a or begin >= b for a, b in taken):
+                    taken.append((begin, end))
+                    if line not in seen:
+                        seen.add(line)
+                        yield text, line, self.families[family], likely, near
 
 
 def fit(paragraphs: list[str], seed: int = 5) -> LicenceModel:
