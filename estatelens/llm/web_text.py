@@ -1,19 +1,19 @@
 """Main text of web pages, with each site's template removed.
 
 Menus, notices and footers repeat over a site; articles do not. Every page is
-parsed into elements, each element outside the article is hashed with all that
-it holds, and Spark counts per host on how many pages a hash occurs. Elements
-that recur on many pages of their host are deleted, as are elements that HTML or
-their class names declare not to be content. What is inside ``article`` or
-``main`` counts as content even if it recurs, so quoted or reposted paragraphs
-stay.
+parsed into elements, each element is hashed with all that it holds, and Spark
+counts per host on how many pages a hash occurs. Pages with the same text count
+once, so copies of a page do not make its text a template. Elements that recur on
+many pages of their host are deleted outside articles, as are elements that
+HTML or their class names declare not to be content. What holds an ``article`` or
+``main`` is not deleted for its recurrence.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from html import unescape
 
 import pyarrow as pa
@@ -39,6 +39,7 @@ _BLOCK = frozenset("""address article aside blockquote body dd details div dl dt
     h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 _NEVER = frozenset("nav footer aside form button select dialog menu head".split())
 _CONTENT = frozenset(["article", "main"])
+_WHOLE = frozenset(["#page", "html", "body"])
 #: Words in class names, ids and roles of what is not content.
 _NOT_CONTENT = frozenset("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments
     consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices
@@ -53,6 +54,7 @@ class Page:
 
     def __init__(self, html: str):
         self.tags, self.parents, self.skipped, self.inside = ["#page"], [0], [False], [False]
+        self.holds = [False]  # whether an element holds an article or main
         self.held: list[list] = [[]]  # what the hash of each element covers
         self.hashes: list[int] = [0]
         self.pieces: list[tuple[int, str | None]] = []  # None: a block begins or ends
@@ -107,6 +109,12 @@ class Page:
         never = (tag in _NEVER or tag in _RAW or tag == "header" and not inside
                  or bool(names) and not _NOT_CONTENT.isdisjoint(re.split(r"[^a-z0-9]+", names))
                  or bool(attributes) and _HIDDEN.search(attributes) is not None)
+        if tag in _CONTENT:
+            for i in reversed(self._open):
+                if self.holds[i]:
+                    break
+                self.holds[i] = True
+        self.holds.append(False)
         self._open.append(len(self.tags))
         self._count[tag] += 1
         self.tags.append(tag)
@@ -131,16 +139,20 @@ class Page:
         if self._open:
             self.held[self._open[-1]].append(self.hashes[i])
 
+    def _may_be_template(self, i: int) -> bool:
+        """Whether an element is below ``body``, holds anything but no article, and is outside articles."""
+        return len(self.held[i]) > 2 and not self.holds[i] and not self.inside[i] and self.tags[i] not in _WHOLE
+
     def template_candidates(self) -> set[int]:
-        """Hashes of the elements below ``body`` that lie outside the article and hold anything."""
-        return {h for h, inside, tag, held in zip(self.hashes, self.inside, self.tags, self.held)
-                if not inside and len(held) > 2 and tag not in ("html", "body", "#page")}
+        """Hashes of the elements that are template if they recur."""
+        return {h for i, h in enumerate(self.hashes) if self._may_be_template(i)}
 
-    def text(self, template: set[int]) -> str:
+    def text(self, template: Set[int] = frozenset()) -> str:
         """Blocks of content joined by line ends, without elements whose hash is in ``template``."""
         skipped = self.skipped[:]
         for i in range(1, len(skipped)):
-            skipped[i] = skipped[i] or skipped[self.parents[i]] or not self.inside[i] and self.hashes[i] in template
+            skipped[i] = (skipped[i] or skipped[self.parents[i]]
+                          or self.hashes[i] in template and self._may_be_template(i))
         article = any(inside and not skip for inside, skip in zip(self.inside, skipped))
         blocks, block = [], []
         for i, piece in [*self.pieces, (0, None)]:
@@ -160,7 +172,7 @@ def host(url: Column | str) -> Column:
 
 def site_templates(pages: DataFrame, html: str = "html", url: str = "url", least_pages: int = LEAST_PAGES,
                    least_share: float = LEAST_SHARE) -> DataFrame:
-    """``host`` and the hashes of its ``template`` elements.
+    """``host`` and the hashes of its ``template`` elements, counted over pages of different text.
 
     A host has at most ``1 / least_share`` times as many of them as a page has elements.
     """
@@ -168,16 +180,18 @@ def site_templates(pages: DataFrame, html: str = "html", url: str = "url", least
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, n in slices(batch.column(1)):
-                found: Counter = Counter()
-                for name, text in zip(*(c.slice(first, n).to_pylist() for c in batch.columns)):
-                    found[name, -1] += 1
-                    found.update((name, h) for h in Page(text or "").template_candidates())
-                hosts, hashes = zip(*found)
-                yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()),
-                                                  pa.array(found.values(), pa.int64())], ["host", "element", "pages"])
-
-    counts = (pages.select(host(url).alias("host"), F.col(html)).mapInArrow(run, "host string, element long, pages long")
-              .groupBy("host", "element").agg(F.sum("pages").alias("pages")).where((F.col("element") == -1) | (F.col("pages") >= least_pages)))
+                contents, elements = [], []
+                for text in batch.column(1).slice(first, n).to_pylist():
+                    page = Page(text or "")
+                    contents.append(xxhash.xxh64_intdigest(page.text()) >> 1)
+                    elements.append([-1, *sorted(page.template_candidates())])  # -1 counts the pages
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n), pa.array(contents, pa.int64()),
+                                                  pa.array(elements, pa.list_(pa.int64()))], ["host", "content", "elements"])
+
+    distinct = (pages.select(host(url).alias("host"), F.col(html)).mapInArrow(run, "host string, content long, elements array<long>")
+                .groupBy("host", "content").agg(F.min("elements").alias("elements")))
+    counts = (distinct.select("host", F.explode("elements").alias("element")).groupBy("host", "element")
+              .agg(F.count("*").alias("pages")).where((F.col("element") == -1) | (F.col("pages") >= least_pages)))
     counts = written(counts, "page-elements")
     totals = counts.where("element = -1").select("host", F.col("pages").alias("total"))
     return (counts.where("element <> -1").join(totals, "host").where(F.col("pages") >= least_share * F.col("total"))
