@@ -6,7 +6,7 @@ counts per host on how many pages a hash occurs. Pages with the same text count
 once, so copies of a page do not make its text a template. Elements that recur on
 many pages of their host are deleted outside articles, as are elements that
 HTML or their class names declare not to be content. What holds an ``article`` or
-``main`` is not deleted for its recurrence.
+``main`` is deleted for neither its class names nor its recurrence.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ class Page:
 
     def __init__(self, html: str):
         self.tags, self.parents, self.skipped, self.inside = ["#page"], [0], [False], [False]
-        self.holds = [False]  # whether an element holds an article or main
+        self.named, self.holds = [False], [False]  # named as no content; holds an article or main
         self.held: list[list] = [[]]  # what the hash of each element covers
         self.hashes: list[int] = [0]
         self.pieces: list[tuple[int, str | None]] = []  # None: a block begins or ends
@@ -107,13 +107,14 @@ class Page:
         parent = self._open[-1]
         inside = self.inside[parent] or tag in _CONTENT
         never = (tag in _NEVER or tag in _RAW or tag == "header" and not inside
-                 or bool(names) and not _NOT_CONTENT.isdisjoint(re.split(r"[^a-z0-9]+", names))
                  or bool(attributes) and _HIDDEN.search(attributes) is not None)
         if tag in _CONTENT:
             for i in reversed(self._open):
                 if self.holds[i]:
                     break
                 self.holds[i] = True
+        self.named.append(bool(names) and tag not in _CONTENT and tag not in _WHOLE
+                          and not _NOT_CONTENT.isdisjoint(re.split(r"[^a-z0-9]+", names)))
         self.holds.append(False)
         self._open.append(len(self.tags))
         self._count[tag] += 1
@@ -151,7 +152,7 @@ class Page:
         """Blocks of content joined by line ends, without elements whose hash is in ``template``."""
         skipped = self.skipped[:]
         for i in range(1, len(skipped)):
-            skipped[i] = (skipped[i] or skipped[self.parents[i]]
+            skipped[i] = (skipped[i] or skipped[self.parents[i]] or self.named[i] and not self.holds[i]
                           or self.hashes[i] in template and self._may_be_template(i))
         article = any(inside and not skip for inside, skip in zip(self.inside, skipped))
         blocks, block = [], []
