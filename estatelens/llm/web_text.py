@@ -4,7 +4,7 @@ Menus, notices and footers repeat over a site; articles do not. Every page is
 parsed into elements, each element is hashed with all that it holds, and Spark
 counts per host on how many pages a hash occurs. Pages with the same text count
 once, so copies of a page do not make its text a template. Elements that recur on
-many pages of their host are deleted outside articles, as are elements that
+many pages of their host are deleted, inside articles too, as are elements that
 HTML or their class names declare not to be content. What holds an ``article`` or
 ``main`` is deleted for neither its class names nor its recurrence.
 """
@@ -141,8 +141,10 @@ class Page:
             self.held[self._open[-1]].append(self.hashes[i])
 
     def _may_be_template(self, i: int) -> bool:
-        """Whether an element is below ``body``, holds anything but no article, and is outside articles."""
-        return len(self.held[i]) > 2 and not self.holds[i] and not self.inside[i] and self.tags[i] not in _WHOLE
+        """Whether an element is below ``body``, holds anything but no article, and is not part of an article's sentence."""
+        tag = self.tags[i]
+        return (len(self.held[i]) > 2 and not self.holds[i] and tag not in _WHOLE
+                and (not self.inside[i] or tag in _BLOCK))
 
     def template_candidates(self) -> set[int]:
         """Hashes of the elements that are template if they recur."""
@@ -154,14 +156,13 @@ class Page:
         for i in range(1, len(skipped)):
             skipped[i] = (skipped[i] or skipped[self.parents[i]] or self.named[i] and not self.holds[i]
                           or self.hashes[i] in template and self._may_be_template(i))
-        article = any(inside and not skip for inside, skip in zip(self.inside, skipped))
         blocks, block = [], []
         for i, piece in [*self.pieces, (0, None)]:
             if piece is None:
                 if joined := " ".join("".join(block).split()):
                     blocks.append(joined)
                 block = []
-            elif not skipped[i] and (self.inside[i] or not article):
+            elif not skipped[i]:
                 block.append(piece)
         return "\n".join(blocks)
 
