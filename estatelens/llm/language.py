@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.chunks import Memo, cut, slices
-from estatelens.llm.sampling import draw
 
-#: Labelled rows that are fitted at most, and characters of each. They bound what reaches the driver.
+#: Labelled rows that are fitted, and characters of each. They bound what reaches the driver.
 TRAIN_ROWS, TRAIN_CHARS = 2500, 1000
+#: Rows of each language that are fitted at least, if it has them, however many languages there are.
+LEAST_ROWS = 100
 LEXICON_WORDS = 3000
 BUCKETS = 1 << 17
 UNDETERMINED = "und"
@@ -171,15 +172,33 @@ def held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def shares(sizes: dict[str, int], most: int, least: int) -> dict[str, int]:
+    """How many of its rows each language gives: small ones all, the others an even share of ``most``, but ``least`` rows."""
+    found = {}
+    for lang, n in sorted(sizes.items(), key=lambda item: (item[1], item[0])):
+        found[lang] = min(n, max(most // (len(sizes) - len(found)), least))
+        most -= found[lang]
+    return found
+
+
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> LanguageModel | None:
     """A model of labelled rows that are not held out; None if there are none.
 
-    At most ``TRAIN_ROWS`` drawn rows are used, and ``TRAIN_CHARS`` characters of each.
+    About ``TRAIN_ROWS`` rows are drawn, some of every language, and ``TRAIN_CHARS`` characters of each used.
+    A repeated row counts once.
     """
     rows = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull() & ~held_out(doc_id))
-    rows = (draw(rows, TRAIN_ROWS, doc_id).select(F.substring(text, 1, TRAIN_CHARS).alias("text"), F.col(lang).alias("lang"))
-            .toPandas().sort_values(["lang", "text"]))
-    return fit(rows["text"].tolist(), rows["lang"].tolist()) if len(rows) else None
+    rows = rows.select(F.substring(text, 1, TRAIN_CHARS).alias("text"), F.col(lang).alias("lang"),
+                       F.xxhash64(doc_id, text, F.lit(0)).alias("place"))
+    found = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min("place").alias("first")).collect()  # a row for each label
+    if not found:
+        return None
+    wanted = shares({r.lang: r.n for r in found}, TRAIN_ROWS, LEAST_ROWS)
+    last = [(r.lang, max(r.first, min(int((2 * wanted[r.lang] / r.n - 1) * 2**63), 2**63 - 1))) for r in found]
+    last = docs.sparkSession.createDataFrame(last, "lang string, last long")
+    rows = (rows.join(F.broadcast(last), "lang").where("place <= last").dropDuplicates(["lang", "place"])
+            .select("text", "lang").toPandas().sort_values(["lang", "text"]))
+    return fit(rows["text"].tolist(), rows["lang"].tolist())
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", keep: list[str] | None = None) -> DataFrame:
