@@ -6,7 +6,9 @@ lie in different directions (robust pruning) and to a few far ones. The shards'
 adjacency lists are united into one flat graph. A search walks greedily from a
 shard's medoid towards its query and, once in range, expands every vector in
 range. What it finds is verified in double precision. Recall is audited against
-brute force on drawn queries, and the overlap grows until it is met.
+brute force on drawn queries, and the overlap grows until it is met. If it never
+is, each vector is dealt to every cluster whose border is near enough for a link
+to cross it, and shards are compared in full, which finds every link.
 
 A cluster larger than a shard is split into several, and every query of the
 cluster is searched in each of them; so no task holds more than two shards, and
@@ -45,6 +47,15 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
 
 
+def _padded(lists: pa.ChunkedArray, fill: int) -> np.ndarray:
+    """Lists as rows of a matrix, filled up with ``fill``."""
+    lists = lists.combine_chunks()
+    sizes = np.asarray(pc.list_value_length(lists), np.int64)
+    out = np.full((len(sizes), sizes.max(initial=0)), fill)
+    out[np.arange(out.shape[1]) < sizes[:, None]] = np.asarray(lists.flatten())
+    return out
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # lengths of huge or tiny vectors stay finite
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -63,6 +74,21 @@ def centres(sample: np.ndarray, count: int, rounds: int = 8, seed: int = 3) -> n
     return found
 
 
+def bordering(x: np.ndarray, middle: np.ndarray, threshold: float) -> list[np.ndarray]:
+    """For each unit vector, the clusters that hold the midpoint of any link it may have.
+
+    The midpoint of two linked vectors lies within half the threshold's angle of
+    both, so both are dealt to the cluster nearest to it.
+    """
+    reach, found = np.sqrt(max(1 - threshold, 0) / 2), []  # the sine of half the angle
+    for a in range(0, len(x), 1024):
+        near = x[a:a + 1024] @ middle.T
+        home = near.argmax(axis=1)
+        apart = np.sqrt(np.maximum(2 - 2 * middle[home] @ middle.T, 0))
+        found += [np.flatnonzero(row) for row in near.max(axis=1, keepdims=True) - near <= reach * apart + 1e-6]
+    return found
+
+
 def build_graph(x: np.ndarray, seed: int = 0) -> np.ndarray:
     """Neighbours of each unit vector, padded with -1: robust-pruned from the nearest and some drawn ones."""
     n = len(x)
@@ -126,38 +152,49 @@ def range_search(queries: np.ndarray, x: np.ndarray, lists: list[np.ndarray], en
                 known[who[s], near[s]] = np.einsum("nd,nd->n", queries[who[s]], x[near[s]])
 
 
-def _search_shard(table: pa.Table, threshold: float) -> pa.Table:
-    """Link the queries of a group to its nodes; one row per query and node with its links and its local component."""
+def _walks(nodes: pa.Table, ids: np.ndarray, names: np.ndarray, x: np.ndarray, q: np.ndarray,
+           threshold: float) -> Iterator[np.ndarray]:
+    """Nodes near each query, found by walks along the graph, for 256 queries at a time."""
+    flat = nodes["near"].combine_chunks()
+    ends = np.cumsum(np.asarray(pc.list_value_length(flat)))
+    near = np.asarray(flat.flatten())
+    at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
+    at = np.where(ids[at] == near, at, -1)
+    lists = [part[part >= 0] for part in np.split(at, ends[:-1])]
+    entry = int((x @ x.mean(axis=0)).argmax())
+    own = np.minimum(np.searchsorted(ids, names), len(ids) - 1)
+    own = np.where(ids[own] == names, own, -1)
+    x32, q32 = x.astype(np.float32), q.astype(np.float32)
+    for a in range(0, len(names), 256):
+        yield range_search(q32[a:a + 256], x32, lists, entry, own[a:a + 256], threshold)
+
+
+def _search_shard(table: pa.Table, threshold: float, full: bool) -> pa.Table:
+    """Link the queries of a group to its nodes; one row per query and node with its links and its local component.
+
+    With ``full`` every query is compared with every node.
+    """
     order = np.argsort(np.asarray(table["id"]), kind="stable")
     table = table.take(pa.array(order))
     node = np.asarray(table["is_node"])
     nodes, queries = table.filter(pa.array(node)), table.filter(pa.array(~node))
     ids, names = np.asarray(nodes["id"]), np.asarray(queries["id"])
     x, q = _unit(_matrix(nodes["v"])), _unit(_matrix(queries["v"]))
-    weights, clusters, cluster = np.asarray(nodes["weight"]), _matrix(nodes["clusters"]), table["cluster"][0].as_py()
-    theirs = _matrix(queries["clusters"])
+    weights, clusters, cluster = np.asarray(nodes["weight"]), _padded(nodes["clusters"], -1), table["cluster"][0].as_py()
+    theirs = _padded(queries["clusters"], -2)
     every = np.union1d(ids, names)
     label, place, origin = np.arange(len(every)), np.searchsorted(every, ids), np.searchsorted(every, names)
     links = np.zeros(len(names), np.int64)
     if len(ids) and len(names):
-        flat = nodes["near"].combine_chunks()
-        ends = np.cumsum(np.asarray(pc.list_value_length(flat)))
-        near = np.asarray(flat.flatten())
-        at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
-        at = np.where(ids[at] == near, at, -1)
-        lists = [part[part >= 0] for part in np.split(at, ends[:-1])]
-        entry = int((x @ x.mean(axis=0)).argmax())
-        own = np.minimum(np.searchsorted(ids, names), len(ids) - 1)
-        own = np.where(ids[own] == names, own, -1)
-        x32, q32 = x.astype(np.float32), q.astype(np.float32)
-        for a in range(0, len(names), 256):
-            found = range_search(q32[a:a + 256], x32, lists, entry, own[a:a + 256], threshold)
+        parts = ((q[a:a + 256] @ x.T >= threshold - 1e-4 for a in range(0, len(names), 256)) if full
+                 else _walks(nodes, ids, names, x, q, threshold))
+        for a, found in zip(range(0, len(names), 256), parts):
             for i, row in enumerate(found, a):
                 hit = np.flatnonzero(row)
                 hit = hit[(x[hit] @ q[i] >= threshold) & (ids[hit] != names[i])]
                 if len(hit):
                     # A pair that shares several clusters is counted in the first of them.
-                    shared = (clusters[hit][:, :, None] == theirs[i]).any(axis=2)
+                    shared = np.isin(clusters[hit], theirs[i])
                     first = np.where(shared, clusters[hit], np.inf).min(axis=1)
                     links[i] += weights[hit][first == cluster].sum()
                     roots = np.unique(np.append(label[place[hit]], label[origin[i]]))
@@ -168,8 +205,11 @@ def _search_shard(table: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"id": every, "links": count, "root": every[label]})
 
 
-def _index(nodes: DataFrame, total: int, overlap: int) -> DataFrame:
-    """Nodes in each of their shards: ``cluster``, ``shard``, ``shards`` (of the cluster), ``clusters`` and ``near``."""
+def _index(nodes: DataFrame, total: int, overlap: int | None, threshold: float) -> DataFrame:
+    """Nodes in each of their shards: ``cluster``, ``shard``, ``shards`` (of the cluster), ``clusters`` and ``near``.
+
+    Without ``overlap`` all clusters that a link may need are used, and there is no graph.
+    """
     spark = nodes.sparkSession
     count = min(MOST_CLUSTERS, max(1, math.ceil(2 * total / SHARD_ROWS)))
     drawn = draw(nodes, count * SAMPLE_PER_CLUSTER, "id").select("id", "v").toArrow().sort_by("id")
@@ -178,11 +218,12 @@ def _index(nodes: DataFrame, total: int, overlap: int) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                near = _unit(_matrix(batch.column(1))) @ middle.value.T
-                n = min(overlap, near.shape[1])
-                best = np.argsort(-near, axis=1, kind="stable")[:, :n].astype(np.int32)
+                x = _unit(_matrix(batch.column(1)))
+                best = (bordering(x, middle.value, threshold) if overlap is None
+                        else np.argsort(-(x @ middle.value.T), axis=1, kind="stable")[:, :overlap])
+                ends = np.cumsum([0, *map(len, best)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.ListArray.from_arrays(np.arange(0, n * len(batch) + 1, n, dtype=np.int32), best.ravel())],
+                    [*batch.columns, pa.ListArray.from_arrays(ends, np.concatenate(best).astype(np.int32))],
                     ["id", "v", "weight", "clusters"])
 
     placed = written(nodes.mapInArrow(assign, NODES + ", clusters array<int>"), "placed-vectors")
@@ -190,6 +231,8 @@ def _index(nodes: DataFrame, total: int, overlap: int) -> DataFrame:
     shards = members.groupBy("cluster").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
     members = members.join(F.broadcast(shards), "cluster").withColumn(  # MOST_CLUSTERS rows at most
         "shard", F.pmod(F.xxhash64("id"), F.col("shards")))
+    if overlap is None:
+        return members.withColumn("near", F.lit(None).cast("array<long>"))
 
     def link(table: pa.Table) -> pa.Table:
         ids = np.asarray(table["id"])
@@ -207,7 +250,7 @@ def _index(nodes: DataFrame, total: int, overlap: int) -> DataFrame:
     return members.join(united, "id")
 
 
-def _search(index: DataFrame, threshold: float) -> DataFrame:
+def _search(index: DataFrame, threshold: float, full: bool) -> DataFrame:
     """Links of every node, found in all shards of its clusters: ``id``, ``links``, ``root``."""
     columns = ["cluster", "id", "v", "weight", "clusters"]
     each = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
@@ -216,7 +259,7 @@ def _search(index: DataFrame, threshold: float) -> DataFrame:
     queries = index.select(*columns, F.lit(None).cast("array<long>").alias("near"), each.alias("a"), F.col("shard").alias("b"),
                            F.lit(False).alias("is_node"))
     return nodes.unionByName(queries).groupBy("cluster", "a", "b").applyInArrow(
-        lambda table: _search_shard(table, threshold), "id long, links long, root long")
+        lambda table: _search_shard(table, threshold, full), "id long, links long, root long")
 
 
 def audit_recall(nodes: DataFrame, links: DataFrame, threshold: float) -> float:
@@ -248,7 +291,8 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.9, vector: str = "embe
     empty, zero, not finite or of another length than most links with nothing;
     neither does a row without an id. Rows that repeat an id and a vector each
     count as a link of the other; of rows that repeat an id with another vector
-    one is linked.
+    one is linked. Links are complete if ``most_overlap`` clusters a vector do not
+    give ``least_recall``.
     """
     cleaned = rows.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -261,9 +305,12 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.9, vector: str = "embe
     if not total:
         return cleaned.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                               F.lit(True).alias("kept"))
-    for overlap in range(2, most_overlap + 1):
-        found = written(_search(_index(nodes, total, overlap), threshold), "vector-links")
+    for overlap in [*range(2, most_overlap + 1), None]:
+        found = written(_search(_index(nodes, total, overlap, threshold), threshold, full=overlap is None), "vector-links")
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
+        if overlap is None:
+            log.info("compared all vectors that may link")
+            break
         recall = audit_recall(nodes, links, threshold)
         log.info("recall %.4f with vectors in %d clusters each", recall, overlap)
         if recall >= least_recall:

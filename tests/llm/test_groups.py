@@ -6,6 +6,7 @@ import re
 import numpy as np
 import xxhash
 
+from estatelens.llm import vectors
 from estatelens.llm.components import components
 from estatelens.llm.simhash import fingerprints, keep_one, link, near_duplicates
 from estatelens.llm.vectors import near_duplicates as near_vectors
@@ -65,3 +66,12 @@ def test_vector_groups_match_brute_force(spark):
     assert (got <= truth).all() and got.sum() >= 0.95 * truth.sum()
     assert all(found[i].component_id == 1 for i in range(600, 640))
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 906))
+
+
+def test_vector_links_across_many_clusters_are_complete(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD_ROWS", 40)
+    x = np.random.default_rng(5).normal(size=(900, 5))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_vectors(rows, least_recall=1.0, most_overlap=2).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert [found[i] for i in range(900)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
