@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import bpe, decontamination, language, licences, pii, simhash, token_counts, token_files, vectors, web_text
+from estatelens.llm import (bpe, decontamination, exact_copies, language, licences, pii, simhash, token_counts, token_files, vectors,
+                            web_text)
 from estatelens.llm.storage import run_folder
 from estatelens.sources.tables import read_table
 
@@ -77,3 +78,8 @@ def document_licences(spark: SparkSession, tables: str) -> DataFrame:
     """Licence notices in documents."""
     docs = read_table(spark, tables, "documents")
     return licences.find_licences(docs, licences.train(docs))
+
+
+def document_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents with equal texts, and the one of each that stays."""
+    return exact_copies.find_copies(read_table(spark, tables, "documents"))
