@@ -9,7 +9,6 @@ with and its test MAE, so scoring encodes exactly as training did.
 from __future__ import annotations
 
 import json
-import uuid
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
@@ -19,14 +18,13 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators import forest_search
 from estatelens.operators.features import FeatureSpec
 from estatelens.schema import FEATURE_COLUMNS
 from estatelens.session import ensure_checkpoint_dir
 
 SEED = 42
-# Spark trees bin continuous features; more bins resolve sizes finely.
-MAX_BINS = 128
+# Spark trees bin continuous features. More bins cost time in proportion and do not improve the held-out scores.
+MAX_BINS = 32
 # The deepest tree Spark grows; stands in for "unlimited depth".
 DEEPEST = 30
 FOLDS = 5
@@ -41,6 +39,9 @@ CHECKPOINT_EVERY = 10
 GRID_TREES = [50, 100, 200]
 GRID_DEPTHS = [None, 10, 20]
 GRID_MIN_SPLIT = [2, 5, 10]
+PARALLEL_FITS = 8
+# Depths and split sizes that the modelling job compares on every fold.
+FINALISTS = 3
 
 
 def min_instances_for_split(min_split: int) -> int:
@@ -68,7 +69,7 @@ def random_forest(trees: int = 100, depth: int | None = None, min_split: int = 2
 
 
 # Boosting fits the few prices near zero exactly if leaves may hold single rows.
-BOOSTED_LEAF_ROWS = 60
+BOOSTED_LEAF_ROWS = 200
 
 
 def boosted_trees() -> GBTRegressor:
@@ -117,28 +118,56 @@ class TuningResult:
     model: PipelineModel
 
 
+def held_out_r2(model: PipelineModel, rows: DataFrame, trees: list[int]) -> list[float | None]:
+    """R² of ``label`` on ``rows`` for the forests of the first so many trees of ``model``.
+
+    A forest predicts the mean of its trees, and its first trees are a smaller forest.
+    """
+    forest, scored = last_stage(model), model.transform(rows)
+    estimates, names = {len(forest.trees): F.col("prediction")}, []
+    for i, tree in enumerate(forest.trees[:max((n for n in trees if n not in estimates), default=0)]):
+        names.append(f"tree_{i}")
+        scored = tree.setPredictionCol(names[-1]).transform(scored)
+    for n in set(trees) - set(estimates):
+        estimates[n] = sum(map(F.col, names[:n]), F.lit(0.0)) / n
+    total = F.regr_syy("label", "label")
+    row = scored.agg(*[F.when(total > 0, 1 - F.sum((F.col("label") - estimates[n]) ** 2) / total) for n in trees]).first()
+    return list(row)
+
+
 def tune_random_forest(train: DataFrame, trees=GRID_TREES, depths=GRID_DEPTHS, min_splits=GRID_MIN_SPLIT,
-                       parallelism: int = FOLDS) -> TuningResult:
+                       finalists: int | None = None, parallelism: int = PARALLEL_FITS) -> TuningResult:
     """Grid search by 5-fold cross-validated R² of the label; refit the best.
 
-    ``train`` must carry a ``fold`` column (see ``fold_column``). One deep
-    forest per fold gives the score of every setting (see ``forest_search``).
+    ``train`` must carry a ``fold`` column (see ``fold_column``). For each fold,
+    depth and split size the largest forest is fitted once; the smaller ones
+    are its first trees. A forest keeps its fitted trees on the driver, so only
+    ``parallelism`` of them exist at a time. With ``finalists``, all depths and
+    split sizes are scored on the first fold and only that many of them on the
+    others; the scores of the rest are left out.
     """
-    spark = train.sparkSession
-    settings = [(t, d, s) for t in trees for d in depths for s in min_splits]
-    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/forest-search-{uuid.uuid4().hex}"
-
-    def score(fold: int) -> list[float | None]:
-        model = fit(random_forest(max(trees)), train.where(F.col("fold") != fold))
-        nodes = forest_search.read_trees(model, f"{folder}/{fold}", spark)
-        return forest_search.held_out_r2(train.where(F.col("fold") == fold), nodes, settings, list(FEATURE_COLUMNS))
-
-    folds = [r["fold"] for r in train.select("fold").distinct().collect()]  # FOLDS at most
-    with ThreadPool(min(parallelism, max(len(folds), 1))) as pool:
-        by_fold = pool.map(score, sorted(folds))
-    means = [sum(r for r in column if r is not None) / max(sum(r is not None for r in column), 1) for column in zip(*by_fold)]
-    scores = [(*setting, mean) for setting, mean in zip(settings, means)]
-    best = min(scores, key=lambda r: (-r[3], r[0], DEEPEST + 1 if r[1] is None else r[1], r[2]))[:3]
+    folds = sorted(r["fold"] for r in train.select("fold").distinct().collect())  # FOLDS at most
+
+    def score(task: tuple[tuple[int | None, int], int]) -> list[float | None]:
+        (depth, min_split), fold = task
+        model = fit(random_forest(max(trees), depth, min_split), train.where(F.col("fold") != fold))
+        return held_out_r2(model, train.where(F.col("fold") == fold), list(trees))
+
+    def mean(values: list[float | None]) -> float:
+        known = [v for v in values if v is not None]
+        return sum(known) / max(len(known), 1)
+
+    found = {(d, s): [] for d in depths for s in min_splits}
+    with ThreadPool(parallelism) as pool:
+        for part in ([folds] if finalists is None else [folds[:1], folds[1:]]):
+            tasks = [(limit, fold) for limit in found for fold in part]
+            for (limit, _), by_trees in zip(tasks, pool.map(score, tasks, chunksize=1)):
+                found[limit].append(by_trees)
+            ranked = sorted(found, key=lambda limit: -max(map(mean, zip(*found[limit])), default=0))
+            found = {limit: found[limit] for limit in ranked[:finalists]}
+    scores = [(n, *limit, mean(by_fold)) for limit in found for n, by_fold in zip(trees, zip(*found[limit]))]
+    scores.sort(key=lambda r: (r[0], DEEPEST + 1 if r[1] is None else r[1], r[2]))
+    best = max(scores, key=lambda r: r[3])[:3]  # the first of equal scores: fewer trees, less depth, smaller splits
     return TuningResult(scores, best, fit(random_forest(*best), train))
 
 

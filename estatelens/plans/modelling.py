@@ -152,15 +152,17 @@ def cross_validate_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found
 
 
-def train_price_models(spark: SparkSession, tables_dir: str, tune_parallelism: int = models.FOLDS) -> DataFrame:
+def train_price_models(spark: SparkSession, tables_dir: str, tune_parallelism: int = models.PARALLEL_FITS) -> DataFrame:
     """Fit the four models on training rows (feature spec learned from them
     only), evaluate in price space, save the test-RMSE winner with its own
-    test MAE. Saved models trained on the same rows are reused."""
+    test MAE. Saved models trained on the same rows are reused. The forest's
+    settings are searched by elimination: only the best of the first fold are
+    compared on the others."""
     data, spec = model_input(spark, tables_dir, spec_from_train=True)
     train = _train(data)
 
     def tuned(t):
-        return models.tune_random_forest(t, parallelism=tune_parallelism).model
+        return models.tune_random_forest(t, finalists=models.FINALISTS, parallelism=tune_parallelism).model
 
     fitters = {
         "Linear Regression": (lambda t: models.fit(models.linear_regression(), t), "linear"),

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from estatelens.operators import forest_search, models, regression
+from estatelens.operators import models, regression
 from estatelens.operators.cross_validation import held_out_estimates
 from estatelens.operators.features import FeatureSpec
-from estatelens.plans import modelling
+from estatelens.plans import jobs, modelling
 from estatelens.schema import FEATURE_COLUMNS
 from estatelens.sources import tables
 
@@ -103,15 +103,15 @@ def test_missing_bundle_stops(spark):
         models.load_bundle(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/none")
 
 
-def test_cut_forest_equals_a_forest_fitted_at_that_depth(spark):
+def test_scores_of_smaller_forests_come_from_their_own_trees(spark):
     df = spark.createDataFrame(_feature_rows(300), ["seq"] + FEATURE_COLUMNS + ["label"]).coalesce(1).cache()
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    trees = forest_search.read_trees(models.fit(models.random_forest(trees=6), df), folder + "/deep", spark)
-    for depth in (1, 4, None):
-        r2, = forest_search.held_out_r2(df, trees, [(6, depth, 2)], FEATURE_COLUMNS)
-        direct = models.fit(models.random_forest(trees=6, depth=depth), df).transform(df)
-        expected = direct.selectExpr("1 - sum(pow(label - prediction, 2)) / regr_syy(label, label)").first()[0]
-        assert r2 == pytest.approx(expected, abs=1e-9)
+    model = models.fit(models.random_forest(trees=6), df)
+    whole, some = models.held_out_r2(model, df, [6, 2])
+    rows = models.assembler().transform(df).select("features", "label").collect()
+    y = np.array([r.label for r in rows])
+    by_tree = np.array([[tree.predict(r.features) for r in rows] for tree in models.last_stage(model).trees])
+    for found, n in ((whole, 6), (some, 2)):
+        assert found == pytest.approx(1 - ((y - by_tree[:n].mean(axis=0)) ** 2).sum() / ((y - y.mean()) ** 2).sum(), abs=1e-9)
 
 
 def test_tuning_scores_every_setting_and_refits_the_best(spark):
@@ -119,6 +119,53 @@ def test_tuning_scores_every_setting_and_refits_the_best(spark):
     found = models.tune_random_forest(df, trees=[2, 6], depths=[None, 3], min_splits=[2, 10])
     assert len(found.scores) == 8 and found.best == max(found.scores, key=lambda r: r[3])[:3]
     assert len(models.last_stage(found.model).trees) == found.best[0]
+    some = models.tune_random_forest(df, trees=[2, 6], depths=[1, 3], min_splits=[2], finalists=1)
+    assert {r[1] for r in some.scores} == {3} and set(some.scores) <= set(
+        models.tune_random_forest(df, trees=[2, 6], depths=[3], min_splits=[2]).scores)
+
+
+def test_boosted_trees_beat_a_constant_price(spark, sf001):
+    data, _ = modelling.model_input(spark, sf001)
+    train, test = (data.where(F.col("split") == part).cache() for part in ("train", "test"))
+    boosted, linear = (models.fit(e, train) for e in (models.boosted_trees(), models.linear_regression()))
+
+    def r2(df, actual, predicted):
+        return df.select((1 - F.sum((actual - predicted) ** 2) / F.regr_syy(actual, actual))).first()[0]
+
+    label, price, log_estimate = F.col("label"), F.col("price_millions"), F.col("prediction")
+    constant = F.exp(F.lit(train.agg(F.avg("label")).first()[0]))
+    assert r2(boosted.transform(test), price, F.exp(log_estimate)) > r2(test, price, constant)
+    assert r2(boosted.transform(train), label, log_estimate) > r2(linear.transform(train), label, log_estimate)
+
+
+def test_models_are_trained_saved_and_used_for_requests(spark, sf0001):
+    metrics = {(r.model, r.split): r for r in modelling.train_price_models(spark, sf0001).collect()}
+    assert len(metrics) == 8 and all(np.isfinite([r.mae, r.rmse, r.r2]).all() for r in metrics.values())
+    best = min((r for r in metrics.values() if r.split == "test"), key=lambda r: r.rmse)
+    assert {r.model for r in metrics.values() if r.winner} == {best.model}
+    path = tables.output(spark, sf0001, "models", "winner")
+    model, spec, saved = models.load_bundle(spark, path)
+    assert saved["model"] == best.model and saved["mae"] == pytest.approx(best.mae, rel=1e-9)
+    test = modelling.model_input(spark, sf0001, spec_from_train=True)[0].where(F.col("split") == "test")
+    again = models.predict_millions(model, test).agg(F.avg(F.abs(F.col("price_millions") - F.col("predicted")))).first()[0]
+    assert again == pytest.approx(best.mae, rel=1e-9) and spec.locations
+
+    estimates = {r.request_id: r for r in modelling.score_price_requests(spark, sf0001).collect()}
+    accepted = {r.request_id for r in jobs.run_validate_requests(spark, sf0001).where("reject_reason IS NULL").collect()}
+    assert set(estimates) == accepted
+    assert all(r.upper - r.estimate == pytest.approx(best.mae * 1e6) and r.model == best.model for r in estimates.values())
+
+
+def test_baseline_job_reports_both_spaces_and_saves_its_model(spark, sf0001):
+    rows = {(r.space, r.split): r for r in modelling.baseline_price_model(spark, sf0001).collect()}
+    assert set(rows) == {(space, split) for space in ("log", "price") for split in ("train", "test")}
+    data, _ = modelling.model_input(spark, sf0001)
+    train = data.where(F.col("split") == "train").toPandas()
+    x, y = np.column_stack([np.ones(len(train)), train[FEATURE_COLUMNS]]), train["label"].to_numpy()
+    errors = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
+    assert rows["log", "train"].rmse == pytest.approx(np.sqrt((errors ** 2).mean()), rel=1e-6)
+    _, _, saved = models.load_bundle(spark, tables.output(spark, sf0001, "models", "baseline_linear"))
+    assert saved["mae"] == pytest.approx(rows["price", "test"].mae)
 
 
 def test_held_out_estimates_match_fits_on_the_other_folds(spark):
