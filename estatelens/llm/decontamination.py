@@ -24,6 +24,7 @@ from estatelens.llm.chunks import Memo, cut, ragged, slices
 
 #: Characters of benchmark text that are sent to every task at once; a larger benchmark takes several passes.
 BLOCK_CHARS = 32_000_000
+PAIRS = 1_000_000  # pairs of matching places that are held at once
 
 _WORDS = re.compile(r"[^\W_]+")
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2 ** 64
@@ -77,20 +78,35 @@ def _matches(text, item, used_text, used_item, size) -> list[tuple[int, int, int
     open_a, open_b = (np.flatnonzero(sums[size:] == sums[:-size]) for sums in (_sums(used_text), _sums(used_item)))
     order = open_b[np.argsort(b[open_b], kind="stable")]
     low, high = np.searchsorted(b[order], a[open_a]), np.searchsorted(b[order], a[open_a], side="right")
-    n = high - low
-    i = np.repeat(open_a, n)
-    j = order[np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)]
-    # Of matches that continue one another only the first is extended.
-    before = (i > 0) & (j > 0)
-    before[before] = ((text[i[before] - 1] == item[j[before] - 1]) & ~used_text[i[before] - 1] & ~used_item[j[before] - 1])
-    out = []
-    for i, j in zip(i[~before].tolist(), j[~before].tolist()):
+    out, longest = [], size
+    for i, j in _starts(text, item, used_text, used_item, open_a, order, low, high - low):
         most = min(len(text) - i, len(item) - j)
+        if most < longest:
+            continue
         ends = (text[i:i + most] != item[j:j + most]) | used_text[i:i + most] | used_item[j:j + most]
-        n = int(np.argmax(ends)) if ends.any() else most
-        if n >= size:
+        n = int(ends.argmax()) if ends.any() else most
+        if n > longest:
+            out, longest = [], n
+        if n == longest:
             out.append((n, i, j))
-    return sorted(out, key=lambda m: (-m[0], m[1], m[2]))
+            if n == len(item):  # nothing is left for others
+                break
+    return sorted(out, key=lambda m: (m[1], m[2]))
+
+
+def _starts(text, item, used_text, used_item, places, order, low, n) -> Iterator[tuple[int, int]]:
+    """Where matches begin. Of matches that continue one another only the first counts.
+
+    Place ``k`` of the text matches the item at ``n[k]`` places from ``order[low[k]]`` on. Pairs of repeated words are many,
+    so they are made for a part of the text at a time.
+    """
+    part = (np.cumsum(n) - n) // PAIRS
+    for places, low, n in zip(*(np.split(x, np.flatnonzero(np.diff(part)) + 1) for x in (places, low, n))):
+        i = np.repeat(places, n)
+        j = order[np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)]
+        before = (i > 0) & (j > 0)
+        before[before] = ((text[i[before] - 1] == item[j[before] - 1]) & ~used_text[i[before] - 1] & ~used_item[j[before] - 1])
+        yield from zip(i[~before].tolist(), j[~before].tolist())
 
 
 def _hash_words(chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

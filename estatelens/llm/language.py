@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.chunks import Memo, cut, slices
+from estatelens.llm.columns import unused
+from estatelens.llm.sampling import drawn_part
 
 #: Labelled rows that are fitted, and characters of each. They bound what reaches the driver.
 TRAIN_ROWS, TRAIN_CHARS = 2500, 1000
@@ -29,12 +31,18 @@ LEXICON_WORDS = 3000
 BUCKETS = 1 << 17
 UNDETERMINED = "und"
 
-_WORDS = re.compile(r"[^\W\d_]+")
+#: Scripts without spaces have whole clauses in a run of letters; each piece of it is judged like a word.
+_WORDS = re.compile(r"[^\W\d_]{1,40}")
+
+
+def words_of(text: str) -> list[str]:
+    """Runs of letters in pieces of up to 40; signs such as ``²`` or ``½`` alone are none."""
+    return [w for w in _WORDS.findall(text) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def features(word: str, lexicon: set[str]) -> list[int]:
     """Hashed features of a lower-case word."""
-    edged = f"<{word[:40]}>"
+    edged = f"<{word}>"
     found = [f"p{word[:n]}" for n in (1, 2, 3)] + [f"s{word[-n:]}" for n in (1, 2, 3, 4)]
     found += [edged[i:i + 3] for i in range(len(edged) - 2)] + ([f"w{word}"] if word in lexicon else [])
     return [crc32(f.encode()) % BUCKETS for f in found]
@@ -48,7 +56,7 @@ class LanguageModel:
         self.memo = Memo(self.score)
 
     def score(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words = [_WORDS.findall(c.decode("utf-8", "replace").lower()) for c in chunks]
+        words = [words_of(c.decode("utf-8", "replace").lower()) for c in chunks]
         found = [features(w, self.lexicon) for ws in words for w in ws]
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         scores = np.zeros((len(found), len(self.labels)), np.float32)
@@ -61,7 +69,7 @@ class LanguageModel:
 
     def words(self, text: str) -> list[tuple[str, str]]:
         """Each word with its most likely language."""
-        found = [w.encode() for w in _WORDS.findall(text)]
+        found = [w.encode() for w in words_of(text)]
         _, scores = self.score(found)
         chance, _ = forward_backward(scores, np.array([0, len(scores)]), self.transitions)
         return [(w.decode(), self.labels[i]) for w, i in zip(found, chance.argmax(axis=1))]
@@ -124,7 +132,7 @@ def fit(texts: list[str], langs: list[str], rounds: int = 3, seed: int = 7) -> L
     by joining runs of 5 to 40 words from documents drawn at random.
     """
     labels = sorted(set(langs))
-    words = [_WORDS.findall(t.lower()) for t in texts]
+    words = [words_of(t.lower()) for t in texts]
     lexicon = {w for w, _ in Counter(w for ws in words for w in set(ws)).most_common(LEXICON_WORDS)}
     rng = np.random.default_rng(seed)
     runs = []
@@ -184,11 +192,12 @@ def shares(sizes: dict[str, int], most: int, least: int) -> dict[str, int]:
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> LanguageModel | None:
     """A model of labelled rows that are not held out; None if there are none.
 
-    About ``TRAIN_ROWS`` rows are drawn, some of every language, and ``TRAIN_CHARS`` characters of each used.
+    About ``TRAIN_ROWS`` rows are drawn, some of every language, and ``TRAIN_CHARS`` characters of each used,
+    from a place in the text that is drawn too.
     A repeated row counts once.
     """
     rows = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull() & ~held_out(doc_id))
-    rows = rows.select(F.substring(text, 1, TRAIN_CHARS).alias("text"), F.col(lang).alias("lang"),
+    rows = rows.select(drawn_part(F.col(text), TRAIN_CHARS).alias("text"), F.col(lang).alias("lang"),
                        F.xxhash64(doc_id, text, F.lit(0)).alias("place"))
     found = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min("place").alias("first")).collect()  # a row for each label
     if not found:
@@ -208,8 +217,8 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", k
     there is no model. Columns of these names are replaced; repeated rows stay.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c not in ("lang_pred", "score")]
-    source = docs.select(F.col(text).alias("_text"), *keep)
-    schema = source.select(*keep).schema.add("lang_pred", "string").add("score", "double")
+    source = docs.select(F.col(text).alias(unused(docs, "_text")), *keep)
+    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
     shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS x labels weights
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,8 @@ A logistic regression over single words and word pairs scores every paragraph
 and for *unknown*, ordinary text. Paragraphs end at lines without words, so a
 notice may run over several lines. Its probabilities are calibrated on paragraphs kept
 from the fit. A predicted family counts only if the paragraph also holds most
-words of one of its notices in their order.
+words of one of its notices in their order, and the very words that set that licence
+apart from its kin.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.chunks import Memo, cut, ragged, slices
-from estatelens.llm.sampling import draw
+from estatelens.llm.sampling import draw, drawn_part
 
 #: Usual notices of each family.
 NOTICES = {
@@ -30,11 +31,32 @@ NOTICES = {
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
             "Licensed under the BSD License", "SPDX-License-Identifier: BSD-3-Clause"],
     "CC-BY": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA": ["Licensed under CC BY-SA 4.0",
+                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-ND": ["Licensed under CC BY-ND 4.0",
+                 "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA": ["Licensed under CC BY-NC-SA 4.0",
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-NC-ND": ["Licensed under CC BY-NC-ND 4.0",
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3",
+                 "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+                 "SPDX-License-Identifier: AGPL-3.0-or-later"],
+    "EPL-2.0": ["Licensed under the Eclipse Public License 2.0", "SPDX-License-Identifier: EPL-2.0",
+                "made available under the terms of the Eclipse Public License 2.0"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2",
+                "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2",
+                "SPDX-License-Identifier: GPL-2.0-or-later"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
                 "it under the terms of the GNU General Public License as published by the Free Software Foundation",
                 "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "ISC": ["Licensed under the ISC License", "SPDX-License-Identifier: ISC",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"],
+    "LGPL": ["This work is licensed under the GNU Lesser General Public License, version 3",
+             "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+             "SPDX-License-Identifier: LGPL-3.0-or-later"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License", "SPDX-License-Identifier: MIT",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
@@ -43,13 +65,17 @@ NOTICES = {
                       "Dedicated to the public domain"],
 }
 UNKNOWN = "unknown"
+#: Words that set licences apart. A notice must have the same ones as the text.
+TELLING = """affero agpl apache bsd eclipse epl gpl isc lesser lgpl library mit mozilla mpl nc nd noderivatives noderivs
+    noncommercial sa sharealike""".split()
 
 #: Paragraphs of the corpus that are fitted as unknown, at most; they bound what reaches the driver.
-TRAIN_PARAGRAPHS = 3000
+TRAIN_PARAGRAPHS, TRAIN_CHARS = 3000, 600
 WINDOW, STRIDE = 24, 8  # words of a window, and from one to the next
 SIMILARITY = 0.8
 BUCKETS = 1 << 17
 _LINE = np.uint64(0)
+_AHEAD = 8  # words after a notice in which its version may follow
 _PARTS = re.compile(r"\n|[^\W_]+")
 
 
@@ -61,6 +87,10 @@ def _hashes(words: list[str]) -> list[int]:
     return [0 if w == "\n" else xxhash.xxh64_intdigest(w) | 1 for w in words]
 
 
+_TELLING, _VERSION = set(_hashes(TELLING)), set(_hashes(["version", "v"]))
+_NUMBERS = {str(n): _hashes([str(n)])[0] for n in range(1, 10)}
+
+
 def _hash_chunks(chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return ragged((_hashes(_PARTS.findall(c.decode("utf-8", "replace").lower())) for c in chunks), np.uint64)
 
@@ -84,6 +114,20 @@ def match(words: list, notice: list) -> tuple[float, int, int]:
     return sum(b.size for b in blocks) / max(len(notice), 1), begin, min(b.a for b in blocks if b.a >= begin)
 
 
+def agrees(family: str, notice: list[int], text: list[int]) -> bool:
+    """Whether the hashed ``text`` where a notice was found names that licence: the same telling words and version.
+
+    ``text`` goes on for ``_AHEAD`` words after the notice's length. Families without a version in their name take any.
+    """
+    if _TELLING & set(notice) != _TELLING & set(text[:len(notice) + 2]):
+        return False
+    if not (version := re.search(r"-(\d)\.", family)):
+        return True
+    own = _NUMBERS[version[1]]
+    stated = [b for a, b in zip(text, text[1:]) if a in _VERSION and b in _NUMBERS.values()]
+    return own in stated[:1] if stated else own not in notice or own in text
+
+
 def similarity(words: list, notice: list) -> float:
     return match(words, notice)[0]
 
@@ -141,9 +185,11 @@ class LicenceModel:
         found: dict[tuple[int, int], list] = {}
         for i in np.flatnonzero(best < len(self.families) - 1).tolist():
             own, start = words[starts[i]:ends[i]].tolist(), int(starts[i])
-            (near, begin, first), size = max((match(own, _hashes(n)), len(n)) for n in self.notices[self.families[best[i]]])
-            if near >= SIMILARITY:
-                text = int(np.searchsorted(at, start, side="right")) - 1
+            family = self.families[best[i]]
+            (near, begin, first), notice = max((match(own, n), n) for n in map(_hashes, self.notices[family]))
+            size, text = len(notice), int(np.searchsorted(at, start, side="right")) - 1
+            around = words[max(start + begin, at[text]):min(start + begin + size + _AHEAD, at[text + 1])].tolist()
+            if near >= SIMILARITY and agrees(family, notice, around):
                 found.setdefault((text, int(best[i])), []).append(
                     (near, float(chance[i, best[i]]), start + begin, start + begin + size, int(lines[start + first] - first_lines[text])))
         for (text, family), hits in found.items():
@@ -207,10 +253,11 @@ def fit(paragraphs: list[str], seed: int = 5) -> LicenceModel:
 
 
 def train(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> LicenceModel:
-    """A model whose unknown class is fitted on one line of each of at most ``TRAIN_PARAGRAPHS`` drawn documents."""
+    """A model whose unknown class is fitted on ``TRAIN_CHARS`` characters of one line of each of at most
+    ``TRAIN_PARAGRAPHS`` documents, all drawn by hash."""
     lines = F.split(F.col(text), "\n")
     line = F.element_at(lines, (F.pmod(F.xxhash64(text), F.size(lines)) + 1).cast("int"))
-    drawn = draw(docs.where(F.length(text) > 0), TRAIN_PARAGRAPHS, doc_id).select(F.substring(line, 1, 600).alias("line"))
+    drawn = draw(docs.where(F.length(text) > 0), TRAIN_PARAGRAPHS, doc_id).select(drawn_part(line, TRAIN_CHARS).alias("line"))
     return fit(sorted(drawn.toPandas()["line"]))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from math import sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,3 +19,8 @@ def draw(rows: DataFrame, most: int, key: str, seed: int = 0) -> DataFrame:
         return rows
     share = max(most - 4 * sqrt(most), 1) / total
     return rows.where(F.xxhash64(key, F.lit(seed)) < int((2 * share - 1) * 2**63)).limit(most)
+
+
+def drawn_part(text: Column, most: int) -> Column:
+    """``most`` characters of a text from a place drawn by its hash; the whole text if it is no longer."""
+    return F.substring(text, (F.pmod(F.xxhash64(text), F.greatest(F.length(text) - most, F.lit(0)) + 1) + 1).cast("int"), F.lit(most))

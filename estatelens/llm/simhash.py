@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.chunks import slices
+from estatelens.llm.columns import unused
 from estatelens.llm.components import components
 from estatelens.llm.storage import written
 
@@ -149,4 +150,5 @@ def keep_one(docs: DataFrame, bits: int = 3, shingle: int = 3, text: str = "text
     surplus = (near_duplicates(docs, bits, shingle, text, doc_id).where("doc_id <> component_id")
                .select(F.col("doc_id").alias(doc_id)).distinct())
     unnamed = F.when(F.col(doc_id).isNull(), F.monotonically_increasing_id())
-    return docs.join(surplus, doc_id, "left_anti").withColumn("_row", unnamed).dropDuplicates([doc_id, "_row"]).drop("_row")
+    row = unused(docs, "_row")
+    return docs.join(surplus, doc_id, "left_anti").withColumn(row, unnamed).dropDuplicates([doc_id, row]).drop(row)

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from estatelens.llm.bpe import read_definition
 from estatelens.llm.chunks import slices
-from estatelens.llm.storage import exists, run_folder
+from estatelens.llm.columns import unused
+from estatelens.llm.storage import exists, run_folder, written
 from estatelens.llm.tokenizer import TextEncoder, splits_at_spaces
 
+MOST_BROADCAST = 1_000_000  # digests, of 32 bytes each
 CACHE_SCHEMA = "content binary, n_tokens long, tokenizer string"
 
 
@@ -45,7 +47,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str | None =
     version = sha256(definition.encode()).hexdigest()
     spaces_alike = splits_at_spaces(definition) and '"behavior":"Removed"' in definition.replace(" ", "")
     cache_path = cache_path or run_folder(spark, "token-counts")
-    docs = docs.drop(*(c for c in ("n_bytes", "n_tokens", "over_limit", "_content") if c != text))
+    docs = docs.drop(*(c for c in ("n_bytes", "n_tokens", "over_limit") if c != text))
+    key = unused(docs, "_content")
 
     def known() -> DataFrame:
         if not exists(spark, cache_path):
@@ -53,13 +56,16 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str | None =
         cache = spark.read.schema(CACHE_SCHEMA).parquet(cache_path).where(F.col("tokenizer") == version)
         return cache.groupBy("content").agg(F.first("n_tokens").alias("n_tokens"))
 
-    # One row stands for each missing content. Only digests and row numbers are grouped;
-    # texts are first cut down to one per content within each task, so that copies of one
-    # text, however many, never meet in one place.
     texts = docs.select(_content(F.col(text), spaces_alike).alias("content"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
-    missing = (texts.groupBy("content").agg(F.first("text").alias("text"))
-               .join(known().select("content"), "content", "left_anti"))
+    if exists(spark, cache_path):
+        # What is missing is found from digests alone. If it is little, texts are cut down to it before any is shuffled.
+        absent = written(texts.select("content").distinct().join(known(), "content", "left_anti"), "missing-contents")
+        few = absent.count() <= MOST_BROADCAST
+        texts = texts.join(F.broadcast(absent) if few else absent, "content", "left_semi")
+    # One text stands for each missing content: one per content leaves each task, so that copies
+    # of a text, however many, never meet in one place.
+    missing = texts.groupBy("content").agg(F.first("text").alias("text"))
     shared = spark.sparkContext.broadcast(TextEncoder(definition))  # one vocabulary file
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +79,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str | None =
     (missing.mapInArrow(encode, "content binary, n_tokens long").withColumn("tokenizer", F.lit(version))
      .write.mode("append").partitionBy("tokenizer").parquet(cache_path))
     size = F.octet_length(F.coalesce(F.col(text), F.lit(""))).cast("long")
-    keyed = docs.withColumns({"n_bytes": size, "_content": _content(F.col(text), spaces_alike)})
-    counts = known().withColumnRenamed("content", "_content")
-    return (keyed.join(counts, "_content", "left").drop("_content")
+    keyed = docs.withColumns({"n_bytes": size, key: _content(F.col(text), spaces_alike)})
+    counts = known().withColumnRenamed("content", key)
+    return (keyed.join(counts, key, "left").drop(key)
             .withColumn("over_limit", F.col("n_tokens") > limit))

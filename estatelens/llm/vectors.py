@@ -6,8 +6,8 @@ lie in different directions (robust pruning) and to a few far ones. The shards'
 adjacency lists are united into one flat graph. A search walks greedily from a
 shard's medoid towards its query and, once in range, expands every vector in
 range. What it finds is verified in double precision. Recall is audited against
-brute force on drawn queries, and the overlap grows until it is met. If it never
-is, each vector is dealt to every cluster whose border is near enough for a link
+brute force on drawn queries, as many as it takes to see links, and the overlap
+grows until it is met. If it never is, or links are too rare to tell, each vector is dealt to every cluster whose border is near enough for a link
 to cross it, and shards are compared in full, which finds every link.
 
 A cluster larger than a shard is split into several, and every query of the
@@ -37,7 +37,8 @@ log = logging.getLogger(__name__)
 SHARD_ROWS = 4000
 MOST_CLUSTERS = 4096
 SAMPLE_PER_CLUSTER = 40  # vectors that fit the centres, at most MOST_CLUSTERS times this in all
-AUDIT_QUERIES = 200
+#: The audit draws more queries, ten times as many each time, until they have this many links.
+AUDIT_QUERIES, MOST_AUDIT_QUERIES, AUDIT_LINKS = 200, 20_000, 200
 DEGREE, CANDIDATES, SLACK, BEAM = 24, 64, 1.2, 24
 NODES = "id long, v array<double>, weight long"
 
@@ -262,25 +263,37 @@ def _search(index: DataFrame, threshold: float, full: bool) -> DataFrame:
         lambda table: _search_shard(table, threshold, full), "id long, links long, root long")
 
 
-def audit_recall(nodes: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the true links of drawn nodes that were found; brute force of those nodes against all."""
-    drawn = draw(nodes, AUDIT_QUERIES, "id", seed=1).select("id", "v").toArrow()
+def audit_recall(nodes: DataFrame, total: int, links: DataFrame, threshold: float) -> float | None:
+    """Share of the true links of drawn nodes that were found; None if they have too few links to judge by."""
+    queries = AUDIT_QUERIES
+    while True:
+        found, truth = _audit(nodes, links, threshold, queries)
+        if truth >= AUDIT_LINKS or queries >= total:
+            return found / truth if truth else 1.0
+        if queries >= MOST_AUDIT_QUERIES:
+            return None
+        queries *= 10
+
+
+def _audit(nodes: DataFrame, links: DataFrame, threshold: float, queries: int) -> tuple[int, int]:
+    """Links of drawn nodes that were found, and all that they have, by brute force of those nodes against all."""
+    drawn = draw(nodes, queries, "id", seed=1).select("id", "v").toArrow()
     if not len(drawn):
-        return 1.0
+        return 0, 0
     shared = nodes.sparkSession.sparkContext.broadcast((np.asarray(drawn["id"]), _unit(_matrix(drawn["v"]))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, queries = shared.value
         total = np.zeros(len(ids), np.int64)
         for batch in batches:
-            if len(batch):
-                near = (_unit(_matrix(batch.column(1))) @ queries.T >= threshold) & (np.asarray(batch.column(0))[:, None] != ids)
-                total += (near * np.asarray(batch.column(2))[:, None]).sum(axis=0)
+            for part in (batch.slice(a, 256) for a in range(0, len(batch), 256)):
+                near = (_unit(_matrix(part.column(1))) @ queries.T >= threshold) & (np.asarray(part.column(0))[:, None] != ids)
+                total += np.asarray(part.column(2)) @ near
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total)], ["id", "truth"])
 
     truth = nodes.mapInArrow(count, "id long, truth long").groupBy("id").agg(F.sum("truth").alias("truth"))
     row = links.join(F.broadcast(truth), "id").agg(F.sum(F.least("links", "truth")), F.sum("truth")).first()
-    return row[0] / row[1] if row[1] else 1.0
+    return row[0] or 0, row[1] or 0
 
 
 def near_duplicates(rows: DataFrame, threshold: float = 0.9, vector: str = "embedding", vec_id: str = "vec_id",
@@ -305,15 +318,19 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.9, vector: str = "embe
     if not total:
         return cleaned.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                               F.lit(True).alias("kept"))
-    for overlap in [*range(2, most_overlap + 1), None]:
+    overlaps = [*range(2, most_overlap + 1), None]
+    while overlaps:
+        overlap = overlaps.pop(0)
         found = written(_search(_index(nodes, total, overlap, threshold), threshold, full=overlap is None), "vector-links")
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
         if overlap is None:
             log.info("compared all vectors that may link")
             break
-        recall = audit_recall(nodes, links, threshold)
-        log.info("recall %.4f with vectors in %d clusters each", recall, overlap)
-        if recall >= least_recall:
+        recall = audit_recall(nodes, total, links, threshold)
+        log.info("recall %s with vectors in %d clusters each", recall, overlap)
+        if recall is None:
+            overlaps = [None]
+        elif recall >= least_recall:
             break
     joined = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     labels = (nodes.join(links, "id", "left").join(joined, "id", "left")

@@ -4,8 +4,10 @@ Menus, notices and footers repeat over a site; articles do not. Every page is
 parsed into elements, each element is hashed with all that it holds, and Spark
 counts per host on how many pages a hash occurs. Pages with the same text count
 once, so copies of a page do not make its text a template. Elements that recur on
-many pages of their host are deleted, inside articles too, as are elements that
-HTML or their class names declare not to be content. What holds an ``article`` or
+many pages of their host are deleted, as are elements that HTML or their class names
+declare not to be content. Articles share phrases without being template: in them a
+list or table goes as a whole or not at all, a heading stays with the text below it,
+and only whole class names count. What holds an ``article`` or
 ``main`` is deleted for neither its class names nor its recurrence.
 """
 
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.chunks import slices
+from estatelens.llm.columns import unused
 from estatelens.llm.storage import written
 
 #: An element is template if it occurs on this many pages of its host at least, and on this share of them.
@@ -39,6 +42,8 @@ _BLOCK = frozenset("""address article aside blockquote body dd details div dl dt
     h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 _NEVER = frozenset("nav footer aside form button select dialog menu head".split())
 _CONTENT = frozenset(["article", "main"])
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ITEMS = frozenset("li dt dd tr td th thead tbody tfoot caption".split())
 _WHOLE = frozenset(["#page", "html", "body"])
 #: Words in class names, ids and roles of what is not content.
 _NOT_CONTENT = frozenset("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments
@@ -55,6 +60,7 @@ class Page:
     def __init__(self, html: str):
         self.tags, self.parents, self.skipped, self.inside = ["#page"], [0], [False], [False]
         self.named, self.holds = [False], [False]  # named as no content; holds an article or main
+        self.items = [False]  # within an item of an article's list or table
         self.held: list[list] = [[]]  # what the hash of each element covers
         self.hashes: list[int] = [0]
         self.pieces: list[tuple[int, str | None]] = []  # None: a block begins or ends
@@ -114,7 +120,8 @@ class Page:
                     break
                 self.holds[i] = True
         self.named.append(bool(names) and tag not in _CONTENT and tag not in _WHOLE
-                          and not _NOT_CONTENT.isdisjoint(re.split(r"[^a-z0-9]+", names)))
+                          and not _NOT_CONTENT.isdisjoint(names.split() if inside else re.split(r"[^a-z0-9]+", names)))
+        self.items.append(self.items[parent] or inside and tag in _ITEMS)
         self.holds.append(False)
         self._open.append(len(self.tags))
         self._count[tag] += 1
@@ -141,10 +148,10 @@ class Page:
             self.held[self._open[-1]].append(self.hashes[i])
 
     def _may_be_template(self, i: int) -> bool:
-        """Whether an element is below ``body``, holds anything but no article, and is not part of an article's sentence."""
+        """Whether an element is below ``body``, holds anything but no article, and is not part of an article's sentence or list."""
         tag = self.tags[i]
         return (len(self.held[i]) > 2 and not self.holds[i] and tag not in _WHOLE
-                and (not self.inside[i] or tag in _BLOCK))
+                and (not self.inside[i] or tag in _BLOCK and not self.items[i]))
 
     def template_candidates(self) -> set[int]:
         """Hashes of the elements that are template if they recur."""
@@ -153,9 +160,21 @@ class Page:
     def text(self, template: Set[int] = frozenset()) -> str:
         """Blocks of content joined by line ends, without elements whose hash is in ``template``."""
         skipped = self.skipped[:]
+        heading = [0] * len(skipped)  # the recurring heading of an article that holds an element
         for i in range(1, len(skipped)):
+            recurs = self.hashes[i] in template and self._may_be_template(i)
+            heading[i] = heading[self.parents[i]] or (i if recurs and self.inside[i] and self.tags[i] in _HEADINGS else 0)
             skipped[i] = (skipped[i] or skipped[self.parents[i]] or self.named[i] and not self.holds[i]
-                          or self.hashes[i] in template and self._may_be_template(i))
+                          or recurs and not heading[i])
+        if any(heading):
+            stays, decided = False, {0: False}
+            for i, piece in reversed(self.pieces):
+                if piece and piece.strip():
+                    if heading[i]:
+                        stays = decided.setdefault(heading[i], stays)
+                    else:
+                        stays = not skipped[i]
+            skipped = [s or bool(h) and not decided.get(h, False) for s, h in zip(skipped, heading)]
         blocks, block = [], []
         for i, piece in [*self.pieces, (0, None)]:
             if piece is None:
@@ -209,10 +228,12 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> Data
     they must. Columns of these names are replaced; repeated rows stay.
     """
     kept = [c for c in pages.columns if c not in (html, "text", "n_chars")]
-    templates = written(site_templates(pages, html, url), "site-templates").withColumnRenamed("host", "_host")
-    source = (pages.withColumn("_host", host(url)).join(templates, "_host", "left")
-              .select(F.col(html).alias("_html"), F.col("template").alias("_template"), *kept))
-    schema = source.select(*kept).schema.add("text", "string").add("n_chars", "long")
+    site, template = unused(pages, "_host"), unused(pages, "_template")
+    templates = written(site_templates(pages, html, url), "site-templates").select(
+        F.col("host").alias(site), F.col("template").alias(template))
+    source = (pages.withColumn(site, host(url)).join(templates, site, "left")
+              .select(F.col(html).alias(unused(pages, "_html")), template, *kept))
+    schema = pages.select(*kept).schema.add("text", "string").add("n_chars", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

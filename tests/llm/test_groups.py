@@ -75,3 +75,14 @@ def test_vector_links_across_many_clusters_are_complete(spark, monkeypatch):
     found = {r.vec_id: r.n_links for r in near_vectors(rows, least_recall=1.0, most_overlap=2).collect()}
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     assert [found[i] for i in range(900)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
+def test_rare_links_are_found_too(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD_ROWS", 200)
+    x = np.random.default_rng(8).normal(size=(6000, 12))
+    x[5900:] = x[:100] + np.random.default_rng(9).normal(size=(100, 12)) * 0.3
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_vectors(rows).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    truth = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert 0 < truth.sum() < 1000 and sum(found.values()) >= 0.95 * truth.sum()
