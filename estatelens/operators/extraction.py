@@ -55,6 +55,26 @@ def crawl_bounds(parsed_index: DataFrame) -> DataFrame:
     return parsed_index.where(end.isNull() | (F.col("page_num") < end))
 
 
+def pages_to_fetch(pages: DataFrame, parsed_index: DataFrame, cards: DataFrame) -> DataFrame:
+    """What the next crawl has to fetch: index pages below the crawl's end and linked detail pages without any success.
+
+    ``parsed_index`` tells where the crawl ends, ``cards`` which detail pages are linked. A page that was fetched has its
+    ``attempts`` and ``last_status``; one that never was has 0 and null.
+    """
+    def attempts(kind: str, key: str) -> DataFrame:
+        return (pages.where((F.col("kind") == kind) & F.col(key).isNotNull()).groupBy(key)
+                .agg(F.max(successful()).alias("succeeded"), F.count("*").alias("attempts"),
+                     F.max_by("status", "page_id").alias("last_status"), F.max_by("url", "page_id").alias("last_url")))
+
+    end = parsed_index.where(F.col("card_count") == 0).select(F.min("page_num")).scalar()
+    index = (attempts("index", "page_num").where(~F.col("succeeded") & (end.isNull() | (F.col("page_num") < end)))
+             .select(F.lit("index").alias("kind"), "page_num", F.col("last_url").alias("url"), "attempts", "last_status"))
+    detail = (cards.groupBy("url").agg(F.min("page_num").alias("page_num")).join(attempts("detail", "url"), "url", "left")
+              .where(~F.coalesce("succeeded", F.lit(False)))
+              .select(F.lit("detail").alias("kind"), "page_num", "url", F.coalesce("attempts", F.lit(0)).alias("attempts"), "last_status"))
+    return index.unionByName(detail)
+
+
 def card_rows(kept_pages: DataFrame) -> DataFrame:
     """One row per card of the kept pages, with its position on the page."""
     return kept_pages.select("page_id", "page_num", "fetched_at",

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +93,28 @@ def top_amenities(clean: DataFrame, k: int = 10) -> list[str]:
     return vocabulary(amenity_counts(clean), "amenity", [F.desc("mentions"), F.asc("amenity")], k)
 
 
+def amenity_combinations(clean: DataFrame, least_percent: int = 1) -> DataFrame:
+    """Sets of two or more amenities that ``least_percent`` of the listings, and two at least, have together.
+
+    ``lift`` is the share of listings with the whole set over what it would be if
+    amenities were spread by chance. Sets are grown by ``pyspark.ml``'s FP-growth,
+    which shuffles prefixes of listings, not pairs of amenities.
+    """
+    items = clean.select(F.array_distinct(F.coalesce("amenities", F.array().cast("array<string>"))).alias("items"))
+    total = items.count()
+    least = max(2, -(-total * least_percent // 100))
+    if total < least:
+        return clean.sparkSession.createDataFrame([], "amenities array<string>, listings long, share double, lift double")
+    # Half a listing less than the least count, so that rounding cannot raise it.
+    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(items).freqItemsets
+    sets = found.where(F.size("items") > 1).select(F.array_sort("items").alias("amenities"), F.col("freq").alias("listings"))
+    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), (F.col("freq") / total).alias("chance"))
+    return (sets.withColumn("item", F.explode("amenities")).join(single, "item")
+            .groupBy("amenities", "listings").agg(F.product("chance").alias("chance"))
+            .select("amenities", "listings", (F.col("listings") / total).alias("share"),
+                    (F.col("listings") / total / F.col("chance")).alias("lift")))
+
+
 def amenity_price_impact(clean: DataFrame, k: int = 10) -> DataFrame:
     """Median price of listings with and without each top amenity.
 

@@ -178,6 +178,16 @@ def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_history.price_changes(_raw(spark, tables_dir))
 
 
+def repeat_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly price index that follows the same homes between scrapes."""
+    return price_history.repeat_price_index(_raw(spark, tables_dir))
+
+
+def amenity_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of amenities that listings often have together."""
+    return market.amenity_combinations(_clean(spark, tables_dir))
+
+
 def complete_case_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlations of the market dashboard, over listings that have all five values."""
     columns = ["price_millions", "size_sqm", "bedrooms", "bathrooms", "amenity_count"]
@@ -341,6 +351,13 @@ def crawl_page_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("page_num", "page_id", "card_count")
 
 
+def pages_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch list for the next crawl: pages that only failed or were never fetched."""
+    cards, _ = jobs.extracted_cards_and_details(spark, tables_dir)
+    return extraction.pages_to_fetch(tables.read_scraped_pages(spark, tables_dir),
+                                     jobs.run_parse_index_pages(spark, tables_dir, reuse=True), cards)
+
+
 def extract_card_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     cards, _ = jobs.extracted_cards_and_details(spark, tables_dir)
     return cards.select("page_num", "card_pos", "url", "title", "price_text", "location_text",
