@@ -3,13 +3,24 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Directions whose share of the spread is below this are dependent on the others and get no weight of their own.
 DEPENDENT = 1e-10
 
 
+def cross_products(rows: DataFrame, fold: str, columns: list[Column]) -> dict[int, np.ndarray]:
+    """Summed products of every two ``columns`` in each fold. Only these sums reach the driver."""
+    k = len(columns)
+    crossed = rows.select(fold, F.posexplode(F.array(*columns)).alias("_row", "_factor"), F.array(*columns).alias("_columns"))
+    sums = crossed.groupBy(fold, "_row").agg(F.array(*[F.sum(F.col("_factor") * F.col("_columns")[j]) for j in range(k)]).alias("sums"))
+    products: dict[int, np.ndarray] = {}
+    for row in sums.collect():  # k rows for each fold
+        products.setdefault(row[fold], np.zeros((k, k)))[row["_row"]] = row["sums"]
+    return products
+
+
 def held_out_estimates(rows: DataFrame, features: list[str], label: str, fold: str = "fold", out: str = "estimate") -> DataFrame:
     """``rows`` with ``out``: the least-squares fit of ``label`` on ``features`` and an intercept over the
     rows of all other folds. It is null if there are none.
@@ -23,12 +34,8 @@ def held_out_estimates(rows: DataFrame, features: list[str], label: str, fold: s
     centre = {c: spread[f"avg_{c}"] or 0.0 for c in names}
     width = {c: spread[f"stddev_pop_{c}"] or 1.0 for c in names}
     scaled = [F.lit(1.0), *[F.coalesce((F.col(c) - centre[c]) / width[c], F.lit(0.0)) for c in names]]
+    products = cross_products(rows, fold, scaled)
     k = len(scaled)
-    crossed = rows.select(fold, F.posexplode(F.array(*scaled)).alias("_row", "_factor"), F.array(*scaled).alias("_scaled"))
-    sums = crossed.groupBy(fold, "_row").agg(F.array(*[F.sum(F.col("_factor") * F.col("_scaled")[j]) for j in range(k)]).alias("sums"))
-    products: dict = {}
-    for row in sums.collect():  # k rows for each fold
-        products.setdefault(row[fold], np.zeros((k, k)))[row["_row"]] = row["sums"]
     weights = []
     for held in products:
         others = sum((m for f, m in products.items() if f != held), np.zeros((k, k)))

@@ -58,6 +58,23 @@ def number_rows(df: DataFrame, order: list[Column], rank_col: str = "rank", kind
     return numbered.drop("_part", "_offset", "_row_id")
 
 
+def running_count(df: DataFrame, order: list[Column], counted: Column, name: str) -> DataFrame:
+    """Every row of ``df`` with ``name``: how many rows up to and including it, in ``order``, are ``counted``.
+
+    It places rows of one kind among rows of another without pairing them. As in
+    ``number_rows``, a task counts its own part of the sorted rows and adds the count
+    of the parts before it, so ``order`` should tell rows apart.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = (df.orderBy(*order).select("*", counted.cast("long").alias("_one"), F.spark_partition_id().alias("_part"),
+                                        F.monotonically_increasing_id().alias("_row_id")).checkpoint(eager=True))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("_part").agg(F.sum("_one").alias("_n")).select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy("_row_id").rowsBetween(Window.unboundedPreceding, 0)
+    return (tagged.withColumn("_here", F.sum("_one").over(within)).join(F.broadcast(offsets), "_part")  # a row for each part
+            .withColumn(name, F.col("_offset") + F.col("_here")).drop("_one", "_part", "_row_id", "_here", "_offset"))
+
+
 def vocabulary(df: DataFrame, col: str, order: list[Column], k: int) -> list:
     """The first ``k`` values of ``col`` in ``order``, as a Python list.
 

@@ -83,6 +83,13 @@ def run_clean_with_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.publish(clean, tables.output(spark, tables_dir, "clean_listings_with_units"))
 
 
+def current_clean_with_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of ``run_clean_with_units``, made anew only if the raw files or the cleaning rules have changed."""
+    stamp = source_fingerprint(spark, tables.table_path(tables_dir, "raw_listings"))
+    return _written_or_reused(spark, tables.output(spark, tables_dir, "clean_listings_with_units"), stamp,
+                              lambda: run_clean_with_units(spark, tables_dir), reuse=True)
+
+
 def current_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean listings table for the raw listings in ``tables_dir``.
 

@@ -12,6 +12,8 @@ Outputs under the output root:
 * ``price_estimates/``        batch estimates for valid price requests
 * ``held_out_estimates/``     cross-validated estimate of every listing, with
   ``held_out_metrics/`` per fold and, with a null fold, overall
+* ``price_range_model/``      model and error quantiles behind the price ranges,
+  with ``price_range_spec/``, and ``price_request_ranges/`` made with them
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from multiprocessing.pool import ThreadPool
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators import cross_validation, evaluation, features, market, models, regression
+from estatelens.operators import cross_validation, evaluation, features, market, models, price_ranges as ranges, regression
 from estatelens.operators.ranking import top_ranked
 from estatelens.plans import jobs
 from estatelens.schema import FEATURE_COLUMNS, MODEL_ORDER
@@ -152,6 +154,29 @@ def cross_validate_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found
 
 
+def _range_features(df: DataFrame) -> DataFrame:
+    """Sizes and counts on a log scale, so that an odd value cannot carry an estimate off."""
+    return df.withColumns({c: F.log1p(F.coalesce(c, F.lit(0.0))) for c in FEATURE_COLUMNS if not c.startswith("loc_")})
+
+
+def price_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A price range for every listing that holds in 68% of cases, from a model and a width that never saw its price.
+
+    The model and widths are saved, and accepted price requests get their ranges from what was saved.
+    """
+    rows = features.modelling_rows(jobs.current_clean_with_units(spark, tables_dir))
+    spec = features.fit_feature_spec(rows)
+    table = _range_features(rows.select("seq", "price_millions", models.fold_column(F.col("url")).alias("fold"),
+                                        F.log("price_millions").alias("label"), *features.feature_columns(spec))).checkpoint()
+    fitted = tables.publish(ranges.fit_ranges(table, FEATURE_COLUMNS), tables.output(spark, tables_dir, "price_range_model"))
+    jobs.write_spec(spark, spec, tables.output(spark, tables_dir, "price_range_spec"))
+    accepted = jobs.run_validate_requests(spark, tables_dir).where("reject_reason is null")
+    asked = _range_features(features.apply_features(accepted, spec, ["request_id"])).withColumn("fold", F.lit(ranges.NEW_HOMES))
+    tables.publish(ranges.apply_ranges(asked, FEATURE_COLUMNS, fitted).select("request_id", "estimate", "lower", "upper"),
+                   tables.output(spark, tables_dir, "price_request_ranges"))
+    return ranges.apply_ranges(table, FEATURE_COLUMNS, fitted).select("seq", "price_millions", "estimate", "lower", "upper")
+
+
 def train_price_models(spark: SparkSession, tables_dir: str, tune_parallelism: int = models.PARALLEL_FITS) -> DataFrame:
     """Fit the four models on training rows (feature spec learned from them
     only), evaluate in price space, save the test-RMSE winner with its own

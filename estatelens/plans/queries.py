@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from estatelens.functions import size as SZ
 from estatelens.functions import text as TX
-from estatelens.operators import cleaning, dedup, evaluation, extraction, features, market, price_history, profile
+from estatelens.operators import (cleaning, comparables, dedup, evaluation, extraction, features, known_market, locations, market, price_history,
+                                  profile)
 from estatelens.operators.ranking import top_ranked
 from estatelens.plans import jobs
 from estatelens.sources import csv_io, dictionary, tables
@@ -188,6 +189,11 @@ def amenity_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.amenity_combinations(_clean(spark, tables_dir))
 
 
+def merge_location_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One name for each location written in several ways."""
+    return locations.merge_spellings(_clean(spark, tables_dir))
+
+
 def complete_case_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlations of the market dashboard, over listings that have all five values."""
     columns = ["price_millions", "size_sqm", "bedrooms", "bathrooms", "amenity_count"]
@@ -305,6 +311,18 @@ def validate_price_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.run_validate_requests(spark, tables_dir)
 
 
+def comparable_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five listings most like the home in each accepted price request."""
+    accepted = jobs.run_validate_requests(spark, tables_dir).where("reject_reason is null")
+    return comparables.comparable_listings(accepted, features.modelling_rows(jobs.current_clean_with_units(spark, tables_dir)))
+
+
+def market_median_at_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median asking price in each request's location, from listings scraped by then."""
+    scraped = jobs.current_clean_with_units(spark, tables_dir).join(_raw(spark, tables_dir).select("seq", "scraped_at"), "seq")
+    return known_market.medians_at_request(jobs.run_validate_requests(spark, tables_dir), scraped)
+
+
 # ------------------------------------------------------- input and output
 
 def export_raw_listings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
