@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from estatelens.operators import cleaning
 from estatelens.schema import CLEAN_COLUMNS
 from estatelens.sources import tables
-from estatelens.streaming.incremental_clean import run_incremental_clean
+from estatelens.streaming.incremental_clean import IncrementalCleaner, run_incremental_clean
 
 
 def _rows(df):
@@ -36,6 +36,14 @@ def test_incremental_clean_matches_batch_with_late_rows_and_restart(spark):
     # Running again with no new input changes nothing.
     again = run_incremental_clean(spark, f"{source}/part=*", state)
     assert _rows(again) == _rows(expected)
+    # One new listing leaves the files of all parts but its own as they were.
+    before = IncrementalCleaner(spark, state).layout()
+    new = raw.join(expected.orderBy("seq").limit(1).select("seq"), "seq").select(
+        *[F.lit({"seq": 10**9, "title": "New home", "url": "new"}[c]).alias(c) if c in ("seq", "title", "url") else c for c in raw.columns])
+    new.write.parquet(f"{source}/part=100")
+    assert _rows(run_incremental_clean(spark, f"{source}/part=*", state)) == _rows(cleaning.clean_listings(raw.unionByName(new)))
+    after = IncrementalCleaner(spark, state).layout()
+    assert len(after.items() - before.items()) == 1 and len(before) > 50
 
 
 def test_every_request_is_answered_once_however_late(spark):
