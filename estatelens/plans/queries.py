@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from estatelens.functions import size as SZ
 from estatelens.functions import text as TX
 from estatelens.operators import (cleaning, comparables, dedup, evaluation, extraction, features, known_market, locations, market, price_history,
-                                  profile)
+                                  profile, same_homes)
 from estatelens.operators.ranking import top_ranked
 from estatelens.plans import jobs
 from estatelens.sources import csv_io, dictionary, tables
@@ -189,6 +189,11 @@ def amenity_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.amenity_combinations(_clean(spark, tables_dir))
 
 
+def same_home_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of listings that advertise one home under different urls, titles or prices."""
+    return same_homes.group_listings(jobs.current_clean_with_units(spark, tables_dir), _raw(spark, tables_dir))
+
+
 def merge_location_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One name for each location written in several ways."""
     return locations.merge_spellings(_clean(spark, tables_dir))
