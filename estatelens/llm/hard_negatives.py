@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelens.llm.storage import run_folder, written
+from estatelens.llm.storage import written
+from estatelens.sources.scratch import run_folder
 
 BLOCK_ANCHORS = 4096  # anchors that one scan compares with all rows; they and their positives are broadcast
 TASK_ROWS = 100_000

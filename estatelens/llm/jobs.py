@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from estatelens.llm import (bpe, decontamination, exact_copies, language, licences, pii, simhash, token_counts, token_files, vectors,
                             web_text)
-from estatelens.llm.storage import run_folder
+from estatelens.sources.scratch import run_folder
 from estatelens.sources.tables import read_table
 
 

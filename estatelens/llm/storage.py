@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.session import ensure_checkpoint_dir
-
-
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new path under the session's checkpoint folder, never used before."""
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+from estatelens.sources.scratch import run_folder
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -19,12 +12,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder that came from :func:`run_folder` in this run."""
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
-
-
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a folder of its own and read back: lineage ends there, and a lost executor costs a reread."""
     path = run_folder(df.sparkSession, name)

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from estatelens.llm.bpe import read_definition
 from estatelens.llm.chunks import slices
 from estatelens.llm.columns import unused
-from estatelens.llm.storage import exists, run_folder, written
+from estatelens.llm.storage import exists, written
 from estatelens.llm.tokenizer import TextEncoder, splits_at_spaces
+from estatelens.sources.scratch import run_folder
 
 MOST_BROADCAST = 1_000_000  # digests, of 32 bytes each
 CACHE_SCHEMA = "content binary, n_tokens long, tokenizer string"

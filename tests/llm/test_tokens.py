@@ -10,10 +10,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from estatelens.llm.bpe import ByteBpe, encode_documents, read_definition
-from estatelens.llm.storage import exists, run_folder
+from estatelens.llm.storage import exists
 from estatelens.llm.token_counts import count_tokens
 from estatelens.llm.token_files import Table, decode_ids, encode_ids, read_token_files, write_token_files
 from estatelens.llm.tokenizer import TextEncoder
+from estatelens.sources.scratch import run_folder
 
 LETTERS = "abcdefghij the  \n\t  in 'sé  ß1 23,.,.!?\x1c\x85日本\U0001f600É"
 
