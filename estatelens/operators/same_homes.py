@@ -21,8 +21,9 @@ ORDERS = [["place", "size_sqm", "bedrooms", "amenities", "seq"], ["amenities", "
 NEIGHBOURS = 10
 # Another advert differs more than a second scrape does, so no field counts as surer than this.
 MOST_ALIKE = 0.95
-# A link must be so many times likelier than one chance match among all listings.
-ODDS = 100
+# Evidence of odds T arises by chance in at most one of T pairs. As n listings form n * n / 2 pairs, a link needs odds of
+# n times this, and then at most one listing in 10,000 has a link by chance, if fields are independent.
+ODDS = 10_000
 
 
 def _described(listings: DataFrame) -> DataFrame:
