@@ -41,6 +41,7 @@ LOOKALIKES = {"а": "a", "с": "c", "ԁ": "d", "е": "e", "һ": "h", "і": "i",
 SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
            "seven": "7", "eight": "8", "nine": "9"}
 _HIDDEN = "­​‌‍⁠﻿"
+_INVISIBLE = re.compile(f"[{_HIDDEN}]")
 
 
 def _one_to_one() -> dict[int, str]:
@@ -63,10 +64,10 @@ _DIGIT_WORD = f"(?:{'|'.join(SPELLED)})"
 _DIGIT_RUN = rf"(?<![^\W_])(?:plus[ -])?{_DIGIT_WORD}(?:[ ,-]{{1,2}}{_DIGIT_WORD}){{2,}}(?![^\W_])"
 _DOT = r"(?:\s{0,2}[\[({<]\s?(?:dot|\.)\s?[\])}>]\s{0,2}|\sdot\s)"
 _DISGUISE = re.compile(
-    rf"(?P<at>\s{{0,2}}[\[({{<]\s?(?:at|@)\s?[\])}}>]\s{{0,2}}|\sat\s(?=[A-Za-z0-9-]{{1,63}}{_DOT}))"
-    rf"|(?P<dot>{_DOT})|(?P<digits>{_DIGIT_RUN})|(?P<hidden>[{_HIDDEN}]+)", re.IGNORECASE)
+    rf"(?P<at>\s{{0,2}}[\[({{<]\s?(?:at|@)\s?[\])}}>]\s{{0,2}}|\sat\s(?=[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+{_DOT}))"
+    rf"|(?P<dot>{_DOT})|(?P<digits>{_DIGIT_RUN})", re.IGNORECASE)
 _SPELLED = re.compile(_DIGIT_RUN)
-_BRACKETED = re.compile(r"[\[({<]\s?(?:at|@)\s?[\])}>]")
+_BRACKETED = re.compile(r"[\[({<]\s?(?:at|@|\.)\s?[\])}>]")
 #: Digit words that are seldom part of other words; a run without them repeats the others.
 _RARE = tuple(w for w in SPELLED if w not in ("one", "oh"))
 _COMMON_PAIR = re.compile(r"o(?:ne|h)[ ,-]{1,2}o(?:ne|h)[ ,-]")
@@ -112,7 +113,7 @@ def plain_spans(text: str) -> dict[str, list[tuple[int, int]]]:
 
 
 def reveal(text: str) -> tuple[str, list[int], list[tuple[int, int, int]]]:
-    """Rewrite disguises.
+    """Rewrite disguises in a text without invisible characters.
 
     Returns the rewritten text, and as two lists of equal length where each
     piece begins in it and what it came from: source start, source end and
@@ -134,7 +135,7 @@ def reveal(text: str) -> tuple[str, list[int], list[tuple[int, int, int]]]:
         if m["digits"]:
             for word in _WORD.finditer(m[0]):
                 put(SPELLED.get(word[0].lower(), "+"), m.start() + word.start(), m.start() + word.end(), 0)
-        elif not m["hidden"]:
+        else:
             put("@" if m["at"] else ".", m.start(), m.end(), 0)
         last = m.end()
     put(text[last:], last, len(text), 1)
@@ -155,7 +156,9 @@ def all_spans(text: str, plain: dict[str, list[tuple[int, int]]] | None = None)
     plain = plain_spans(text) if plain is None else plain
     if not _disguised(text):
         return plain
-    shown, begins, sources = reveal(text)
+    # Invisible characters go first, as they may also stand within the words and brackets of a disguise.
+    kept = [i for i, c in enumerate(text) if c not in _HIDDEN] if _INVISIBLE.search(text) else range(len(text))
+    shown, begins, sources = reveal(text if len(kept) == len(text) else "".join([text[i] for i in kept]))
     found = {}
     for kind, spans in plain_spans(shown).items():
         own = sorted(plain[kind])
@@ -163,6 +166,7 @@ def all_spans(text: str, plain: dict[str, list[tuple[int, int]]] | None = None)
             at, to = bisect_right(begins, start) - 1, bisect_right(begins, end - 1) - 1
             first = sources[at][0] + (start - begins[at]) * sources[at][2]
             last = sources[to][0] + end - begins[to] if sources[to][2] else sources[to][1]
+            first, last = kept[first], kept[last - 1] + 1
             near = bisect_right(own, (first, len(text))) - 1
             if near < 0 or own[near][1] < last:
                 found.setdefault(kind, []).append((first, last))

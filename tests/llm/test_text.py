@@ -88,6 +88,14 @@ def test_partly_disguised_personal_data_is_masked_whole():
         assert {kind: found for kind, found in pii.all_spans(text).items() if found} == spans
 
 
+def test_disguised_dots_alone_and_split_disguises_are_found():
+    # All addresses and numbers are made up for the test.
+    for text, masked in [("mail ann@example[.]com now", "mail <EMAIL> now"), ("host 10[.]0[.]0[.]7 up", "host <IP> up"),
+                         ("ann (a\u200bt) example d\u200bot org", "<EMAIL>"), ("bob at mail.example dot org", "<EMAIL>"),
+                         ("a list [.] and x(.)y", "a list [.] and x(.)y")]:
+        assert pii.mask_text(text) == masked
+
+
 def test_masking_keeps_rows(spark, odd_docs):
     assert pii.mask_personal_data(odd_docs).collect() == odd_docs.collect()
     assert {(r.doc_id, r.spans) for r in pii.find_personal_data(odd_docs).collect()} == {(i, "") for i in range(1, 11)}
