@@ -14,40 +14,25 @@ from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators.features import FeatureSpec
+from estatelens.operators.forest import ForestRegressor
 from estatelens.schema import FEATURE_COLUMNS
 from estatelens.session import ensure_checkpoint_dir
 
 SEED = 42
 # Spark trees bin continuous features. More bins cost time in proportion and do not improve the held-out scores.
 MAX_BINS = 32
-# The deepest tree Spark grows; stands in for "unlimited depth".
-DEEPEST = 30
 FOLDS = 5
-# Memory for the split statistics of one pass over the data. Forests are
-# grown level by level, and a larger budget handles more nodes per pass,
-# which matters for deep trees; node ids are cached between passes.
-TREE_MEMORY_MB = 2048
-CHECKPOINT_EVERY = 10
 
 # Search grid of the tuned forest: trees x depth (None = unlimited) x the
 # smallest node that may still be split.
 GRID_TREES = [50, 100, 200]
 GRID_DEPTHS = [None, 10, 20]
 GRID_MIN_SPLIT = [2, 5, 10]
-PARALLEL_FITS = 8
-# Depths and split sizes that the modelling job compares on every fold.
-FINALISTS = 3
-
-
-def min_instances_for_split(min_split: int) -> int:
-    """Spark has no minimum split size; a node of at least ``min_split`` rows
-    can only be split when each child keeps about half of them."""
-    return max(1, min_split // 2)
 
 
 def assembler() -> VectorAssembler:
@@ -59,13 +44,8 @@ def linear_regression() -> LinearRegression:
                             regParam=0.0, elasticNetParam=0.0, fitIntercept=True)
 
 
-def random_forest(trees: int = 100, depth: int | None = None, min_split: int = 2) -> RandomForestRegressor:
-    return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=trees,
-                                 maxDepth=DEEPEST if depth is None else depth,
-                                 minInstancesPerNode=min_instances_for_split(min_split),
-                                 featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
-                                 maxBins=MAX_BINS, seed=SEED, maxMemoryInMB=TREE_MEMORY_MB,
-                                 cacheNodeIds=True, checkpointInterval=CHECKPOINT_EVERY)
+def random_forest(trees: int = 100, depth: int | None = None, min_split: int = 2) -> ForestRegressor:
+    return ForestRegressor(list(FEATURE_COLUMNS), trees, depth, min_split, MAX_BINS, SEED)
 
 
 # Boosting fits the few prices near zero exactly if leaves may hold single rows.
@@ -118,55 +98,53 @@ class TuningResult:
     model: PipelineModel
 
 
+def _r2_of_limits(model: PipelineModel, rows: DataFrame, trees: list[int], limits: list[tuple[int | None, int]]) -> list[list[float | None]]:
+    """R² of ``label`` on ``rows`` for each limit of depth and split size and, within it, for the forest of the first so many trees."""
+    scored, total = last_stage(model).estimates(rows, trees, limits), F.regr_syy("label", "label")
+    row = list(scored.agg(*[F.when(total > 0, 1 - F.sum((F.col("label") - F.col("estimate")[i]) ** 2) / total)
+                            for i in range(len(limits) * len(trees))]).first())
+    return [row[i:i + len(trees)] for i in range(0, len(row), len(trees))]
+
+
 def held_out_r2(model: PipelineModel, rows: DataFrame, trees: list[int]) -> list[float | None]:
     """R² of ``label`` on ``rows`` for the forests of the first so many trees of ``model``.
 
     A forest predicts the mean of its trees, and its first trees are a smaller forest.
     """
-    forest, scored = last_stage(model), model.transform(rows)
-    estimates, names = {len(forest.trees): F.col("prediction")}, []
-    for i, tree in enumerate(forest.trees[:max((n for n in trees if n not in estimates), default=0)]):
-        names.append(f"tree_{i}")
-        scored = tree.setPredictionCol(names[-1]).transform(scored)
-    for n in set(trees) - set(estimates):
-        estimates[n] = sum(map(F.col, names[:n]), F.lit(0.0)) / n
-    total = F.regr_syy("label", "label")
-    row = scored.agg(*[F.when(total > 0, 1 - F.sum((F.col("label") - estimates[n]) ** 2) / total) for n in trees]).first()
-    return list(row)
+    return _r2_of_limits(model, rows, trees, [(None, 0)])[0]
 
 
 def tune_random_forest(train: DataFrame, trees=GRID_TREES, depths=GRID_DEPTHS, min_splits=GRID_MIN_SPLIT,
-                       finalists: int | None = None, parallelism: int = PARALLEL_FITS) -> TuningResult:
+                       finalists: int | None = None) -> TuningResult:
     """Grid search by 5-fold cross-validated R² of the label; refit the best.
 
-    ``train`` must carry a ``fold`` column (see ``fold_column``). For each fold,
-    depth and split size the largest forest is fitted once; the smaller ones
-    are its first trees. A forest keeps its fitted trees on the driver, so only
-    ``parallelism`` of them exist at a time. With ``finalists``, all depths and
-    split sizes are scored on the first fold and only that many of them on the
-    others; the scores of the rest are left out.
+    ``train`` must carry a ``fold`` column (see ``fold_column``). The largest
+    forest is fitted once for each fold. Its first trees are the smaller forests,
+    and the upper parts of its trees are those of less depth or larger splits, so it
+    gives the scores of all settings. With ``finalists``, only so many
+    depths and split sizes, the best on the first fold, are compared on the others.
     """
     folds = sorted(r["fold"] for r in train.select("fold").distinct().collect())  # FOLDS at most
 
-    def score(task: tuple[tuple[int | None, int], int]) -> list[float | None]:
-        (depth, min_split), fold = task
-        model = fit(random_forest(max(trees), depth, min_split), train.where(F.col("fold") != fold))
-        return held_out_r2(model, train.where(F.col("fold") == fold), list(trees))
-
     def mean(values: list[float | None]) -> float:
         known = [v for v in values if v is not None]
         return sum(known) / max(len(known), 1)
 
     found = {(d, s): [] for d in depths for s in min_splits}
-    with ThreadPool(parallelism) as pool:
+
+    def score(fold: int) -> list[list[float | None]]:
+        model = fit(random_forest(max(trees)), train.where(F.col("fold") != fold))
+        return _r2_of_limits(model, train.where(F.col("fold") == fold), list(trees), list(found))
+
+    with ThreadPool(FOLDS) as pool:
         for part in ([folds] if finalists is None else [folds[:1], folds[1:]]):
-            tasks = [(limit, fold) for limit in found for fold in part]
-            for (limit, _), by_trees in zip(tasks, pool.map(score, tasks, chunksize=1)):
-                found[limit].append(by_trees)
+            for by_limit in pool.map(score, part, chunksize=1):
+                for limit, by_trees in zip(found, by_limit):
+                    found[limit].append(by_trees)
             ranked = sorted(found, key=lambda limit: -max(map(mean, zip(*found[limit])), default=0))
             found = {limit: found[limit] for limit in ranked[:finalists]}
     scores = [(n, *limit, mean(by_fold)) for limit in found for n, by_fold in zip(trees, zip(*found[limit]))]
-    scores.sort(key=lambda r: (r[0], DEEPEST + 1 if r[1] is None else r[1], r[2]))
+    scores.sort(key=lambda r: (r[0], float("inf") if r[1] is None else r[1], r[2]))
     best = max(scores, key=lambda r: r[3])[:3]  # the first of equal scores: fewer trees, less depth, smaller splits
     return TuningResult(scores, best, fit(random_forest(*best), train))
 

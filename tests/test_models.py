@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from estatelens.operators import models, regression
+from estatelens.operators import forest, models, regression
 from estatelens.operators.cross_validation import held_out_estimates
 from estatelens.operators.features import FeatureSpec
 from estatelens.plans import jobs, modelling
@@ -98,6 +98,23 @@ def test_forest_importances_and_quality(spark):
     assert pred < var
 
 
+def test_trees_grow_deeper_than_thirty_levels():
+    labels = 3.0 ** np.arange(36)  # the largest is split off first, each time
+    bins, rows = np.arange(36)[None], np.ones(36)
+    tree = forest.grow(bins, rows, labels, [36], None, 2)
+    assert forest.walk(tree, bins, [(None, 0)])[0] == pytest.approx(labels)
+    assert len(set(forest.walk(tree, bins, [(30, 0)])[0])) == 31
+    short = forest.grow(bins, rows, labels, [36], 4, 10)
+    assert (forest.walk(short, bins, [(None, 0)]) == forest.walk(tree, bins, [(4, 10)])).all()
+
+
+def test_forests_do_not_depend_on_partitioning(spark):
+    df = spark.createDataFrame(_feature_rows(300), ["seq"] + FEATURE_COLUMNS + ["label"])
+    one, many = (models.last_stage(models.fit(models.random_forest(trees=3), df.repartition(n))).trees for n in (1, 7))
+    for a, b in zip(one, many, strict=True):
+        assert all((a.nodes[k] == b.nodes[k]).all() for k in a.nodes)
+
+
 def test_missing_bundle_stops(spark):
     with pytest.raises(FileNotFoundError):
         models.load_bundle(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/none")
