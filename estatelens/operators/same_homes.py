@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from math import log2
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.text import parse_price_with_units
@@ -19,6 +19,8 @@ ORDERS = [["place", "size_sqm", "bedrooms", "amenities", "seq"], ["amenities", "
           ["created_date", "size_sqm", "bedrooms", "place", "seq"]]
 # Each listing is compared with so many that follow it in each order.
 NEIGHBOURS = 10
+# So many listings that follow one another in an order are compared in one place.
+BLOCK = 1_000
 # Another advert differs more than a second scrape does, so no field counts as surer than this.
 MOST_ALIKE = 0.95
 # Evidence of odds T arises by chance in at most one of T pairs. As n listings form n * n / 2 pairs, a link needs odds of
@@ -42,8 +44,12 @@ def _alike(field: str, a: Column, b: Column) -> Column:
 
 def _neighbours(rows: DataFrame, order: list[Column], reach: int) -> DataFrame:
     """Pairs ``a``, ``b`` of rows that are at most ``reach`` places apart in ``order``."""
-    placed = number_rows(rows, order, "at", "long").select("at", F.struct(*rows.columns).alias("b"))
-    return placed.select(F.col("b").alias("a"), F.explode(F.sequence(F.col("at") + 1, F.col("at") + reach)).alias("at")).join(placed, "at")
+    placed = number_rows(rows, order, "at", "long").select("at", F.struct(*rows.columns).alias("a"))
+    # Rows travel once, to the block of their place; only the first ones of a block go to the block before it too.
+    own, before = F.floor(F.col("at") / BLOCK), F.floor((F.col("at") - reach) / BLOCK)
+    blocks = placed.withColumn("block", F.explode(F.array_distinct(F.array(own, before))))
+    after = Window.partitionBy("block").orderBy("at").rowsBetween(1, reach)
+    return blocks.withColumn("near", F.collect_list("a").over(after)).where(F.col("block") == own).select("a", F.explode("near").alias("b"))
 
 
 def _shares(alike: DataFrame) -> dict[str, float]:
@@ -60,7 +66,7 @@ def group_listings(listings: DataFrame, raw: DataFrame) -> DataFrame:
     at random. Listings are compared with their neighbours in several orders, so work grows
     with the listings however alike they are; equal ones are linked through one another.
     """
-    rows = _described(listings).checkpoint()
+    rows = _described(listings).drop("url").checkpoint()
     scrapes = _described(parse_columns(raw.where("url is not null"), parse_price_with_units))
     same = _shares(successive(scrapes).select(*[_alike(c, F.col(c), F.col(f"previous_{c}")).alias(c) for c in FIELDS]))
 

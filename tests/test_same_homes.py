@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.text import parse_price_with_units
 from estatelens.operators.cleaning import clean_listings
-from estatelens.operators.same_homes import group_listings
+from estatelens.operators.same_homes import BLOCK, _neighbours, group_listings
 from estatelens.schema import RAW_LISTINGS
 
 
@@ -33,3 +33,17 @@ def test_adverts_of_one_home_are_grouped(spark):
     assert {r.adverts for r in found if r.home == 50} == {61} and sum(r["first"] for r in found) == 600
     empty = raw.where(F.lit(False))
     assert group_listings(clean_listings(empty), empty).count() == 0
+
+
+def test_neighbours_are_found_across_blocks_without_a_join_of_rows(spark):
+    rows = spark.range(2 * BLOCK + 5).select((F.col("id") * 3).alias("seq"))
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        near = _neighbours(rows, [F.col("seq")], 10)
+        assert "SortMergeJoin" not in near._jdf.queryExecution().executedPlan().toString()
+        found = sorted((r.a.seq // 3, r.b.seq // 3) for r in near.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    size = 2 * BLOCK + 5
+    assert found == [(i, j) for i in range(size) for j in range(i + 1, min(i + 11, size))]
