@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from math import inf
 from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators.features import FeatureSpec
-from estatelens.operators.forest import ForestRegressor
+from estatelens.operators.forest import UNIT, ForestRegressor, find_cuts
 from estatelens.schema import FEATURE_COLUMNS
 from estatelens.session import ensure_checkpoint_dir
 
@@ -50,17 +51,45 @@ def random_forest(trees: int = 100, depth: int | None = None, min_split: int = 2
 
 # Boosting fits the few prices near zero exactly if leaves may hold single rows.
 BOOSTED_LEAF_ROWS = 200
+BIN_COLUMNS = [f"{c}_bin" for c in FEATURE_COLUMNS]
+# Rows with equal bins per task.
+CELLS_PER_TASK = 20_000
 
 
-def boosted_trees() -> GBTRegressor:
-    # Spark fits each tree to twice the residual under squared error, so a
-    # step of 0.15 matches a learning rate of 0.3 on the residual.
-    return GBTRegressor(featuresCol="features", labelCol="label", maxIter=100, maxDepth=6,
-                        stepSize=0.15, lossType="squared", minInstancesPerNode=BOOSTED_LEAF_ROWS, maxBins=MAX_BINS, seed=SEED)
+class BoostedTrees(Estimator):
+    """Gradient-boosted trees from ``pyspark.ml``, fitted to one weighted row for all rows whose features fall into equal bins.
+
+    Trees that split between bins can't tell such rows apart, so the fit is the same as
+    on single rows, but the bins bound the table that every round reads.
+    """
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        cuts = find_cuts(dataset, list(FEATURE_COLUMNS), MAX_BINS)
+        binned = Bucketizer(splitsArray=[[-inf, *(c or [0.0]), inf] for c in cuts], inputCols=list(FEATURE_COLUMNS), outputCols=BIN_COLUMNS)
+        # Sums of rounded labels are exact in any order of rows.
+        means = (F.sum(F.rint(F.col("label") / UNIT)) * UNIT / F.count("*")).alias("label")
+        cells = binned.transform(dataset).groupBy(*BIN_COLUMNS).agg(means, F.count("*").cast("double").alias("weight")).checkpoint()
+        size, rows = cells.agg(F.count("*"), F.sum("weight")).first()
+        least = (BOOSTED_LEAF_ROWS - 0.5) / rows
+        # Spark fits each tree to twice the residual under squared error, so a
+        # step of 0.15 matches a learning rate of 0.3 on the residual.
+        trees = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100, maxDepth=6, stepSize=0.15,
+                             lossType="squared", maxBins=MAX_BINS, seed=SEED)
+        # Fewer rows than two leaves need are never split.
+        trees = trees.setMinWeightFractionPerNode(least) if least < 0.5 else trees.setMinInstancesPerNode(size)
+        gathered = VectorAssembler(inputCols=BIN_COLUMNS, outputCol="features", handleInvalid="error")
+        cells = gathered.transform(cells).repartition(size // CELLS_PER_TASK + 1, *BIN_COLUMNS).sortWithinPartitions(*BIN_COLUMNS)
+        return PipelineModel([binned, gathered, trees.fit(cells)])
+
+
+def boosted_trees() -> BoostedTrees:
+    return BoostedTrees()
 
 
 def fit(estimator, train: DataFrame) -> PipelineModel:
     ensure_checkpoint_dir(train.sparkSession)
+    if isinstance(estimator, BoostedTrees):  # makes its own vector of features
+        return estimator.fit(train)
     return Pipeline(stages=[assembler(), estimator]).fit(train)
 
 
@@ -82,7 +111,7 @@ def importance_rows(model: PipelineModel) -> list[tuple]:
 def predict_millions(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Adds ``predicted``: the model's log-price output brought back to
     millions with a plain exp."""
-    return model.transform(df).withColumn("predicted", F.exp("prediction")).drop("features", "prediction")
+    return model.transform(df).withColumn("predicted", F.exp("prediction")).drop("features", "prediction", *BIN_COLUMNS)
 
 
 def fold_column(url_col) -> F.Column:
