@@ -38,12 +38,18 @@ _TREES = "tree int, feature array<int>, cut array<int>, child array<int>, n arra
 
 def find_cuts(rows: DataFrame, features: list[str], bins: int) -> list[list[float]]:
     """Cut points of each feature: between all its values if they are at most ``bins``, else at quantiles."""
-    about = rows.agg(*[F.approx_count_distinct(c, 0.02).alias(c) for c in features]).first()
-    few = [c for c in features if about[c] <= 2 * bins]
-    seen = rows.agg(F.count("*").alias("_n"), *[F.collect_set(c).alias(c) for c in few]).first()  # 2 * bins values each, or little more
-    if not seen["_n"]:
+    def values(names: list[str]) -> DataFrame:
+        return rows.select(F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in names]))
+                           .alias("v")).select("v.*").distinct()
+
+    distinct = {r["name"]: r["n"] for r in values(features).groupBy("name").agg(F.count("value").alias("n")).collect()}  # a row for each feature
+    if not distinct:
         raise ValueError("a forest needs at least one row to learn from")
-    cuts = {c: [(a + b) / 2 for a, b in zip(v, v[1:])] for c in few if len(v := sorted(seen[c])) <= bins}
+    cuts = {c: [] for c in features if distinct[c] <= bins}
+    seen = values(list(cuts)).where("value is not null").collect() if cuts else []  # at most ``bins`` rows for each feature
+    for c in cuts:
+        v = sorted(r["value"] for r in seen if r["name"] == c)
+        cuts[c] = [(a + b) / 2 for a, b in zip(v, v[1:])]
     many = [c for c in features if c not in cuts]
     if many:
         found = rows.approxQuantile(many, [i / bins for i in range(1, bins)], 0.1 / bins)
@@ -62,7 +68,7 @@ def cell_column(features: list[str], cuts: list[list[float]]) -> Column:
 
 def _bins(cells: np.ndarray, widths: list[int]) -> np.ndarray:
     """Bin of each feature for each cell."""
-    out = np.empty((len(widths), len(cells)), np.int64)
+    out = np.empty((len(widths), len(cells)), np.int16)
     for i in reversed(range(len(widths))):
         cells, out[i] = np.divmod(cells, widths[i])
     return out
@@ -119,30 +125,42 @@ def grow(bins: np.ndarray, n: np.ndarray, total: np.ndarray, widths: list[int],
         wide = np.flatnonzero((np.bincount(node, minlength=count) > 1) & (rows >= min_split) & (depth is None or level < depth))
         place = np.full(count, -1)
         place[wide] = np.arange(len(wide))
-        kept = place[node] >= 0
-        bins, n, total, node = bins[:, kept], n[kept], total[kept], node[kept]
-        rows, sums, at = rows[wide, None], sums[wide, None], place[node]
-        base = sums[:, 0] ** 2 / rows[:, 0]
+        kept = np.flatnonzero(place[node] >= 0)
+        bins, n, total, node = bins.take(kept, 1), n[kept], total[kept], node[kept]
+        rows, sums, at = rows[wide], sums[wide], place[node]
+        base = sums ** 2 / rows
         best = base + 1e-12 * (1 + base)
+        before = rows.cumsum() - rows, sums.cumsum() - sums
         for i, width in enumerate(widths):
-            if width > 1 and len(wide):
+            if width == 1 or not len(wide):
+                continue
+            if width == 2:
+                # Few rows have most of these features: what they hold is taken from the whole node.
+                up = np.flatnonzero(bins[i] > 0)
+                left, part = rows - np.bincount(at[up], n[up], len(wide)), sums - np.bincount(at[up], total[up], len(wide))
+                own = np.flatnonzero((left > 0) & (left < rows))
+                left, part, cut = left[own], part[own], np.zeros(len(own), int)
+            else:
+                # Only bins that hold rows; the last one of a node leaves nothing to its right.
                 key, size = at * width + bins[i], len(wide) * width
-                left = np.bincount(key, n, size).reshape(-1, width).cumsum(1)[:, :-1]
-                part = np.bincount(key, total, size).reshape(-1, width).cumsum(1)[:, :-1]
-                right = rows - left
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    score = np.where((left > 0) & (right > 0), part ** 2 / left + (sums - part) ** 2 / right, -np.inf)
-                cut = score.argmax(1)
-                score = score[np.arange(len(wide)), cut]
-                better = score > best
-                best[better] = score[better]
-                tree["feature"][wide[better]], tree["cut"][wide[better]] = i, cut[better]
+                left, part = np.bincount(key, n, size), np.bincount(key, total, size)
+                held = np.flatnonzero(left > 0)
+                own, cut = np.divmod(held, width)
+                left, part = left[held].cumsum() - before[0][own], part[held].cumsum() - before[1][own]
+                inner = np.flatnonzero(left < rows[own])
+                own, cut, left, part = own[inner], cut[inner], left[inner], part[inner]
+            score = part ** 2 / left + (sums[own] - part) ** 2 / (rows[own] - left)
+            better = np.flatnonzero(score > best[own])
+            own, cut, score = own[better], cut[better], score[better]
+            np.maximum.at(best, own, score)
+            top = np.flatnonzero(score == best[own])[::-1]  # of equal cuts the lowest, written last, stays
+            tree["feature"][wide[own[top]]], tree["cut"][wide[own[top]]] = i, cut[top]
         tree["gain"][wide] = np.where(tree["feature"][wide] >= 0, best - base, 0.0)
         split = np.flatnonzero(tree["feature"] >= 0)
         first += count
         tree["child"][split] = first + 2 * np.arange(len(split))
-        kept = tree["feature"][node] >= 0
-        bins, n, total, node = bins[:, kept], n[kept], total[kept], node[kept]
+        kept = np.flatnonzero(tree["feature"][node] >= 0)
+        bins, n, total, node = bins.take(kept, 1), n[kept], total[kept], node[kept]
         node = tree["child"][node] - first + (bins[tree["feature"][node], np.arange(len(node))] > tree["cut"][node])
         level, count = level + 1, 2 * len(split)
     return {name: np.concatenate([tree[name] for tree in levels]) for name in levels[0]}
@@ -153,20 +171,27 @@ def walk(tree, bins: np.ndarray, limits: list[tuple[int | None, int]]) -> np.nda
 
     Splits do not depend on these limits, so a tree grown under tighter ones is the upper part of this one.
     """
-    out = np.empty((len(limits), bins.shape[1]))
-    cells, node, level = np.arange(bins.shape[1]), np.zeros(bins.shape[1], np.int64), 0
-    going = np.ones(out.shape, bool)
+    # The node that gives the estimate in place of each node: itself, or the one above it at which a limit ends the tree.
+    depths = np.array([[-1 if depth is None else depth] for depth, _ in limits])
+    splits = np.array([[min_split] for _, min_split in limits])
+    giver = np.zeros((len(limits), len(tree["n"])), np.int64)
+    level, nodes = 0, np.zeros(1, np.int64)
+    while len(nodes := nodes[tree["feature"][nodes] >= 0]):
+        ends = (giver[:, nodes] != nodes) | (tree["n"][nodes] < splits) | (depths == level)
+        below = tree["child"][nodes]
+        for child in (below, below + 1):
+            giver[:, child] = np.where(ends, giver[:, nodes], child)
+        level, nodes = level + 1, np.concatenate([below, below + 1])
+
+    leaf = np.zeros(bins.shape[1], np.int64)
+    cells, node = np.arange(bins.shape[1]), leaf
     while len(cells):
-        leaf = tree["feature"][node] < 0
-        for i, (depth, min_split) in enumerate(limits):
-            ends = going[i, cells] & (leaf | (tree["n"][node] < min_split) | (level == depth))
-            out[i, cells[ends]] = tree["value"][node[ends]]
-            going[i, cells[ends]] = False
-        on = going[:, cells].any(0)
-        cells, node = cells[on], node[on]
-        node = tree["child"][node] + (bins[tree["feature"][node], cells] > tree["cut"][node])
-        level += 1
-    return out
+        feature = tree["feature"][node]
+        on = np.flatnonzero(feature >= 0)
+        cells, node, feature = cells[on], node[on], feature[on]
+        node = tree["child"][node] + (bins[feature, cells] > tree["cut"][node])
+        leaf[cells] = node
+    return tree["value"][giver[:, leaf]]
 
 
 def estimates(trees: DataFrame, cells: DataFrame, widths: list[int], sizes: list[int],
