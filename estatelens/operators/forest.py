@@ -33,7 +33,7 @@ CHUNK = 250_000
 UNIT = 2.0 ** -20
 _POISSON = np.cumsum([np.exp(-1.0) / factorial(k) for k in range(16)])
 _SAMPLES = "tree int, cell array<long>, n array<double>, total array<double>"
-_TREES = "tree int, feature array<int>, cut array<int>, child array<int>, n array<double>, value array<double>, gain array<double>"
+TREES = "tree int, feature array<int>, cut array<int>, child array<int>, n array<double>, value array<double>, gain array<double>"
 
 
 def find_cuts(rows: DataFrame, features: list[str], bins: int) -> list[list[float]]:
@@ -66,7 +66,7 @@ def cell_column(features: list[str], cuts: list[list[float]]) -> Column:
     return cell
 
 
-def _bins(cells: np.ndarray, widths: list[int]) -> np.ndarray:
+def bins_of(cells: np.ndarray, widths: list[int]) -> np.ndarray:
     """Bin of each feature for each cell."""
     out = np.empty((len(widths), len(cells)), np.int16)
     for i in reversed(range(len(widths))):
@@ -109,7 +109,8 @@ def _sampled(rows: DataFrame, trees: int, seed: int) -> DataFrame:
     return rows.mapInPandas(run, _SAMPLES)
 
 
-def grow(bins: np.ndarray, n: np.ndarray, total: np.ndarray, widths: list[int], depth: int | None, min_split: int) -> dict[str, np.ndarray]:
+def grow(bins: np.ndarray, n: np.ndarray, total: np.ndarray, widths: list[int], depth: int | None, min_split: int,
+         min_leaf: int = 1) -> dict[str, np.ndarray]:
     """Regression tree over cells, one level at a time; the children of a node are ``child`` and ``child + 1``.
 
     Each split lowers the squared error most, and ``gain`` is by how much. Leaves have no ``feature`` (-1).
@@ -138,7 +139,7 @@ def grow(bins: np.ndarray, n: np.ndarray, total: np.ndarray, widths: list[int],
                 # Few rows have most of these features: what they hold is taken from the whole node.
                 up = np.flatnonzero(bins[i] > 0)
                 left, part = rows - np.bincount(at[up], n[up], len(wide)), sums - np.bincount(at[up], total[up], len(wide))
-                own = np.flatnonzero((left > 0) & (left < rows))
+                own = np.flatnonzero((left >= min_leaf) & (rows - left >= min_leaf))
                 left, part, cut = left[own], part[own], np.zeros(len(own), int)
             else:
                 # Only bins that hold rows; the last one of a node leaves nothing to its right.
@@ -147,7 +148,7 @@ def grow(bins: np.ndarray, n: np.ndarray, total: np.ndarray, widths: list[int],
                 held = np.flatnonzero(left > 0)
                 own, cut = np.divmod(held, width)
                 left, part = left[held].cumsum() - before[0][own], part[held].cumsum() - before[1][own]
-                inner = np.flatnonzero(left < rows[own])
+                inner = np.flatnonzero((left >= min_leaf) & (rows[own] - left >= min_leaf))
                 own, cut, left, part = own[inner], cut[inner], left[inner], part[inner]
             score = part ** 2 / left + (sums[own] - part) ** 2 / (rows[own] - left)
             better = np.flatnonzero(score > best[own])
@@ -205,7 +206,7 @@ def estimates(trees: DataFrame, cells: DataFrame, widths: list[int], sizes: list
             for tree in batch.to_dict("records"):
                 if sums is None:
                     cells = tree["cells"]
-                    bins, sums = _bins(cells, widths), np.zeros((len(limits), len(sizes), len(cells)))
+                    bins, sums = bins_of(cells, widths), np.zeros((len(limits), len(sizes), len(cells)))
                 found = np.rint(walk(tree, bins, limits) / UNIT) * UNIT
                 for i, size in enumerate(sizes):
                     if tree["tree"] < size:
@@ -237,16 +238,16 @@ class ForestRegressor(Estimator):
         def tree(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
             cells, at = np.unique(np.concatenate(parts["cell"].to_list()), return_inverse=True)
             n, total = (np.bincount(at, np.concatenate(parts[c].to_list()), len(cells)) for c in ("n", "total"))
-            return pd.DataFrame([{"tree": key[0]} | grow(_bins(cells, widths), n, total, widths, depth, min_split)])
+            return pd.DataFrame([{"tree": key[0]} | grow(bins_of(cells, widths), n, total, widths, depth, min_split)])
 
         rows = dataset.select(cell_column(self.features, cuts).alias("cell"), "seq", "label")
         # Rows of a cell come together, so that it is in few partial sums; a very common cell is still spread.
         rows = rows.repartition("cell", F.pmod("seq", F.lit(8)))
         tasks = min(self.trees, 4 * dataset.sparkSession.sparkContext.defaultParallelism)  # a tree grows fast; a task takes a while to start
-        trees = _sampled(rows, self.trees, self.seed).repartition(tasks, "tree").groupBy("tree").applyInPandas(tree, _TREES)
+        trees = _sampled(rows, self.trees, self.seed).repartition(tasks, "tree").groupBy("tree").applyInPandas(tree, TREES)
         path = run_folder(dataset.sparkSession, "forest")
         trees.write.parquet(path)
-        return ForestModel(dataset.sparkSession.read.schema(_TREES).parquet(path), self.features, cuts, self.trees)
+        return ForestModel(dataset.sparkSession.read.schema(TREES).parquet(path), self.features, cuts, self.trees)
 
 
 @dataclass
@@ -271,14 +272,19 @@ class ForestModel(Model, MLWritable, MLReadable):
     def trees(self) -> list[Tree]:
         return [Tree({k: np.array(v) for k, v in r.asDict().items()}, self.cuts) for r in self.rows.orderBy("tree").collect()]
 
-    @property
-    def featureImportances(self) -> DenseVector:
-        """Share of each feature in the gain of all splits; every tree counts alike."""
+    def gains(self) -> np.ndarray:
+        """Gain of each tree's splits by feature."""
         gains = (self.rows.select("tree", F.explode(F.arrays_zip("feature", "gain")).alias("s")).where("s.feature >= 0")
                  .groupBy("tree", "s.feature").agg(F.sum("s.gain").alias("gain")).orderBy("tree", "feature").collect())  # a row for each tree and feature
         found = np.zeros((self.size, len(self.features)))
         for tree, feature, gain in gains:
             found[tree, feature] = gain
+        return found
+
+    @property
+    def featureImportances(self) -> DenseVector:
+        """Share of each feature in the gain of all splits; every tree counts alike."""
+        found = self.gains()
         found = (found / np.maximum(found.sum(1, keepdims=True), 1e-300)).sum(0)
         return Vectors.dense(found / max(found.sum(), 1e-300))
 
@@ -296,7 +302,7 @@ class ForestModel(Model, MLWritable, MLReadable):
 
     @classmethod
     def read(cls) -> MLReader:
-        return _Reader()
+        return _Reader(cls)
 
 
 class _Writer(MLWriter):
@@ -311,7 +317,11 @@ class _Writer(MLWriter):
 
 
 class _Reader(MLReader):
+    def __init__(self, kind: type[ForestModel]):
+        super().__init__()
+        self.kind = kind
+
     def load(self, path: str) -> ForestModel:
         about = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        model = ForestModel(self.sparkSession.read.schema(_TREES).parquet(f"{path}/trees"), **about["forest"])
+        model = self.kind(self.sparkSession.read.schema(TREES).parquet(f"{path}/trees"), **about["forest"])
         return model._resetUid(about["uid"])

@@ -14,10 +14,11 @@ from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelens.operators.boosting import BoostedRegressor
 from estatelens.operators.features import FeatureSpec
 from estatelens.operators.forest import ForestRegressor
 from estatelens.schema import FEATURE_COLUMNS
@@ -52,11 +53,9 @@ def random_forest(trees: int = 100, depth: int | None = None, min_split: int = 2
 BOOSTED_LEAF_ROWS = 200
 
 
-def boosted_trees() -> GBTRegressor:
-    # Spark fits each tree to twice the residual under squared error, so a
-    # step of 0.15 matches a learning rate of 0.3 on the residual.
-    return GBTRegressor(featuresCol="features", labelCol="label", maxIter=100, maxDepth=6,
-                        stepSize=0.15, lossType="squared", minInstancesPerNode=BOOSTED_LEAF_ROWS, maxBins=MAX_BINS, seed=SEED)
+def boosted_trees() -> BoostedRegressor:
+    # Each tree fits twice the residual, so a step of 0.15 matches a learning rate of 0.3 on the residual.
+    return BoostedRegressor(list(FEATURE_COLUMNS), rounds=100, depth=6, step=0.15, min_leaf=BOOSTED_LEAF_ROWS, bins=MAX_BINS)
 
 
 def fit(estimator, train: DataFrame) -> PipelineModel:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from estatelens.operators import forest, models, regression
+from estatelens.operators import boosting, forest, models, regression
 from estatelens.operators.cross_validation import held_out_estimates
 from estatelens.operators.features import FeatureSpec
 from estatelens.plans import jobs, modelling
@@ -155,6 +155,32 @@ def test_boosted_trees_beat_a_constant_price(spark, sf001):
     assert r2(boosted.transform(train), label, log_estimate) > r2(linear.transform(train), label, log_estimate)
 
 
+def test_boosting_cells_equals_boosting_their_rows():
+    rng = np.random.default_rng(4)
+    cells, labels = rng.integers(0, 60, 900), np.rint(rng.normal(0, 2, 900) / forest.UNIT) * forest.UNIT
+    held, at = np.unique(cells, return_inverse=True)
+    settings = [10, 6], 20, 3, 0.15, 50
+    by_cell = boosting.boost(forest.bins_of(held, [10, 6]), np.bincount(at).astype(float), np.bincount(at, labels), *settings)
+    by_row = boosting.boost(forest.bins_of(cells, [10, 6]), np.ones(900), labels, *settings)
+    for a, b in zip(by_cell, by_row, strict=True):
+        assert all(np.allclose(a[k], b[k], rtol=1e-9) for k in a) and a["n"].min() >= 50
+
+
+def test_boosted_trees_need_few_jobs_and_reload(spark):
+    df = spark.createDataFrame(_feature_rows(900), ["seq"] + FEATURE_COLUMNS + ["label"]).cache()
+    spark.sparkContext.setJobGroup("boosted", "boosted trees")
+    model = models.fit(models.boosted_trees(), df)
+    jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosted"))
+    spark.sparkContext.setJobGroup("other", "other")
+    assert 0 < jobs_run < 30  # for 100 trees
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/bundle"
+    models.save_bundle(spark, path, model, FeatureSpec(2.0, ["A"]), "Gradient Boosting", 1.5)
+    found, again = ({r.seq: r.prediction for r in m.transform(df).collect()} for m in (model, models.load_bundle(spark, path)[0]))
+    assert found == again and len(set(found.values())) > 8
+    trees, features = models.last_stage(model).trees, df.where("seq = 7").select(*FEATURE_COLUMNS).first()
+    assert found[7] == pytest.approx(sum(tree.predict(features) for tree in trees), abs=1e-9)
+
+
 def test_models_are_trained_saved_and_used_for_requests(spark, sf0001):
     metrics = {(r.model, r.split): r for r in modelling.train_price_models(spark, sf0001).collect()}
     assert len(metrics) == 8 and all(np.isfinite([r.mae, r.rmse, r.r2]).all() for r in metrics.values())
