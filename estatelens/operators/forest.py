@@ -18,6 +18,8 @@ from math import factorial, prod
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Estimator, Model
 from pyspark.ml.linalg import DenseVector, Vectors
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
@@ -82,31 +84,35 @@ def _draws(seq: np.ndarray, tree: int, seed: int) -> np.ndarray:
     return np.searchsorted(_POISSON, (x >> np.uint64(11)) * 2.0 ** -53, side="right").astype(float)
 
 
+def _row(tree: int, arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for a tree. Its arrays are handed to Spark as they are, not value by value."""
+    columns = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for v in arrays.values()]
+    return pa.RecordBatch.from_arrays([pa.array([tree], pa.int32()), *columns], ["tree", *arrays])
+
+
 def _sampled(rows: DataFrame, trees: int, seed: int) -> DataFrame:
     """Partial sums of each tree's sample by cell, from rows of ``cell``, ``seq`` and ``label``."""
 
-    def sample(part: pd.DataFrame) -> pd.DataFrame:
+    def sample(part: pa.Table) -> Iterator[pa.RecordBatch]:
         cells, at = np.unique(part["cell"].to_numpy(), return_inverse=True)
         seq, label = part["seq"].to_numpy(), np.rint(part["label"].to_numpy() / UNIT) * UNIT
-        out = []
         for tree in range(trees):
             drawn = _draws(seq, tree, seed)
             n = np.bincount(at, drawn, len(cells))
-            out.append((tree, cells[n > 0], n[n > 0], np.bincount(at, drawn * label, len(cells))[n > 0]))
-        return pd.DataFrame(out, columns=["tree", "cell", "n", "total"])
+            yield _row(tree, {"cell": cells[n > 0], "n": n[n > 0], "total": np.bincount(at, drawn * label, len(cells))[n > 0]})
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             held.append(batch)
             size += len(batch)
             if size >= CHUNK:
-                yield sample(pd.concat(held))
+                yield from sample(pa.Table.from_batches(held))
                 held, size = [], 0
         if size:
-            yield sample(pd.concat(held))
+            yield from sample(pa.Table.from_batches(held))
 
-    return rows.mapInPandas(run, _SAMPLES)
+    return rows.mapInArrow(run, _SAMPLES)
 
 
 def grow(bins: np.ndarray, n: np.ndarray, total: np.ndarray, widths: list[int], depth: int | None, min_split: int,
@@ -117,6 +123,19 @@ def grow(bins: np.ndarray, n: np.ndarray, total: np.ndarray, widths: list[int],
     """
     levels, level, first, count = [], 0, 0, 1
     node = np.zeros(len(n), np.int64)
+    # Few rows have most features of two bins: only the cells in the upper one are listed, for all these features together.
+    pairs = np.flatnonzero(np.equal(widths, 2))
+    flag, flagged = np.nonzero(bins[pairs] > 0)
+
+    def keep(cells: np.ndarray) -> None:
+        """Go on with these cells alone."""
+        nonlocal bins, n, total, node, flag, flagged
+        place = np.full(len(n), -1)
+        place[cells] = np.arange(len(cells))
+        bins, n, total, node = bins.take(cells, 1), n[cells], total[cells], node[cells]
+        held = np.flatnonzero(place[flagged] >= 0)
+        flag, flagged = flag[held], place[flagged[held]]
+
     while count:
         rows, sums = np.bincount(node, n, count), np.bincount(node, total, count)
         tree = {"feature": np.full(count, -1), "cut": np.zeros(count, int), "child": np.zeros(count, int), "n": rows,
@@ -124,44 +143,44 @@ def grow(bins: np.ndarray, n: np.ndarray, total: np.ndarray, widths: list[int],
         levels.append(tree)
         # Nodes of a single cell are leaves.
         wide = np.flatnonzero((np.bincount(node, minlength=count) > 1) & (rows >= min_split) & (depth is None or level < depth))
+        if not len(wide):
+            break
         place = np.full(count, -1)
         place[wide] = np.arange(len(wide))
-        kept = np.flatnonzero(place[node] >= 0)
-        bins, n, total, node = bins.take(kept, 1), n[kept], total[kept], node[kept]
+        keep(np.flatnonzero(place[node] >= 0))
         rows, sums, at = rows[wide], sums[wide], place[node]
         base = sums ** 2 / rows
         best = base + 1e-12 * (1 + base)
         before = rows.cumsum() - rows, sums.cumsum() - sums
-        for i, width in enumerate(widths):
-            if width == 1 or not len(wide):
-                continue
-            if width == 2:
-                # Few rows have most of these features: what they hold is taken from the whole node.
-                up = np.flatnonzero(bins[i] > 0)
-                left, part = rows - np.bincount(at[up], n[up], len(wide)), sums - np.bincount(at[up], total[up], len(wide))
-                own = np.flatnonzero((left >= min_leaf) & (rows - left >= min_leaf))
-                left, part, cut = left[own], part[own], np.zeros(len(own), int)
-            else:
-                # Only bins that hold rows; the last one of a node leaves nothing to its right.
-                key, size = at * width + bins[i], len(wide) * width
-                left, part = np.bincount(key, n, size), np.bincount(key, total, size)
-                held = np.flatnonzero(left > 0)
-                own, cut = np.divmod(held, width)
-                left, part = left[held].cumsum() - before[0][own], part[held].cumsum() - before[1][own]
-                inner = np.flatnonzero((left >= min_leaf) & (rows[own] - left >= min_leaf))
-                own, cut, left, part = own[inner], cut[inner], left[inner], part[inner]
-            score = part ** 2 / left + (sums[own] - part) ** 2 / (rows[own] - left)
-            better = np.flatnonzero(score > best[own])
-            own, cut, score = own[better], cut[better], score[better]
-            np.maximum.at(best, own, score)
-            top = np.flatnonzero(score == best[own])[::-1]  # of equal cuts the lowest, written last, stays
-            tree["feature"][wide[own[top]]], tree["cut"][wide[own[top]]] = i, cut[top]
+
+        def offer(own: np.ndarray, feature: np.ndarray | int, cut: np.ndarray | int, left: np.ndarray, part: np.ndarray) -> None:
+            """Take these cuts for the nodes ``own`` in which they are better than the best so far."""
+            right = rows[own] - left
+            score = part ** 2 / np.maximum(left, 1) + (sums[own] - part) ** 2 / np.maximum(right, 1)
+            better = np.flatnonzero((score > best[own]) & (left >= min_leaf) & (right >= min_leaf))
+            np.maximum.at(best, own[better], score[better])
+            top = better[score[better] == best[own[better]]][::-1]  # of equal cuts the lowest, written last, stays
+            for name, given in (("feature", feature), ("cut", cut)):
+                tree[name][wide[own[top]]] = given if isinstance(given, int) else given[top]
+
+        for i in map(int, np.flatnonzero(np.greater(widths, 2))):
+            # Only bins that hold rows; the last one of a node leaves nothing to its right.
+            key, size = at * widths[i] + bins[i], len(wide) * widths[i]
+            left, part = np.bincount(key, n, size), np.bincount(key, total, size)
+            held = np.flatnonzero(left)
+            own = held // widths[i]
+            offer(own, i, held - own * widths[i], left[held].cumsum() - before[0][own], part[held].cumsum() - before[1][own])
+        if len(flagged):
+            key, size = at[flagged] * len(pairs) + flag, len(wide) * len(pairs)
+            right, part = np.bincount(key, n[flagged], size), np.bincount(key, total[flagged], size)
+            held = np.flatnonzero(right)
+            own = held // len(pairs)
+            offer(own, pairs[held - own * len(pairs)], 0, rows[own] - right[held], sums[own] - part[held])
         tree["gain"][wide] = np.where(tree["feature"][wide] >= 0, best - base, 0.0)
         split = np.flatnonzero(tree["feature"] >= 0)
         first += count
         tree["child"][split] = first + 2 * np.arange(len(split))
-        kept = np.flatnonzero(tree["feature"][node] >= 0)
-        bins, n, total, node = bins.take(kept, 1), n[kept], total[kept], node[kept]
+        keep(np.flatnonzero(tree["feature"][node] >= 0))
         node = tree["child"][node] - first + (bins[tree["feature"][node], np.arange(len(node))] > tree["cut"][node])
         level, count = level + 1, 2 * len(split)
     return {name: np.concatenate([tree[name] for tree in levels]) for name in levels[0]}
@@ -235,16 +254,17 @@ class ForestRegressor(Estimator):
         if prod(widths) >= 2 ** 63:
             raise ValueError("too many features or bins to number the cells")
 
-        def tree(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-            cells, at = np.unique(np.concatenate(parts["cell"].to_list()), return_inverse=True)
-            n, total = (np.bincount(at, np.concatenate(parts[c].to_list()), len(cells)) for c in ("n", "total"))
-            return pd.DataFrame([{"tree": key[0]} | grow(bins_of(cells, widths), n, total, widths, depth, min_split)])
+        def tree(key: tuple, parts: pa.Table) -> pa.Table:
+            cell, n, total = (pc.list_flatten(parts[c]).to_numpy() for c in ("cell", "n", "total"))
+            cells, at = np.unique(cell, return_inverse=True)
+            grown = grow(bins_of(cells, widths), np.bincount(at, n, len(cells)), np.bincount(at, total, len(cells)), widths, depth, min_split)
+            return pa.Table.from_batches([_row(key[0].as_py(), {k: v.astype(np.int32) if v.dtype == int else v for k, v in grown.items()})])
 
         rows = dataset.select(cell_column(self.features, cuts).alias("cell"), "seq", "label")
         # Rows of a cell come together, so that it is in few partial sums; a very common cell is still spread.
         rows = rows.repartition("cell", F.pmod("seq", F.lit(8)))
         tasks = min(self.trees, 4 * dataset.sparkSession.sparkContext.defaultParallelism)  # a tree grows fast; a task takes a while to start
-        trees = _sampled(rows, self.trees, self.seed).repartition(tasks, "tree").groupBy("tree").applyInPandas(tree, TREES)
+        trees = _sampled(rows, self.trees, self.seed).repartition(tasks, "tree").groupBy("tree").applyInArrow(tree, TREES)
         path = run_folder(dataset.sparkSession, "forest")
         trees.write.parquet(path)
         return ForestModel(dataset.sparkSession.read.schema(TREES).parquet(path), self.features, cuts, self.trees)

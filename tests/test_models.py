@@ -199,6 +199,19 @@ def test_models_are_trained_saved_and_used_for_requests(spark, sf0001):
     assert all(r.upper - r.estimate == pytest.approx(best.mae * 1e6) and r.model == best.model for r in estimates.values())
 
 
+def test_first_scoring_prepares_the_listings_once(spark, sf0001, monkeypatch):
+    prepared, prepare = [], modelling.model_input
+    monkeypatch.setattr(modelling, "model_input", lambda *given, **more: prepared.append(given) or prepare(*given, **more))
+    monkeypatch.setattr(models, "tune_random_forest", lambda rows: models.TuningResult([], (2, 3, 2), models.fit(models.random_forest(2, 3), rows)))
+    folder = spark.conf.get("spark.estatelens.outputDir")
+    spark.conf.set("spark.estatelens.outputDir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))  # no model is saved there yet
+    try:
+        assert modelling.score_price_requests(spark, sf0001).count() > 0
+    finally:
+        spark.conf.set("spark.estatelens.outputDir", folder)
+    assert len(prepared) == 1
+
+
 def test_baseline_job_reports_both_spaces_and_saves_its_model(spark, sf0001):
     rows = {(r.space, r.split): r for r in modelling.baseline_price_model(spark, sf0001).collect()}
     assert set(rows) == {(space, split) for space in ("log", "price") for split in ("train", "test")}
