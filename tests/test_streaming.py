@@ -73,3 +73,29 @@ def test_every_request_is_answered_once_however_late(spark):
     batch = score_requests(spark, validate_requests(spark.read.schema(PRICE_REQUESTS).parquet(f"{work}/in/part=*")), f"{work}/model")
     estimates = found.where("reject_reason IS NULL").select(*batch.columns)
     assert sorted(map(tuple, estimates.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_a_batch_of_requests_is_read_once(spark):
+    from estatelens.operators import models
+    from estatelens.operators.features import FeatureSpec
+    from estatelens.schema import FEATURE_COLUMNS
+    from estatelens.streaming.request_scoring import RequestScorer
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(i, *(float((i * k) % 7) for k in range(1, len(FEATURE_COLUMNS) + 1)), i / 50) for i in range(100)]
+    train = spark.createDataFrame(rows, ["seq", *FEATURE_COLUMNS, "label"])
+    models.save_bundle(spark, f"{work}/model", models.fit(models.random_forest(trees=2, depth=3), train), FeatureSpec(2.0, ["A"]), "Forest", 1.5)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    # Requests made up for the test; every third has no size.
+    asked = spark.range(30).selectExpr("id AS request_id", "if(id % 3 = 0, null, 50.0D + id) AS size_sqm", "2 AS bedrooms", "1 AS bathrooms",
+                                       "3 AS amenity_count", "'A' AS location", "timestamp_ntz'2026-03-10 10:00:00' AS requested_at")
+    scorer = RequestScorer(spark, f"{work}/model", f"{work}/state")
+    scorer.update(asked.mapInPandas(counted, asked.schema), 0)
+    assert read.value == 30
+    assert scorer.answers().where("(reject_reason IS NULL) = (estimate IS NOT NULL)").count() == 30
