@@ -12,6 +12,7 @@ the driver.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import factorial, prod
@@ -122,17 +123,19 @@ def grow(bins: np.ndarray, n: np.ndarray, total: np.ndarray, widths: list[int],
     Each split lowers the squared error most, and ``gain`` is by how much. Leaves have no ``feature`` (-1).
     """
     levels, level, first, count = [], 0, 0, 1
-    node = np.zeros(len(n), np.int64)
+    node, column = np.zeros(len(n), np.int64), np.arange(len(n))
     # Few rows have most features of two bins: only the cells in the upper one are listed, for all these features together.
     pairs = np.flatnonzero(np.equal(widths, 2))
     flag, flagged = np.nonzero(bins[pairs] > 0)
 
     def keep(cells: np.ndarray) -> None:
-        """Go on with these cells alone."""
-        nonlocal bins, n, total, node, flag, flagged
+        """Go on with these cells alone. Their bins stay where they are, in ``column``."""
+        nonlocal n, total, node, column, flag, flagged
+        if len(cells) == len(n):
+            return
         place = np.full(len(n), -1)
         place[cells] = np.arange(len(cells))
-        bins, n, total, node = bins.take(cells, 1), n[cells], total[cells], node[cells]
+        n, total, node, column = n[cells], total[cells], node[cells], column[cells]
         held = np.flatnonzero(place[flagged] >= 0)
         flag, flagged = flag[held], place[flagged[held]]
 
@@ -165,15 +168,15 @@ def grow(bins: np.ndarray, n: np.ndarray, total: np.ndarray, widths: list[int],
 
         for i in map(int, np.flatnonzero(np.greater(widths, 2))):
             # Only bins that hold rows; the last one of a node leaves nothing to its right.
-            key, size = at * widths[i] + bins[i], len(wide) * widths[i]
+            key, size = at * widths[i] + bins[i].take(column), len(wide) * widths[i]
             left, part = np.bincount(key, n, size), np.bincount(key, total, size)
-            held = np.flatnonzero(left)
+            held = np.flatnonzero(left > 0)
             own = held // widths[i]
             offer(own, i, held - own * widths[i], left[held].cumsum() - before[0][own], part[held].cumsum() - before[1][own])
         if len(flagged):
             key, size = at[flagged] * len(pairs) + flag, len(wide) * len(pairs)
             right, part = np.bincount(key, n[flagged], size), np.bincount(key, total[flagged], size)
-            held = np.flatnonzero(right)
+            held = np.flatnonzero(right > 0)
             own = held // len(pairs)
             offer(own, pairs[held - own * len(pairs)], 0, rows[own] - right[held], sums[own] - part[held])
         tree["gain"][wide] = np.where(tree["feature"][wide] >= 0, best - base, 0.0)
@@ -181,7 +184,7 @@ def grow(bins: np.ndarray, n: np.ndarray, total: np.ndarray, widths: list[int],
         first += count
         tree["child"][split] = first + 2 * np.arange(len(split))
         keep(np.flatnonzero(tree["feature"][node] >= 0))
-        node = tree["child"][node] - first + (bins[tree["feature"][node], np.arange(len(node))] > tree["cut"][node])
+        node = tree["child"][node] - first + (bins.take(tree["feature"][node] * bins.shape[1] + column) > tree["cut"][node])
         level, count = level + 1, 2 * len(split)
     return {name: np.concatenate([tree[name] for tree in levels]) for name in levels[0]}
 
@@ -218,6 +221,7 @@ def estimates(trees: DataFrame, cells: DataFrame, widths: list[int], sizes: list
               limits: list[tuple[int | None, int]]) -> DataFrame:
     """Each distinct ``cell`` with ``estimate``: for each limit, and within it for each size, that of the first so many trees."""
     outputs = [f"e{i}" for i in range(len(limits) * len(sizes))]
+    steps = sorted(sizes)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = cells = None
@@ -226,11 +230,11 @@ def estimates(trees: DataFrame, cells: DataFrame, widths: list[int], sizes: list
                 if sums is None:
                     cells = tree["cells"]
                     bins, sums = bins_of(cells, widths), np.zeros((len(limits), len(sizes), len(cells)))
-                found = np.rint(walk(tree, bins, limits) / UNIT) * UNIT
-                for i, size in enumerate(sizes):
-                    if tree["tree"] < size:
-                        sums[:, i] += found
+                step = bisect(steps, tree["tree"])  # the smallest forest that has this tree
+                if step < len(steps):
+                    sums[:, step] += walk(tree | {"value": np.rint(tree["value"] / UNIT) * UNIT}, bins, limits)
         if sums is not None:
+            sums = sums.cumsum(1)[:, [steps.index(size) for size in sizes]]
             yield pd.DataFrame(dict(zip(outputs, sums.reshape(len(outputs), -1)))).assign(cell=cells)
 
     # One list of all cells, which the bins bound, goes to every task.
@@ -242,10 +246,14 @@ def estimates(trees: DataFrame, cells: DataFrame, widths: list[int], sizes: list
 
 
 class ForestRegressor(Estimator):
-    """Learns ``label`` from ``features``; rows are told apart by ``seq``. No depth or split size limits the trees unless given."""
+    """Learns ``label`` from ``features``; rows are told apart by ``seq``. No depth or split size limits the trees unless given.
 
-    def __init__(self, features: list[str], trees: int, depth: int | None, min_split: int, bins: int, seed: int):
+    Without ``keep`` the trees are not stored but grow when the model is used, for a model that is used once.
+    """
+
+    def __init__(self, features: list[str], trees: int, depth: int | None, min_split: int, bins: int, seed: int, keep: bool = True):
         super().__init__()
+        self.keep = keep
         self.features, self.trees, self.depth, self.min_split, self.bins, self.seed = features, trees, depth, min_split, bins, seed
 
     def _fit(self, dataset: DataFrame) -> ForestModel:
@@ -265,9 +273,11 @@ class ForestRegressor(Estimator):
         rows = rows.repartition("cell", F.pmod("seq", F.lit(8)))
         tasks = min(self.trees, 4 * dataset.sparkSession.sparkContext.defaultParallelism)  # a tree grows fast; a task takes a while to start
         trees = _sampled(rows, self.trees, self.seed).repartition(tasks, "tree").groupBy("tree").applyInArrow(tree, TREES)
-        path = run_folder(dataset.sparkSession, "forest")
-        trees.write.parquet(path)
-        return ForestModel(dataset.sparkSession.read.schema(TREES).parquet(path), self.features, cuts, self.trees)
+        if self.keep:
+            path = run_folder(dataset.sparkSession, "forest")
+            trees.write.parquet(path)
+            trees = dataset.sparkSession.read.schema(TREES).parquet(path)
+        return ForestModel(trees, self.features, cuts, self.trees)
 
 
 @dataclass

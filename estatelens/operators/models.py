@@ -45,8 +45,8 @@ def linear_regression() -> LinearRegression:
                             regParam=0.0, elasticNetParam=0.0, fitIntercept=True)
 
 
-def random_forest(trees: int = 100, depth: int | None = None, min_split: int = 2) -> ForestRegressor:
-    return ForestRegressor(list(FEATURE_COLUMNS), trees, depth, min_split, MAX_BINS, SEED)
+def random_forest(trees: int = 100, depth: int | None = None, min_split: int = 2, keep: bool = True) -> ForestRegressor:
+    return ForestRegressor(list(FEATURE_COLUMNS), trees, depth, min_split, MAX_BINS, SEED, keep)
 
 
 # Boosting fits the few prices near zero exactly if leaves may hold single rows.
@@ -132,7 +132,7 @@ def tune_random_forest(train: DataFrame, trees=GRID_TREES, depths=GRID_DEPTHS, m
     found = {(d, s): [] for d in depths for s in min_splits}
 
     def score(fold: int) -> list[list[float | None]]:
-        model = fit(random_forest(max(trees)), train.where(F.col("fold") != fold))
+        model = fit(random_forest(max(trees), keep=False), train.where(F.col("fold") != fold))
         return _r2_of_limits(model, train.where(F.col("fold") == fold), list(trees), list(found))
 
     with ThreadPool(FOLDS) as pool:

@@ -2,6 +2,7 @@
 
 import random
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -108,6 +109,16 @@ def test_trees_grow_deeper_than_thirty_levels():
     assert (forest.walk(short, bins, [(None, 0)]) == forest.walk(tree, bins, [(4, 10)])).all()
 
 
+def test_a_growing_tree_does_not_copy_the_bins():
+    bins = np.zeros((400, 5000), np.int16)
+    bins[0] = np.arange(5000) % 16
+    tracemalloc.start()
+    tree = forest.grow(bins, np.ones(5000), bins[0].astype(float), [16] + [1] * 399, None, 2)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (tree["feature"] < 0).sum() == 16 and most < bins.nbytes / 2
+
+
 def test_forests_do_not_depend_on_partitioning(spark):
     df = spark.createDataFrame(_feature_rows(300), ["seq"] + FEATURE_COLUMNS + ["label"])
     one, many = (models.last_stage(models.fit(models.random_forest(trees=3), df.repartition(n))).trees for n in (1, 7))
